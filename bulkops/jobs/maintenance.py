@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bulkops.functions import expired
+from bulkops.jobs.fs import delete_dir
 from bulkops.jobs.table import MaintainedTable
 from bulkops.operators.reports import table_health
 
@@ -68,17 +69,11 @@ def remove_dirs(spark: SparkSession, paths: Sequence[str], inside: str) -> list[
 
     Any other path is left alone and not returned.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = inside.rstrip("/") + "/"
     removed = []
     for p in paths:
-        plain = p.replace("file:", "", 1) if p.startswith("file:") else p
-        if not (plain.startswith(root) or p.startswith(root)):
-            continue
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hp.getFileSystem(conf)
-        if fs.exists(hp) and fs.delete(hp, True):
+        plain = p[len("file:"):] if p.startswith("file:") else p
+        if plain.startswith(root) and delete_dir(spark, p):
             removed.append(p)
     return removed
 

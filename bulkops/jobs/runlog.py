@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bulkops.jobs.fs import exists
 from bulkops.sources.schemas import BATCH_RUN_LOG
 
 
@@ -40,4 +41,7 @@ class RunLog:
         self.spark.createDataFrame([row], BATCH_RUN_LOG).coalesce(1).write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
+        """The logged rows; empty when the run applied no batch."""
+        if not exists(self.spark, self.path):
+            return self.spark.createDataFrame([], BATCH_RUN_LOG)
         return self.spark.read.schema(BATCH_RUN_LOG).parquet(self.path)
