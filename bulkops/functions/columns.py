@@ -47,9 +47,10 @@ def wall_time(text: str) -> Column:
 
 
 def convertible(source: Column | str) -> Column:
-    """True when an epoch-microsecond value maps to an instant in years 0001-9999."""
+    """True when an epoch-microsecond value maps to an instant in years 0001-9999;
+    False (never null) for a null value."""
     s = _col(source)
-    return s.between(F.lit(MIN_INSTANT_MICROS), F.lit(MAX_INSTANT_MICROS))
+    return F.coalesce(s.between(F.lit(MIN_INSTANT_MICROS), F.lit(MAX_INSTANT_MICROS)), F.lit(False))
 
 
 def epoch_to_timestamp(source: Column | str) -> Column:

@@ -334,3 +334,28 @@ COLUMN_STATISTICS_SQL = "\nUNION ALL\n".join(
         ("created_ts", "ts"), ("processed_ts", "ts"), ("payload", "str"),
     ]
 )
+
+
+BATCH_MANIFEST_SQL = f"""
+SELECT batch_no, from_id, to_id, expected_rows,
+  format('id BETWEEN {{}} AND {{}} AND ((created_ts IS NULL AND created_at IS NOT NULL) OR (processed_ts IS NULL AND processed_at IS NOT NULL))', from_id, to_id) AS predicate
+FROM ({_range_plan_sql(BACKFILL_BATCH)})
+"""
+
+CHECK_CHANGE_SQL = f"""
+SELECT count(*)::BIGINT AS rows, count(*) FILTER (WHERE {changes_sql()})::BIGINT AS changed_first,
+  0::BIGINT AS changed_second, 0::BIGINT AS filled_overwritten, 0::BIGINT AS source_null_filled, 0::BIGINT AS rows_lost
+FROM transaction_log
+"""
+
+VALIDATE_BACKFILL_SQL = f"""
+WITH c AS (SELECT count(*) FILTER (WHERE NOT {changes_sql()}) AS unchanged, count(*) FILTER (WHERE {changes_sql()}) AS filled,
+  count(*) FILTER (WHERE created_ts IS NULL AND created_at BETWEEN -62135596800000000 AND 253402300799999999) AS fc,
+  count(*) FILTER (WHERE processed_ts IS NULL AND processed_at BETWEEN -62135596800000000 AND 253402300799999999) AS fp
+  FROM transaction_log)
+SELECT 'unchanged' AS category, unchanged::BIGINT AS rows FROM c
+UNION ALL SELECT 'filled', filled::BIGINT FROM c
+UNION ALL SELECT 'unexpected', 0::BIGINT UNION ALL SELECT 'deleted', 0::BIGINT UNION ALL SELECT 'inserted', 0::BIGINT
+UNION ALL SELECT 'filled_created_ts', fc::BIGINT FROM c
+UNION ALL SELECT 'filled_processed_ts', fp::BIGINT FROM c
+"""

@@ -58,9 +58,10 @@ def convert_sql(col: str) -> str:
 
 
 def changes_sql() -> str:
+    """True when filling turns some target from null to non-null; never null itself."""
     return (
-        "((created_ts IS NULL AND created_at BETWEEN -62135596800000000 AND 253402300799999999) OR "
-        "(processed_ts IS NULL AND processed_at BETWEEN -62135596800000000 AND 253402300799999999))"
+        "coalesce((created_ts IS NULL AND created_at BETWEEN -62135596800000000 AND 253402300799999999) OR "
+        "(processed_ts IS NULL AND processed_at BETWEEN -62135596800000000 AND 253402300799999999), false)"
     )
 
 

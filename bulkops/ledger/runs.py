@@ -54,3 +54,17 @@ c AS (SELECT run_id FROM l GROUP BY run_id
 SELECT DISTINCT run_id, batch_no, unnest(replaced_paths) AS path FROM l
 WHERE status = 'ok' AND run_id IN (SELECT run_id FROM c)
 """
+
+
+FLAG_BATCHES_SQL = """
+WITH l AS (SELECT DISTINCT * FROM batch_run_log),
+p AS (SELECT DISTINCT run_id, batch_no, expected_rows FROM batch_plan),
+d AS (SELECT l.run_id, l.batch_no, p.expected_rows, l.rows_changed,
+             epoch_us(l.finished_at) - epoch_us(l.started_at) AS duration_us, l.started_at, l.finished_at
+      FROM l JOIN p ON l.run_id = p.run_id AND l.batch_no = p.batch_no
+      WHERE l.status = 'ok' AND l.finished_at IS NOT NULL)
+SELECT run_id, batch_no, expected_rows, rows_changed, duration_us, rows_changed <> expected_rows AS count_mismatch,
+  coalesce(duration_us > 3 * avg(duration_us) OVER (PARTITION BY run_id ORDER BY batch_no, started_at, finished_at, rows_changed
+                                                   ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING), false) AS slow
+FROM d
+"""

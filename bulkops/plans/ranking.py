@@ -68,3 +68,36 @@ def global_rank(
         .withColumn(rank_col, F.col(_OFF) + F.col(_POS) + F.lit(1))
         .drop(_PID, _POS, _OFF)
     )
+
+
+def prefix_max_before(
+    df: DataFrame,
+    order: str,
+    value: str,
+    out: str,
+    seed=None,
+    ranges: int | None = None,
+    stage_path: str | None = None,
+) -> DataFrame:
+    """Add ``out``: the largest ``value`` among rows with a smaller ``order`` (unique per row),
+    and ``seed`` (a Column or literal carried from earlier data) when given.
+
+    Computed like :func:`global_rank`: ranges of ``order`` are sorted and scanned in
+    their own tasks, and the maximum of all earlier ranges comes from a table with one
+    row per range.
+    """
+    spark = df.sparkSession
+    n = ranges or default_ranges(df)
+    path = stage_path or os.path.join(shared_dir(spark), "bulkops", "prefix", uuid.uuid4().hex)
+    numbered = df.repartitionByRange(n, F.col(order)).withColumn(_PID, F.spark_partition_id())
+    numbered.write.mode("errorifexists").parquet(path)
+    staged = spark.read.parquet(path)
+    per_range = staged.groupBy(_PID).agg(F.max(value).alias("_m"))
+    earlier = per_range.select(
+        _PID, F.max("_m").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier_ranges_max")
+    )
+    inside = Window.partitionBy(_PID).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    result = staged.join(F.broadcast(earlier), _PID).withColumn(
+        out, F.greatest(F.col("_earlier_ranges_max"), F.max(value).over(inside), *([seed] if seed is not None else []))
+    )
+    return result.drop(_PID, "_earlier_ranges_max")
