@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bulkops.jobs.fs import exists
 from bulkops.sources.schemas import BATCH_RUN_LOG
@@ -14,6 +15,13 @@ def utcnow() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc)
 
 
+def _micros(value: _dt.datetime) -> int:
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=_dt.timezone.utc)
+    delta = value - _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
+    return (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
 class RunLog:
     """Append-only Parquet log with the columns of ``batch_run_log``.
 
@@ -37,8 +45,29 @@ class RunLog:
         finished_at: _dt.datetime | None,
         replaced_paths: list[str] | None,
     ) -> None:
-        row = (run_id, operation, status, int(batch_no), rows_claimed, rows_changed, started_at, finished_at, replaced_paths)
-        self.spark.createDataFrame([row], BATCH_RUN_LOG).coalesce(1).write.mode("append").parquet(self.path)
+        # Built from literals so the one-row write runs in the JVM without a Python worker.
+        def ts(value):
+            if value is None:
+                return F.lit(None).cast("timestamp")
+            return F.timestamp_micros(F.lit(_micros(value)))
+
+        paths = (
+            F.lit(None).cast("array<string>")
+            if replaced_paths is None
+            else F.array(*[F.lit(p) for p in replaced_paths]).cast("array<string>")
+        )
+        row = self.spark.range(1).select(
+            F.lit(run_id).cast("string").alias("run_id"),
+            F.lit(operation).cast("string").alias("operation"),
+            F.lit(status).cast("string").alias("status"),
+            F.lit(int(batch_no)).cast("long").alias("batch_no"),
+            F.lit(rows_claimed).cast("long").alias("rows_claimed"),
+            F.lit(rows_changed).cast("long").alias("rows_changed"),
+            ts(started_at).alias("started_at"),
+            ts(finished_at).alias("finished_at"),
+            paths.alias("replaced_paths"),
+        )
+        row.write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         """The logged rows; empty when the run applied no batch."""

@@ -66,6 +66,7 @@ class MaintainedTable:
     partition_of: Column
     sort_by: tuple[str, ...]
     numeric_partition: bool = True
+    _locations: dict = field(default_factory=dict, repr=False)
 
     # ----------------------------------------------------------------- create and read
     @classmethod
@@ -127,10 +128,14 @@ class MaintainedTable:
         return f"{self.partition_col}='{text}'"
 
     def location(self, value) -> str:
+        """Current directory of a partition (remembered after this object switches it)."""
+        if value in self._locations:
+            return self._locations[value]
         rows = self.spark.sql(f"DESCRIBE FORMATTED {self.name} PARTITION ({self.spec(value)})").where(
             F.col("col_name") == "Location"
         ).collect()
-        return rows[0]["data_type"]
+        self._locations[value] = rows[0]["data_type"]
+        return self._locations[value]
 
     def _dir_name(self, value) -> str:
         return f"{self.partition_col}={value}"
@@ -177,13 +182,16 @@ class MaintainedTable:
             if v in written:
                 loc = os.path.join(new_dir, self._dir_name(v))
                 self.spark.sql(f"ALTER TABLE {self.name} PARTITION ({self.spec(v)}) SET LOCATION '{loc}'")
+                self._locations[v] = loc
                 rw.switched.append(v)
             else:
                 self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({self.spec(v)})")
+                self._locations.pop(v, None)
                 rw.dropped.append(v)
         for v in sorted(written - set(values), key=str):
             loc = os.path.join(new_dir, self._dir_name(v))
             self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION ({self.spec(v)}) LOCATION '{loc}'")
+            self._locations[v] = loc
             rw.added.append(v)
         return rw
 
@@ -207,6 +215,7 @@ class MaintainedTable:
         """Drop one partition by name; its files stay, and their directory is returned."""
         loc = self.location(value)
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({self.spec(value)})")
+        self._locations.pop(value, None)
         return loc
 
     def rename(self, new_name: str) -> None:
