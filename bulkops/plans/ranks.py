@@ -47,8 +47,8 @@ def approx_rank_batches(
 ) -> DataFrame:
     """Batches of about ``target`` matching rows cut at approximate quantiles of the key.
 
-    One aggregation finds the ``B - 1`` cut points (``B = ceil(rows / target)``) with
-    ``percentile_approx``; rows are then assigned to ranges by a binary search over the
+    One aggregation finds the ``B - 1`` cut points (``B = ceil(rows / target)``, at ranks
+    ``target, 2*target, ...`` so only the last batch is short) with ``percentile_approx``; rows are then assigned to ranges by a binary search over the
     cut points. The cut points are a driver-side list of ``B`` numbers, so ``B`` is
     checked against ``max_batches``; for more batches use :func:`rank_batches`.
     """
@@ -64,7 +64,7 @@ def approx_rank_batches(
     if b > max_batches:
         raise ValueError(f"{b} batches exceed max_batches={max_batches}; use rank_batches")
     if b > 1:
-        qs = [k / b for k in range(1, b)]
+        qs = [min(1.0, k * target / p) for k in range(1, b)]
         cuts = rows.agg(F.percentile_approx(F.col(key), qs, accuracy).alias("q")).first()["q"]
         splits = sorted({float(c) for c in cuts})
     else:
