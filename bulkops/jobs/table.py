@@ -17,6 +17,9 @@ from bulkops.plans.ranking import default_ranges
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _TS_TYPE_CONF = "spark.sql.parquet.outputTimestampType"
+# Upper bound on rows per written file, so a large partition is split into files of a
+# size readers can split and skip by statistics.
+MAX_RECORDS_PER_FILE = 5_000_000
 
 
 @contextmanager
@@ -93,7 +96,9 @@ class MaintainedTable:
         n = ranges or default_ranges(df)
         order = [partition_col, *sort_by]
         with micros_timestamps(spark):
-            data.repartitionByRange(n, *order).sortWithinPartitions(*order).write.partitionBy(partition_col).parquet(path)
+            data.repartitionByRange(n, *order).sortWithinPartitions(*order).write.option(
+                "maxRecordsPerFile", MAX_RECORDS_PER_FILE
+            ).partitionBy(partition_col).parquet(path)
         cols = [f for f in data.schema.fields if f.name != partition_col]
         part = data.schema[partition_col]
         ddl = _ddl(T.StructType(cols + [part]))
@@ -173,7 +178,7 @@ class MaintainedTable:
         if helper_cols:
             observed = observed.drop(*helper_cols)
         with micros_timestamps(self.spark):
-            observed.write.partitionBy(self.partition_col).parquet(new_dir)
+            observed.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(self.partition_col).parquet(new_dir)
         result = dict(obs.get) if metrics else {}
         written = set(written_obs.get["_written"] or [])
         rw = Rewrite(metrics=result)

@@ -151,3 +151,20 @@ SELECT batch_no, min(r.id) AS first_id, max(r.id) AS last_id, count(*)::BIGINT A
   coalesce(sum(c.n), 0)::BIGINT AS rows_to_change
 FROM r LEFT JOIN c ON r.id = c.id GROUP BY batch_no
 """
+
+
+def queue_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending entries by age at the fixed clock, to spot keys stuck behind held rows."""
+    from bulkops.operators.reports import queue_age as age
+
+    return age(_queue(spark, data_dir), now())
+
+
+QUEUE_AGE_SQL = f"""
+WITH p AS (SELECT *, epoch_us({NOW_SQL}) - epoch_us(created_at) AS age FROM transaction_update_queue WHERE status = 'pending')
+SELECT CASE WHEN age < 3600000000 THEN 'under_1h' WHEN age < 86400000000 THEN '1h_to_1d'
+            WHEN age < 604800000000 THEN '1d_to_7d' ELSE 'over_7d' END AS age_bucket,
+  count(*)::BIGINT AS entries, count(DISTINCT id)::BIGINT AS keys, min(created_at) AS oldest_created_at,
+  max(attempts)::BIGINT AS max_attempts
+FROM p GROUP BY 1
+"""

@@ -135,3 +135,27 @@ SELECT (SELECT coalesce(sum(n), 0) FROM k)::BIGINT AS expired_rows, (SELECT coun
   (SELECT coalesce(sum(n), 0) FROM f)::BIGINT AS batch_rows, (SELECT t FROM l) AS last_created_at,
   (SELECT audit_record_id FROM l) AS last_key
 """
+
+
+def retention_partition_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview of expiry by month: what dropping and rewriting month partitions would do,
+    from one aggregation, without writing anything."""
+    from bulkops.functions import expired
+    from bulkops.plans.ranks import month_of
+
+    gone = expired(AUDIT_TIME, cutoff())
+    return (
+        _audit(spark, data_dir)
+        .groupBy(month_of(AUDIT_TIME).alias("month"))
+        .agg(F.count(F.lit(1)).alias("rows_before"), F.count_if(~gone).alias("rows_after"))
+        .select(
+            "month",
+            F.when(F.col("month").isNull(), F.lit("keep"))
+            .when(F.col("rows_after") == 0, F.lit("drop"))
+            .when(F.col("rows_after") < F.col("rows_before"), F.lit("rewrite"))
+            .otherwise(F.lit("keep"))
+            .alias("action"),
+            F.col("rows_before").cast("long"),
+            F.col("rows_after").cast("long"),
+        )
+    )

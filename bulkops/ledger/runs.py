@@ -68,3 +68,20 @@ SELECT run_id, batch_no, expected_rows, rows_changed, duration_us, rows_changed
                                                    ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING), false) AS slow
 FROM d
 """
+
+
+def run_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows changed per busy second and batches per wall minute of each logged run."""
+    return reports.run_throughput(load(spark, data_dir, "batch_run_log"))
+
+
+RUN_THROUGHPUT_SQL = """
+WITH ok AS (SELECT DISTINCT * FROM batch_run_log), d AS (SELECT * FROM ok WHERE status = 'ok' AND finished_at IS NOT NULL),
+g AS (SELECT run_id, min(operation) AS operation, count(*)::BIGINT AS batches, coalesce(sum(rows_changed), 0)::BIGINT AS rows_changed,
+        sum(epoch_us(finished_at) - epoch_us(started_at))::BIGINT AS busy_us,
+        (epoch_us(max(finished_at)) - epoch_us(min(started_at)))::BIGINT AS wall_us
+      FROM d GROUP BY run_id)
+SELECT *, CASE WHEN busy_us <> 0 THEN rows_changed * 1000000.0 / busy_us END AS rows_per_busy_second,
+  CASE WHEN wall_us <> 0 THEN batches * 60000000.0 / wall_us END AS batches_per_wall_minute
+FROM g
+"""

@@ -22,14 +22,15 @@ def key_violations(df: DataFrame, key: str) -> DataFrame:
     """Keys occurring in more than one row: ``copies`` (rows) and ``versions`` (distinct rows).
 
     ``versions = 1`` means exact repeats only. Rows are compared on all columns with
-    nulls equal to nulls.
+    nulls equal to nulls. A first pass counts rows per key on the key column alone; only
+    the rows of repeated keys are then grouped on all their columns, so wide rows of
+    unique keys are never shuffled.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return (
-        per_row.groupBy(key)
-        .agg(F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("versions"))
-        .where(F.col("copies") > 1)
-        .select(F.col(key), F.col("copies").cast("long"), F.col("versions").cast("long"))
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
+    rows = df.join(repeated, key, "left_semi")
+    per_row = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return per_row.groupBy(key).agg(
+        F.sum("_copies").cast("long").alias("copies"), F.count(F.lit(1)).cast("long").alias("versions")
     )
 
 

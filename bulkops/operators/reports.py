@@ -164,3 +164,45 @@ def table_health(df: DataFrame, partition_cols: Sequence[str] = ()) -> DataFrame
         F.min("_size").cast("long").alias("smallest_file_bytes"),
         F.max("_size").cast("long").alias("largest_file_bytes"),
     )
+
+
+def run_throughput(log: DataFrame) -> DataFrame:
+    """Per run: applied batches, rows changed, time spent inside batches and wall time, and
+    the rates they give (rows per busy second, batches per wall minute) to size the batch
+    width and pause of the next run. Failed and unfinished batches are left out."""
+    ok = log.dropDuplicates().where((F.col("status") == "ok") & F.col("finished_at").isNotNull())
+    per_run = ok.groupBy("run_id").agg(
+        F.min("operation").alias("operation"),
+        F.count(F.lit(1)).alias("batches"),
+        F.coalesce(F.sum("rows_changed"), F.lit(0)).cast("long").alias("rows_changed"),
+        F.sum(micros_between("finished_at", "started_at")).cast("long").alias("busy_us"),
+        (F.unix_micros(F.max("finished_at")) - F.unix_micros(F.min("started_at"))).alias("wall_us"),
+    )
+    return per_run.select(
+        "*",
+        F.try_divide(F.col("rows_changed") * F.lit(1_000_000.0), F.col("busy_us")).alias("rows_per_busy_second"),
+        F.try_divide(F.col("batches") * F.lit(60_000_000.0), F.col("wall_us")).alias("batches_per_wall_minute"),
+    )
+
+
+def queue_age(queue: DataFrame, now: Column) -> DataFrame:
+    """Pending queue entries by age at ``now`` (under an hour, under a day, under a week,
+    older), with distinct ids and the oldest entry of each bucket."""
+    age = micros_between(now, F.col("created_at"))
+    hour = 3_600_000_000
+    bucket = (
+        F.when(age < hour, F.lit("under_1h"))
+        .when(age < 24 * hour, F.lit("1h_to_1d"))
+        .when(age < 7 * 24 * hour, F.lit("1d_to_7d"))
+        .otherwise(F.lit("over_7d"))
+    )
+    return (
+        queue.where(F.col("status") == "pending")
+        .groupBy(bucket.alias("age_bucket"))
+        .agg(
+            F.count(F.lit(1)).alias("entries"),
+            F.countDistinct("id").alias("keys"),
+            F.min("created_at").alias("oldest_created_at"),
+            F.max("attempts").cast("long").alias("max_attempts"),
+        )
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from bulkops.ledger import backfill, monitoring, queue, retention, runs, shared_tables
+from bulkops.ledger import backfill, monitoring, queue, retention, retention_runs, runs, shared_tables
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -57,6 +57,9 @@ CASES = {
         shared_tables.LINEITEM_CASCADE_AFTER_RETENTION_SQL,
     ),
     "lineitem_key_check": (shared_tables.lineitem_key_check, shared_tables.LINEITEM_KEY_CHECK_SQL),
+    "run_throughput": (runs.run_throughput, runs.RUN_THROUGHPUT_SQL),
+    "queue_age": (queue.queue_age, queue.QUEUE_AGE_SQL),
+    "retention_partition_plan": (retention.retention_partition_plan, retention_runs.RETENTION_PARTITION_DROP_SQL),
 }
 
 
