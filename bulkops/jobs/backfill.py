@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bulkops.functions import fill_target
@@ -48,6 +48,64 @@ def key_partition_range(lo: int, hi: int, width: int) -> tuple[int, int]:
     return lo // width, hi // width
 
 
+def apply_range_manifest(
+    table: MaintainedTable,
+    manifest: DataFrame,
+    key: str,
+    change: Callable[[DataFrame, Column], DataFrame],
+    pause: float,
+    work_dir: str,
+    key_width: int,
+    run_id: str,
+    operation: str,
+    last_batch_no: int | None = None,
+    timeout: float | None = None,
+) -> RunLog:
+    """Apply a reviewed manifest of key ranges (``batch_no, from_id, to_id``) to a key-range
+    partitioned table, in ``batch_no`` order, one committed batch at a time.
+
+    ``change(rows, inside)`` receives the rows of the partitions a range touches and a
+    Column that is true inside the range; it returns the new rows and must add a boolean
+    ``_changed`` column marking the rows it changed (counted into the log, then dropped).
+    Only partitions the range touches are read and rewritten. The manifest is streamed
+    to the driver one row at a time.
+    """
+    validate_size(1, pause)
+    spark = table.spark
+    log = RunLog(spark, os.path.join(work_dir, "logs", run_id))
+    existing = [v for v in table.partition_values() if v is not None]
+
+    def apply(batch) -> BatchOutcome:
+        lo, hi = batch["from_id"], batch["to_id"]
+        first, last = key_partition_range(lo, hi, key_width)
+        touched = [v for v in existing if first <= v <= last]
+        inside = F.col(key).between(F.lit(lo), F.lit(hi))
+        rw = table.rewrite(
+            touched,
+            lambda part: change(part, inside),
+            os.path.join(table.root, "versions", run_id, f"batch={batch['batch_no']}"),
+            metrics=[F.count_if(F.col("_changed")).alias("rows_changed")],
+            helper_cols=["_changed"],
+        )
+        return BatchOutcome(rows_changed=int(rw.metrics.get("rows_changed", 0)), replaced=rw.replaced)
+
+    run_batches(
+        spark, manifest.orderBy("batch_no").toLocalIterator(), apply, log, run_id, operation, pause,
+        last_batch_no=last_batch_no, timeout=timeout,
+    )
+    return log
+
+
+def fill_change(pairs: Pairs) -> Callable[[DataFrame, Column], DataFrame]:
+    """The backfill as a range change: fill targets inside the range, flag rows that change."""
+
+    def change(rows: DataFrame, inside: Column) -> DataFrame:
+        flagged = rows.withColumn("_changed", inside & changes_row(pairs))
+        return flagged.withColumns({t: F.when(inside, fill_target(s, t)).otherwise(F.col(t)) for s, t in pairs})
+
+    return change
+
+
 def run_backfill(
     table: MaintainedTable,
     key: str,
@@ -66,8 +124,9 @@ def run_backfill(
     1. Arguments are validated before anything is read.
     2. The manifest (bounds read once, one row per range holding pending rows) is
        written as a reviewable table before any change.
-    3. Each range is applied alone: the one or two key-range partitions it touches are
-       rewritten with the range filled, switched in, logged, then the job pauses.
+    3. Each range is applied alone by :func:`apply_range_manifest`: the one or two
+       key-range partitions it touches are rewritten with the range filled, switched
+       in, logged, then the job pauses.
     4. Backfill statistics of the final table are written next to the manifest.
 
     Running it again plans only what is still pending, so a stopped run resumes by
@@ -79,34 +138,11 @@ def run_backfill(
     manifest_path = os.path.join(work_dir, "manifests", run_id)
     batch_manifest(table.data(), key, pairs, batch_size).write.parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)
-    log = RunLog(spark, os.path.join(work_dir, "logs", run_id))
-    existing = [v for v in table.partition_values() if v is not None]
-
-    def apply(batch) -> BatchOutcome:
-        lo, hi = batch["from_id"], batch["to_id"]
-        first, last = key_partition_range(lo, hi, key_width)
-        touched = [v for v in existing if first <= v <= last]
-        inside = F.col(key).between(F.lit(lo), F.lit(hi))
-
-        def transform(part: DataFrame) -> DataFrame:
-            flagged = part.withColumn("_changed", inside & changes_row(pairs))
-            return flagged.withColumns(
-                {t: F.when(inside, fill_target(s, t)).otherwise(F.col(t)) for s, t in pairs}
-            )
-
-        rw = table.rewrite(
-            touched,
-            transform,
-            os.path.join(table.root, "versions", run_id, f"batch={batch['batch_no']}"),
-            metrics=[F.count_if(F.col("_changed")).alias("rows_changed")],
-            helper_cols=["_changed"],
-        )
-        return BatchOutcome(rows_changed=int(rw.metrics.get("rows_changed", 0)), replaced=rw.replaced)
-
-    applied = run_batches(
-        spark, manifest.orderBy("batch_no").toLocalIterator(), apply, log, run_id, operation, pause,
+    log = apply_range_manifest(
+        table, manifest, key, fill_change(pairs), pause, work_dir, key_width, run_id, operation,
         last_batch_no=last_batch_no, timeout=timeout,
     )
+    applied = log.read().where(F.col("status") == "ok").count()
     stats_path = os.path.join(work_dir, "stats", run_id)
     backfill_stats(table.data(), pairs).write.parquet(stats_path)
     return Run(run_id, manifest_path, log, stats_path, applied)

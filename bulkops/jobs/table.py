@@ -227,9 +227,31 @@ class MaintainedTable:
         self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {new_name}")
         self.name = new_name
 
-    def analyze(self) -> None:
-        """Store table and column statistics in the catalog for the optimizer."""
-        self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS FOR ALL COLUMNS")
+    def analyze(self, columns: Sequence[str] | None = None) -> None:
+        """Refresh table and column statistics in the catalog, for the optimizer."""
+        target = "ALL COLUMNS" if columns is None else "COLUMNS " + ", ".join(f"`{c}`" for c in columns)
+        self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS FOR {target}")
+
+    def catalog_statistics(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """The catalog's column statistics, one row per column, as text: ``min``, ``max``,
+        ``num_nulls``, ``distinct_count`` (an estimate), ``avg_col_len``, ``max_col_len``."""
+        names = list(columns) if columns is not None else [f.name for f in self.read().schema.fields]
+        rows = []
+        for c in names:
+            info = {r["info_name"]: r["info_value"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} `{c}`").collect()}
+            rows.append((c, info.get("min"), info.get("max"), info.get("num_nulls"), info.get("distinct_count"),
+                         info.get("avg_col_len"), info.get("max_col_len")))
+        return self.spark.createDataFrame(
+            rows,
+            "column_name string, min string, max string, num_nulls string, distinct_count string, "
+            "avg_col_len string, max_col_len string",
+        )
+
+
+def analyze_table(table: MaintainedTable, columns: Sequence[str] | None = None) -> DataFrame:
+    """Refresh a table's statistics and return them as the catalog now holds them."""
+    table.analyze(columns)
+    return table.catalog_statistics(columns)
 
 
 def valid_name(text: str) -> str:

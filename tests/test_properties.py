@@ -277,3 +277,31 @@ def test_plans_push_filters_and_stay_in_the_jvm(spark, small_dir):
                ledger_backfill.update_by_keys, ledger_backfill.rank_batches):
         text = fn(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_analyze_returns_catalog_statistics(spark):
+    from bulkops.jobs.table import analyze_table
+
+    work = _work(spark)
+    table = _keyed(spark, _edge_rows(spark), work)
+    stats = {r["column_name"]: r for r in analyze_table(table, ["id", "payload"]).collect()}
+    assert stats["id"]["min"] == "-5" and stats["id"]["max"] == str(MAXL)
+    assert stats["payload"]["num_nulls"] == "0" and stats["payload"]["max_col_len"] == "3000"
+
+
+def test_apply_range_manifest_with_any_change(spark):
+    from bulkops.jobs.backfill import apply_range_manifest
+
+    work = _work(spark)
+    table = _keyed(spark, _edge_rows(spark), work, width=10)
+    manifest = spark.createDataFrame([(1, 0, 9), (2, 10, 19)], "batch_no long, from_id long, to_id long")
+
+    def tag(rows, inside):
+        return rows.withColumn("_changed", inside).withColumn(
+            "payload", F.when(inside, F.concat(F.col("payload"), F.lit("!"))).otherwise(F.col("payload"))
+        )
+
+    log = apply_range_manifest(table, manifest, "id", tag, 0.0, work, 10, "tagging", "tag")
+    assert [(r["batch_no"], r["rows_changed"]) for r in log.read().orderBy("batch_no").collect()] == [(1, 4), (2, 2)]
+    tagged = table.data().where(F.col("payload").endswith("!")).count()
+    assert tagged == 6
