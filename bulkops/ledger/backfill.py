@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bulkops.functions import any_pending, epoch_to_timestamp, timestamp_to_epoch
+from bulkops.functions import any_pending, timestamp_to_epoch
 from bulkops.ledger.common import (
     BACKFILL_BATCH,
     FILLED_COLUMNS_SQL,

@@ -53,13 +53,14 @@ def range_batch_no(key: str, lo: int, size: int) -> Column:
     return F.expr(f"CAST((CAST({key} AS DECIMAL(38,0)) - CAST({lo} AS DECIMAL(38,0))) DIV {size} AS BIGINT) + 1")
 
 
-def range_from(batch_no: Column | str, lo: int, size: int) -> Column:
-    b = batch_no if isinstance(batch_no, str) else None
-    expr = f"CAST(CAST({lo} AS DECIMAL(38,0)) + (CAST({b} AS DECIMAL(38,0)) - 1) * {size} AS BIGINT)"
+def range_from(batch_no: str, lo: int, size: int) -> Column:
+    """First key of batch ``batch_no`` (a column name): ``lo + (batch_no - 1) * size``."""
+    expr = f"CAST(CAST({lo} AS DECIMAL(38,0)) + (CAST({batch_no} AS DECIMAL(38,0)) - 1) * {size} AS BIGINT)"
     return F.expr(expr)
 
 
 def range_to(batch_no: str, lo: int, hi: int, size: int) -> Column:
+    """Last key of batch ``batch_no``: ``min(lo + batch_no * size - 1, hi)``."""
     expr = (
         f"CAST(LEAST(CAST({lo} AS DECIMAL(38,0)) + CAST({batch_no} AS DECIMAL(38,0)) * {size} - 1, "
         f"CAST({hi} AS DECIMAL(38,0))) AS BIGINT)"
