@@ -19,3 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
 def delete_dir(spark: SparkSession, path: str) -> bool:
     hp, fs = _fs(spark, path)
     return bool(fs.exists(hp) and fs.delete(hp, True))
+
+
+def bytes_under(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (0 when it does not exist), from metadata only."""
+    hp, fs = _fs(spark, path)
+    if not fs.exists(hp):
+        return 0
+    return int(fs.getContentSummary(hp).getLength())

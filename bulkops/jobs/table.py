@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Callable, Iterable, Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bulkops.jobs.fs import bytes_under
 from bulkops.plans.ranking import default_ranges
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -20,6 +22,8 @@ _TS_TYPE_CONF = "spark.sql.parquet.outputTimestampType"
 # Upper bound on rows per written file, so a large partition is split into files of a
 # size readers can split and skip by statistics.
 MAX_RECORDS_PER_FILE = 5_000_000
+# Target size of the files a partition rewrite writes.
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 @contextmanager
@@ -168,7 +172,10 @@ class MaintainedTable:
         if not values:
             return Rewrite(metrics={})
         current = self.read().where(F.col(self.partition_col).isin(values))
-        out = transform(current)
+        # Write about one file per TARGET_FILE_BYTES of input instead of one per input
+        # split, so repeated rewrites do not multiply small files.
+        size = sum(bytes_under(self.spark, self.location(v)) for v in values)
+        out = transform(current).coalesce(max(1, math.ceil(size / TARGET_FILE_BYTES)))
         obs = Observation()
         observed = out.observe(obs, *metrics) if metrics else out
         if keep is not None:
