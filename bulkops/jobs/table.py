@@ -264,3 +264,12 @@ def analyze_table(table: MaintainedTable, columns: Sequence[str] | None = None)
 def valid_name(text: str) -> str:
     """A catalog-safe table name made from arbitrary text."""
     return re.sub(r"[^A-Za-z0-9_]", "_", text)
+
+
+def register_external(spark: SparkSession, path: str, schema: T.StructType, name: str) -> str:
+    """Register existing Parquet files as an external catalog table without copying them.
+
+    Statistics computed on it live in the catalog; the files are only read.
+    """
+    spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet LOCATION '{path}'")
+    return name

@@ -13,7 +13,10 @@ from bulkops.ledger.common import load
 from bulkops.operators.checks import column_statistics as column_stats
 from bulkops.operators.checks import constraint_report
 from bulkops.operators.reports import replaced_paths, table_health as health
-from bulkops.session import workspace
+from bulkops.jobs.table import register_external
+from bulkops.session import table_name, workspace
+from bulkops.sources.readers import export_path, read_declared
+from bulkops.sources.schemas import TRANSACTION_LOG
 
 COMPACT_TARGET_BYTES = 128 * 1024 * 1024
 
@@ -115,14 +118,18 @@ def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_statistics_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact per-column statistics of a loaded transaction_log, stored beside the table.
+    """Exact per-column statistics of transaction_log, stored with the table.
 
-    The table's catalog statistics are refreshed with ``ANALYZE TABLE`` for the
-    optimizer, and the exact report is written next to the table's data.
+    The export is registered in the catalog as an external table (no copy), its catalog
+    statistics are refreshed with ``ANALYZE TABLE`` for the optimizer, and the exact
+    report (nulls, distinct values, min, max, longest string) is written to the shared
+    folder and registered beside it as ``<table>_column_statistics``.
     """
-    work = workspace(spark, "column-stats")
-    table = tables.transaction_log(spark, data_dir, work)
-    table.analyze()
-    stats_path = os.path.join(table.root, "_column_statistics")
-    column_stats(table.data()).write.parquet(stats_path)
-    return spark.read.parquet(stats_path)
+    name = table_name("transaction_log")
+    register_external(spark, export_path(data_dir, "transaction_log"), TRANSACTION_LOG, name)
+    read_declared(spark, export_path(data_dir, "transaction_log"), TRANSACTION_LOG)
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
+    stats_path = os.path.join(workspace(spark, "column-stats"), "column_statistics")
+    column_stats(spark.table(name)).write.parquet(stats_path)
+    spark.sql(f"CREATE TABLE {name}_column_statistics USING parquet LOCATION '{stats_path}'")
+    return spark.table(f"{name}_column_statistics")

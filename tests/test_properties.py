@@ -305,3 +305,24 @@ def test_apply_range_manifest_with_any_change(spark):
     assert [(r["batch_no"], r["rows_changed"]) for r in log.read().orderBy("batch_no").collect()] == [(1, 4), (2, 2)]
     tagged = table.data().where(F.col("payload").endswith("!")).count()
     assert tagged == 6
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
+    from bulkops.ledger import backfill as b, retention as r, streams as s
+    from tests.compare import assert_same, duck
+
+    cases = [
+        (b.column_statistics, b.COLUMN_STATISTICS_SQL),
+        (r.retention_partition_plan, None),
+        (s.lock_wait_windows_stream, s.LOCK_WAIT_WINDOWS_STREAM_SQL),
+        (r.split_expired, r.SPLIT_EXPIRED_SQL),
+    ]
+    from bulkops.ledger.retention_runs import RETENTION_PARTITION_DROP_SQL
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for fn, sql in cases:
+            assert_same(fn(spark, small_dir), duck(small_dir), sql or RETENTION_PARTITION_DROP_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
