@@ -146,3 +146,28 @@ def dry_run_range(df: DataFrame, key: str, lo: int, hi: int, pairs: Pairs) -> tu
     }
     counts["rows_filtered"] = counts["rows_scanned"] - counts["rows_pending"]
     return counts, plan
+
+
+def partition_batches(df: DataFrame, key: str, where: Column, width: int) -> DataFrame:
+    """One batch per key-range partition (``floor(key / width)``) holding matching rows.
+
+    Batch ``n`` covers the smallest to the largest matching key of the ``n``-th such
+    partition, so each batch rewrites exactly one partition of a table partitioned the
+    same way. The window numbering the batches runs over one row per
+    partition, not over table rows.
+    """
+    from pyspark.sql import Window
+
+    from bulkops.operators.checks import floor_div
+
+    per_part = (
+        df.where(where)
+        .groupBy(floor_div(F.col(key), width).alias("_part"))
+        .agg(F.min(key).alias("from_id"), F.max(key).alias("to_id"), F.count(F.lit(1)).alias("expected_rows"))
+    )
+    return per_part.select(
+        F.row_number().over(Window.orderBy("_part")).cast("long").alias("batch_no"),
+        "from_id",
+        "to_id",
+        "expected_rows",
+    )
