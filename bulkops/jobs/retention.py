@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
 
 from pyspark.sql import Column, DataFrame
@@ -25,16 +26,19 @@ def up_to_bound(time: str, key: str, last_micros: int, last_key: int) -> Column:
 
 
 def retention_manifest(df: DataFrame, time: str, key: str, cutoff: Column, size: int, held: DataFrame | None) -> DataFrame:
-    """The retention plan with each batch's bound also in epoch microseconds."""
-    plan = retention_batches(df, time, key, cutoff, size, held)
-    return plan.withColumn("last_micros", F.unix_micros("last_created_at"))
+    """The retention plan: one row per batch with its keys, rows and pinned bound."""
+    return retention_batches(df, time, key, cutoff, size, held)
 
 
 def noop_manifest(spark) -> DataFrame:
     """The single no-op batch a generated delete script holds when nothing expired."""
-    return spark.createDataFrame([(1, 0, 0, None, None, None, None, None)], EMPTY_RETENTION).withColumn(
-        "last_micros", F.lit(None).cast("long")
-    )
+    return spark.createDataFrame([(1, 0, 0, None, None, None, None, None)], EMPTY_RETENTION)
+
+
+def period_label(micros: int, period: str) -> str:
+    """The UTC ``yyyy-MM`` or ``yyyy-MM-dd`` label of an epoch-microsecond instant."""
+    t = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=micros)
+    return t.strftime("%Y-%m") if period == "month" else t.strftime("%Y-%m-%d")
 
 
 def run_retention(
@@ -51,6 +55,7 @@ def run_retention(
     noop_when_empty: bool = False,
     operation: str = "retention",
     timeout: float | None = None,
+    period: str = "month",
 ) -> Run:
     """Delete expired rows oldest first in batches of ``batch_size`` distinct keys.
 
@@ -77,7 +82,9 @@ def run_retention(
     def apply(batch) -> BatchOutcome:
         if not batch["keys"]:
             return BatchOutcome(rows_changed=0)
-        touched = [m for m in existing if batch["first_month"] <= m <= batch["last_month"]]
+        first = period_label(batch["first_micros"], period)
+        last = period_label(batch["last_micros"], period)
+        touched = [p for p in existing if first <= p <= last]
         gone = expired(time, cutoff) & up_to_bound(time, key, batch["last_micros"], batch["last_key"])
 
         def transform(part: DataFrame) -> DataFrame:

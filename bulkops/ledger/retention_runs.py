@@ -31,7 +31,9 @@ AUDIT_COLUMNS = ["audit_record_id", "created_at", "actor", "action", "payload"]
 
 
 def _run(table: MaintainedTable, work: str, size: int, **kw):
-    return run_retention(table, AUDIT_TIME, AUDIT_KEY, cutoff(), size, PAUSE_SECONDS, work, **kw)
+    return run_retention(
+        table, AUDIT_TIME, AUDIT_KEY, cutoff(), size, PAUSE_SECONDS, work, period=table.partition_col, **kw
+    )
 
 
 def _report(run, spark) -> DataFrame:
@@ -47,7 +49,7 @@ def _report(run, spark) -> DataFrame:
 def retention_procedure_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete expired rows oldest first in batches of 3000 keys with running totals."""
     work = workspace(spark, "retention-procedure")
-    table = tables.audit_record(spark, data_dir, work)
+    table = tables.audit_record_for_batches(spark, data_dir, work)
     run = _run(table, work, DELETE_BATCH)
     report = _report(run, spark).withColumn("_run", F.lit(run.run_id))
     return running_sum(report, "_run", "batch_no", F.col("rows_deleted"), "total_deleted").drop("_run")
@@ -56,7 +58,7 @@ def retention_procedure_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_generated_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a manifest of 5000-key batches with pinned bounds, then apply it batch by batch."""
     work = workspace(spark, "retention-generated")
-    table = tables.audit_record(spark, data_dir, work)
+    table = tables.audit_record_for_batches(spark, data_dir, work)
     run = _run(table, work, GENERATED_DELETE_BATCH, noop_when_empty=True)
     return run.report(spark).select(
         "batch_no", F.col("keys").alias("expected_keys"), "last_created_at", "last_key",
@@ -67,7 +69,7 @@ def retention_generated_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop after two batches, then finish with a new run planned from what remains."""
     work = workspace(spark, "retention-resume")
-    table = tables.audit_record(spark, data_dir, work)
+    table = tables.audit_record_for_batches(spark, data_dir, work)
     _run(table, work, DELETE_BATCH, last_batch_no=RESUME_STOP_AFTER)
     return _report(_run(table, work, DELETE_BATCH), spark)
 
@@ -76,7 +78,7 @@ def retention_skip_held_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oldest-first retention that skips keys another writer holds; afterwards the only
     expired rows left are held ones, which are counted in a report beside the run."""
     work = workspace(spark, "retention-held")
-    table = tables.audit_record(spark, data_dir, work)
+    table = tables.audit_record_for_batches(spark, data_dir, work)
     held = held_keys(load(spark, data_dir, "held_keys"), "audit_record")
     run = _run(table, work, DELETE_BATCH, held=held)
     left = (

@@ -2,8 +2,9 @@
 
 * transaction_log and the work queue by key range (``floor(id / 100000)``), sorted by id,
   so a range batch rewrites one or two partitions;
-* audit_record by UTC month of ``created_at``, sorted by ``(created_at, audit_record_id)``,
-  so an oldest-first batch rewrites the months it spans and whole months can be dropped.
+* audit_record by UTC month or day of ``created_at``, sorted by
+  ``(created_at, audit_record_id)``: months for expiring whole partitions, days for
+  oldest-first batches, which then rewrite only the days they span.
 """
 
 from __future__ import annotations
@@ -13,11 +14,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bulkops.jobs.fs import bytes_under
 from bulkops.jobs.table import MaintainedTable
 from bulkops.ledger.common import AUDIT_KEY, AUDIT_TIME, KEY_RANGE_WIDTH, load
 from bulkops.operators.checks import floor_div
-from bulkops.plans.ranks import month_of
+from bulkops.plans.ranks import month_of, period_of
 from bulkops.session import table_name
+from bulkops.sources.readers import export_path
+
+# Size above which a time partition is split finer (months into days).
+TARGET_PARTITION_BYTES = 1 << 30
 
 
 def key_range_table(spark: SparkSession, df: DataFrame, work: str, name: str, key: str = "id") -> MaintainedTable:
@@ -33,6 +39,13 @@ def month_table(spark: SparkSession, df: DataFrame, work: str, name: str) -> Mai
     )
 
 
+def day_table(spark: SparkSession, df: DataFrame, work: str, name: str) -> MaintainedTable:
+    return MaintainedTable.create(
+        spark, df, table_name(name), os.path.join(work, name), "day", period_of(AUDIT_TIME, "day"),
+        [AUDIT_TIME, AUDIT_KEY],
+    )
+
+
 def transaction_log(spark: SparkSession, data_dir: str, work: str) -> MaintainedTable:
     return key_range_table(spark, load(spark, data_dir, "transaction_log"), work, "transaction_log")
 
@@ -42,4 +55,24 @@ def work_queue(spark: SparkSession, data_dir: str, work: str) -> MaintainedTable
 
 
 def audit_record(spark: SparkSession, data_dir: str, work: str) -> MaintainedTable:
+    """audit_record by month, the layout for expiring whole months."""
     return month_table(spark, load(spark, data_dir, "audit_record"), work, "audit_record")
+
+
+def audit_record_for_batches(spark: SparkSession, data_dir: str, work: str) -> MaintainedTable:
+    """audit_record laid out for oldest-first batch deletes: by month, or by day when a
+    month of data would exceed ``TARGET_PARTITION_BYTES``, so a batch rewrites little
+    more than the rows it deletes.
+
+    The size comes from file metadata and the time span from one min/max aggregate of
+    ``created_at``; no other data is read to choose.
+    """
+    df = load(spark, data_dir, "audit_record")
+    size = bytes_under(spark, export_path(data_dir, "audit_record"))
+    span = df.agg(F.min(F.unix_micros(AUDIT_TIME)).alias("lo"), F.max(F.unix_micros(AUDIT_TIME)).alias("hi")).first()
+    months = 1.0
+    if span["lo"] is not None:
+        months = max(1.0, (span["hi"] - span["lo"]) / (30.44 * 86_400 * 1_000_000))
+    if size / months > TARGET_PARTITION_BYTES:
+        return day_table(spark, df, work, "audit_record")
+    return month_table(spark, df, work, "audit_record")

@@ -111,9 +111,18 @@ def expired_keys(
     return rows.groupBy(key).agg(F.min(time).alias(time), F.count(F.lit(1)).alias("rows"))
 
 
+PERIOD_LENGTH = {"month": 7, "day": 10}
+
+
+def period_of(ts: Column | str, period: str = "month") -> Column:
+    """UTC month (``yyyy-MM``) or day (``yyyy-MM-dd``) of an instant, whatever the session
+    time zone; labels of either kind sort in time order."""
+    return F.substring(utc_text(ts), 1, PERIOD_LENGTH[period])
+
+
 def month_of(ts: Column | str) -> Column:
-    """UTC month ``yyyy-MM`` of an instant, whatever the session time zone."""
-    return F.substring(utc_text(ts), 1, 7)
+    """UTC month ``yyyy-MM`` of an instant."""
+    return period_of(ts, "month")
 
 
 def retention_batches(
@@ -122,7 +131,8 @@ def retention_batches(
     """Every expired key assigned to an oldest-first batch in one pass.
 
     One row per batch: ``batch_no, keys, rows, first_created_at, last_created_at,
-    last_key`` and the UTC months it spans. ``(last_created_at, last_key)`` pins the
+    last_key``, and the first and last time in epoch microseconds (``first_micros``,
+    ``last_micros``) from which a job derives the time partitions the batch spans. ``(last_created_at, last_key)`` pins the
     batch: deleting expired rows up to that bound after the earlier batches deletes
     exactly this batch, and replaying it deletes nothing more.
     """
@@ -141,8 +151,8 @@ def retention_batches(
             "batch_no", "keys", "rows", "first_created_at",
             F.col("_last")[time].alias("last_created_at"),
             F.col("_last")[key].alias("last_key"),
-            month_of("first_created_at").alias("first_month"),
-            month_of(F.col("_last")[time]).alias("last_month"),
+            F.unix_micros("first_created_at").alias("first_micros"),
+            F.unix_micros(F.col("_last")[time]).alias("last_micros"),
         )
     )
 
@@ -189,7 +199,7 @@ EMPTY_RETENTION = T.StructType(
         T.StructField("first_created_at", T.TimestampType()),
         T.StructField("last_created_at", T.TimestampType()),
         T.StructField("last_key", T.LongType()),
-        T.StructField("first_month", T.StringType()),
-        T.StructField("last_month", T.StringType()),
+        T.StructField("first_micros", T.LongType()),
+        T.StructField("last_micros", T.LongType()),
     ]
 )

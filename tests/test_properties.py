@@ -326,3 +326,18 @@ def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
             assert_same(fn(spark, small_dir), duck(small_dir), sql or RETENTION_PARTITION_DROP_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_retention_on_day_partitions(spark):
+    from bulkops.plans.ranks import period_of
+
+    work = _work(spark)
+    df = _audit_rows(spark)
+    table = MaintainedTable.create(
+        spark, df, f"d_{uuid.uuid4().hex[:8]}", os.path.join(work, "d"), "day", period_of("created_at", "day"),
+        ["created_at", "audit_record_id"],
+    )
+    run = run_retention(table, "created_at", "audit_record_id", instant("2026-04-07 00:00:00"), 2, 0.0, work, period="day")
+    assert run.applied == 2
+    assert sorted(r[0] for r in table.data().select("audit_record_id").collect()) == [4, 5, 6]
+    assert "2026-02-01" not in table.partition_values() and "2026-04-07" in table.partition_values()
