@@ -273,11 +273,7 @@ def check_change(df: DataFrame, pairs: Sequence[tuple[str, str]], convert=None)
         F.coalesce(F.sum(src_null_filled), F.lit(0)).cast("long").alias("source_null_filled"),
     )
     others = [c for c in df.columns if c not in targets]
-    lost = (
-        df.select(*others)
-        .exceptAll(fill_missing(df, pairs, conv).select(*others))
-        .agg(F.count(F.lit(1)).cast("long").alias("rows_lost"))
-    )
+    lost = multiset_difference(df, fill_missing(df, pairs, conv), others).select(F.col("only_a").alias("rows_lost"))
     return one_row_union(counts, lost)
 
 
@@ -404,3 +400,29 @@ def validate_change(
     return wide.select(
         F.explode(F.array(*[F.struct(F.lit(n).alias("category"), F.coalesce(F.col(n), F.lit(0)).cast("long").alias("rows")) for n in names])).alias("_c")
     ).select("_c.category", "_c.rows")
+
+
+def multiset_difference(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row: ``only_a`` and ``only_b``, the rows of each side missing from the other
+    as multisets (a row counts as many times as it occurs), compared on ``columns``.
+
+    Rows are first compared by a 64-bit hash with a count per hash, which shuffles a
+    few bytes per row. Only rows whose hash counts differ are then compared whole with
+    ``exceptAll``, so the result is exact and identical tables cost two narrow
+    aggregations.
+    """
+    cols = list(columns or a.columns)
+    ha = a.select(*cols).withColumn("_h", F.xxhash64(*cols))
+    hb = b.select(*cols).withColumn("_h", F.xxhash64(*cols))
+    ca = ha.groupBy("_h").agg(F.count(F.lit(1)).alias("_na"))
+    cb = hb.groupBy("_h").agg(F.count(F.lit(1)).alias("_nb"))
+    differ = (
+        ca.join(cb, "_h", "full_outer")
+        .where(~F.coalesce(F.col("_na"), F.lit(0)).eqNullSafe(F.coalesce(F.col("_nb"), F.lit(0))))
+        .select("_h")
+    )
+    sa = ha.join(differ, "_h", "left_semi").drop("_h")
+    sb = hb.join(differ, "_h", "left_semi").drop("_h")
+    only_a = sa.exceptAll(sb).agg(F.count(F.lit(1)).cast("long").alias("only_a"))
+    only_b = sb.exceptAll(sa).agg(F.count(F.lit(1)).cast("long").alias("only_b"))
+    return one_row_union(only_a, only_b)

@@ -341,3 +341,17 @@ def test_retention_on_day_partitions(spark):
     assert run.applied == 2
     assert sorted(r[0] for r in table.data().select("audit_record_id").collect()) == [4, 5, 6]
     assert "2026-02-01" not in table.partition_values() and "2026-04-07" in table.partition_values()
+
+
+def test_multiset_difference_is_exact(spark):
+    from bulkops.operators.checks import multiset_difference
+
+    a = _edge_rows(spark)
+    # Made-up change: one copy of the repeated row is lost and one row is altered.
+    b = a.where(F.col("id") != 10).unionByName(a.where(F.col("id") == 10).limit(1)).withColumn(
+        "payload", F.when(F.col("id") == 0, F.lit("altered")).otherwise(F.col("payload"))
+    )
+    got = multiset_difference(a, b).first()
+    assert (got["only_a"], got["only_b"]) == (2, 1)
+    same = multiset_difference(a, a).first()
+    assert (same["only_a"], same["only_b"]) == (0, 0)
