@@ -90,7 +90,7 @@ def apply_range_manifest(
         return BatchOutcome(rows_changed=int(rw.metrics.get("rows_changed", 0)), replaced=rw.replaced)
 
     run_batches(
-        spark, manifest.orderBy("batch_no").toLocalIterator(), apply, log, run_id, operation, pause,
+        spark, manifest.orderBy("batch_no").toLocalIterator(prefetchPartitions=True), apply, log, run_id, operation, pause,
         last_batch_no=last_batch_no, timeout=timeout,
     )
     return log

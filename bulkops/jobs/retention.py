@@ -104,7 +104,7 @@ def run_retention(
         return BatchOutcome(rows_changed=int(rw.metrics.get("rows_deleted", 0)), replaced=rw.replaced)
 
     applied = run_batches(
-        spark, manifest.orderBy("batch_no").toLocalIterator(), apply, log, run_id, operation, pause,
+        spark, manifest.orderBy("batch_no").toLocalIterator(prefetchPartitions=True), apply, log, run_id, operation, pause,
         last_batch_no=last_batch_no, timeout=timeout,
     )
     stats_path = os.path.join(work_dir, "stats", run_id)
