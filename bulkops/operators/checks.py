@@ -202,37 +202,34 @@ def check_epoch_units(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
 def column_statistics(df: DataFrame) -> DataFrame:
     """Per column: nulls, exact distinct non-null values, min and max as text, longest string.
 
-    Timestamps render in UTC as ``yyyy-MM-dd HH:mm:ss.SSSSSS``; strings compare by UTF-8
-    bytes. All columns are summarised in one aggregation.
+    Each column is first reduced to its distinct values with their counts (a partial
+    aggregation on that column alone, so repeated values and hot values combine inside
+    each task and only that column is read); the statistics come from those groups. The
+    per-column results are unioned into one job. Timestamps render in UTC as
+    ``yyyy-MM-dd HH:mm:ss.SSSSSS``; strings compare by UTF-8 bytes.
     """
-    aggs, rows = [], []
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f.name)
+    parts = []
+    for f in df.schema.fields:
         is_str = f.dataType.simpleString() == "string"
         is_ts = f.dataType.simpleString() == "timestamp"
-        aggs += [
-            F.count_if(c.isNull()).alias(f"n{i}"),
-            F.countDistinct(c).alias(f"d{i}"),
-            F.min(c).alias(f"lo{i}"),
-            F.max(c).alias(f"hi{i}"),
-        ]
-        if is_str:
-            aggs.append(F.max(F.length(c)).alias(f"len{i}"))
 
         def text(v, ts=is_ts):
             return utc_text(v) if ts else v.cast("string")
 
-        rows.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.col(f"n{i}").cast("long").alias("null_count"),
-                F.col(f"d{i}").cast("long").alias("distinct_count"),
-                text(F.col(f"lo{i}")).alias("min_value"),
-                text(F.col(f"hi{i}")).alias("max_value"),
-                (F.col(f"len{i}").cast("long") if is_str else F.lit(None).cast("long")).alias("max_length"),
-            )
+        groups = df.groupBy(F.col(f.name).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(
+            groups.agg(
+                F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_count"),
+                F.count("_v").cast("long").alias("distinct_count"),
+                text(F.min("_v")).alias("min_value"),
+                text(F.max("_v")).alias("max_value"),
+                (F.max(F.length("_v")).cast("long") if is_str else F.lit(None).cast("long")).alias("max_length"),
+            ).select(F.lit(f.name).alias("column_name"), "*")
         )
-    return df.agg(*aggs).select(F.explode(F.array(*rows)).alias("_s")).select("_s.*")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def check_change(df: DataFrame, pairs: Sequence[tuple[str, str]], convert=None) -> DataFrame:
