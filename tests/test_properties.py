@@ -355,3 +355,53 @@ def test_multiset_difference_is_exact(spark):
     assert (got["only_a"], got["only_b"]) == (2, 1)
     same = multiset_difference(a, a).first()
     assert (same["only_a"], same["only_b"]) == (0, 0)
+
+
+def test_failure_between_partition_switches_then_resume(spark, odd_dir, monkeypatch):
+    work = _work(spark)
+    source = load(spark, odd_dir, "transaction_log")
+    # Narrow partitions, so one 5000-id batch touches several of them.
+    table = _keyed(spark, source, work, width=1000)
+    real_sql = spark.sql
+    seen = {"alters": 0}
+
+    def flaky(query, *args, **kwargs):
+        if "SET LOCATION" in query:
+            seen["alters"] += 1
+            if seen["alters"] == 2:
+                raise RuntimeError("injected failure after the first switch")
+        return real_sql(query, *args, **kwargs)
+
+    monkeypatch.setattr(spark, "sql", flaky)
+    with pytest.raises(BatchFailed):
+        run_backfill(table, "id", PAIRS, 5000, 0.0, work, 1000, run_id="broken")
+    monkeypatch.setattr(spark, "sql", real_sql)
+    run_backfill(table, "id", PAIRS, 5000, 0.0, work, 1000, run_id="resumed")
+    assert _same(table.data().select(*source.columns), ops.fill_missing(source, PAIRS))
+
+
+def test_failure_after_switch_before_log_then_resume(spark, odd_dir, monkeypatch):
+    from bulkops.jobs import runlog
+
+    work = _work(spark)
+    source = load(spark, odd_dir, "transaction_log")
+    table = _keyed(spark, source, work, width=10_000)
+    real_append = runlog.RunLog.append
+    calls = {"n": 0}
+
+    def lost_log(self, *args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("injected failure while logging")
+        return real_append(self, *args, **kwargs)
+
+    monkeypatch.setattr(runlog.RunLog, "append", lost_log)
+    with pytest.raises(RuntimeError):
+        run_backfill(table, "id", PAIRS, 5000, 0.0, work, 10_000, run_id="unlogged")
+    monkeypatch.setattr(runlog.RunLog, "append", real_append)
+    still_changeable = table.data().where(ops.changes_row(PAIRS)).count()
+    resumed = run_backfill(table, "id", PAIRS, 5000, 0.0, work, 10_000, run_id="after")
+    assert _same(table.data().select(*source.columns), ops.fill_missing(source, PAIRS))
+    # The resumed run changes exactly what the interrupted one left, so no row changes twice.
+    changed = resumed.log.read().agg(F.coalesce(F.sum("rows_changed"), F.lit(0))).first()[0]
+    assert changed == still_changeable
