@@ -24,12 +24,19 @@ from bulkops.ledger.common import (
 from bulkops.ledger.retention import CUTOFF_SQL, EXPIRED_SQL, HELD_AUDIT_SQL
 from bulkops.operators.reports import running_sum
 from bulkops.operators.retention import held_keys
+from bulkops.plans.ranges import validate_size
 from bulkops.session import workspace
 
 RESUME_STOP_AFTER = 2
 AUDIT_COLUMNS = ["audit_record_id", "created_at", "actor", "action", "payload"]
 
 
+def _checked(spark: SparkSession, name: str, size: int = DELETE_BATCH) -> str:
+    """Validate the batch size and pause before anything is read or written."""
+    validate_size(size, PAUSE_SECONDS)
+    return workspace(spark, name)
+
+
 def _run(table: MaintainedTable, work: str, size: int, **kw):
     return run_retention(
         table, AUDIT_TIME, AUDIT_KEY, cutoff(), size, PAUSE_SECONDS, work, period=table.partition_col, **kw
@@ -48,7 +55,7 @@ def _report(run, spark) -> DataFrame:
 
 def retention_procedure_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete expired rows oldest first in batches of 3000 keys with running totals."""
-    work = workspace(spark, "retention-procedure")
+    work = _checked(spark, "retention-procedure")
     table = tables.audit_record_for_batches(spark, data_dir, work)
     run = _run(table, work, DELETE_BATCH)
     report = _report(run, spark).withColumn("_run", F.lit(run.run_id))
@@ -57,7 +64,7 @@ def retention_procedure_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_generated_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a manifest of 5000-key batches with pinned bounds, then apply it batch by batch."""
-    work = workspace(spark, "retention-generated")
+    work = _checked(spark, "retention-generated", GENERATED_DELETE_BATCH)
     table = tables.audit_record_for_batches(spark, data_dir, work)
     run = _run(table, work, GENERATED_DELETE_BATCH, noop_when_empty=True)
     return run.report(spark).select(
@@ -68,7 +75,7 @@ def retention_generated_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop after two batches, then finish with a new run planned from what remains."""
-    work = workspace(spark, "retention-resume")
+    work = _checked(spark, "retention-resume")
     table = tables.audit_record_for_batches(spark, data_dir, work)
     _run(table, work, DELETE_BATCH, last_batch_no=RESUME_STOP_AFTER)
     return _report(_run(table, work, DELETE_BATCH), spark)
@@ -77,7 +84,7 @@ def retention_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
 def retention_skip_held_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oldest-first retention that skips keys another writer holds; afterwards the only
     expired rows left are held ones, which are counted in a report beside the run."""
-    work = workspace(spark, "retention-held")
+    work = _checked(spark, "retention-held")
     table = tables.audit_record_for_batches(spark, data_dir, work)
     held = held_keys(load(spark, data_dir, "held_keys"), "audit_record")
     run = _run(table, work, DELETE_BATCH, held=held)

@@ -405,3 +405,17 @@ def test_failure_after_switch_before_log_then_resume(spark, odd_dir, monkeypatch
     # The resumed run changes exactly what the interrupted one left, so no row changes twice.
     changed = resumed.log.read().agg(F.coalesce(F.sum("rows_changed"), F.lit(0))).first()[0]
     assert changed == still_changeable
+
+
+@pytest.mark.parametrize("size,pause", [(0, 0.05), (-5, 0.05), (100, -0.01)])
+def test_jobs_reject_bad_arguments_before_reading(spark, size, pause):
+    from bulkops.jobs.queue import drain_queue
+
+    # A table that does not exist: any read would fail with a different error.
+    missing = MaintainedTable(spark, "no_such_table", "/nonexistent", "key_range", F.lit(0), ("id",))
+    with pytest.raises(ValueError):
+        run_backfill(missing, "id", PAIRS, size, pause, "/nonexistent/work", 1000)
+    with pytest.raises(ValueError):
+        run_retention(missing, "created_at", "id", instant("2026-04-07 00:00:00"), size, pause, "/nonexistent/work")
+    with pytest.raises(ValueError):
+        drain_queue(missing, missing, "id", PAIRS, size, pause, instant("2026-07-01 00:00:00"), "/nonexistent/work", 1000)
