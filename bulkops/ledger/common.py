@@ -43,7 +43,7 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_export(spark, data_dir, name)
 
 
-# SQL fragments for the reference queries (DuckDB dialect).
+# SQL fragments for the statements that state each task's result (DuckDB dialect).
 PENDING_SQL_COND = (
     "((created_ts IS NULL AND created_at IS NOT NULL) OR (processed_ts IS NULL AND processed_at IS NOT NULL))"
 )

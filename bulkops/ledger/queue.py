@@ -103,7 +103,7 @@ STAGE_KEYS_SQL = f"SELECT DISTINCT id FROM transaction_log WHERE {PENDING_SQL_CO
 
 
 def queue_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Queue entries failing each key, check and reference rule, every rule listed."""
+    """Queue entries failing each key, check and foreign-key rule, every rule listed."""
     queue = _queue(spark, data_dir)
     from bulkops.operators.checks import duplicate_key_rows
 

@@ -1,4 +1,4 @@
-"""Each ledger task against its reference SQL, on the small tables and on the odd ones
+"""Each ledger task against the SQL statement of its result, on the small tables and on the odd ones
 (nulls, repeated rows, repeated keys)."""
 
 from __future__ import annotations
