@@ -76,7 +76,7 @@ def run_retention(
         noop_manifest(spark).write.parquet(manifest_path)
         manifest = spark.read.parquet(manifest_path)
     log = RunLog(spark, os.path.join(work_dir, "logs", run_id))
-    existing = [v for v in table.partition_values() if v is not None]
+    existing = {v for v in table.partition_values() if v is not None}
     held_flags = held.select(F.col("key_id").alias(key)).distinct().withColumn("_held", F.lit(True)) if held is not None else None
 
     def apply(batch) -> BatchOutcome:
@@ -84,7 +84,7 @@ def run_retention(
             return BatchOutcome(rows_changed=0)
         first = period_label(batch["first_micros"], period)
         last = period_label(batch["last_micros"], period)
-        touched = [p for p in existing if first <= p <= last]
+        touched = sorted(p for p in existing if first <= p <= last)
         gone = expired(time, cutoff) & up_to_bound(time, key, batch["last_micros"], batch["last_key"])
 
         def transform(part: DataFrame) -> DataFrame:
@@ -101,6 +101,7 @@ def run_retention(
             helper_cols=["_deleted"],
             keep=~F.col("_deleted"),
         )
+        existing.difference_update(rw.dropped)
         return BatchOutcome(rows_changed=int(rw.metrics.get("rows_deleted", 0)), replaced=rw.replaced)
 
     applied = run_batches(
