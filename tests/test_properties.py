@@ -419,3 +419,19 @@ def test_jobs_reject_bad_arguments_before_reading(spark, size, pause):
         run_retention(missing, "created_at", "id", instant("2026-04-07 00:00:00"), size, pause, "/nonexistent/work")
     with pytest.raises(ValueError):
         drain_queue(missing, missing, "id", PAIRS, size, pause, instant("2026-07-01 00:00:00"), "/nonexistent/work", 1000)
+
+
+def test_batch_rewrites_only_the_partitions_it_touches(spark, odd_dir):
+    work = _work(spark)
+    source = load(spark, odd_dir, "transaction_log")
+    table = _keyed(spark, source, work, width=10_000)
+    before = {v: table.location(v) for v in table.partition_values()}
+    run = run_backfill(table, "id", PAIRS, 5000, 0.0, work, 10_000, last_batch_no=1)
+    first = run.manifest(spark).where("batch_no = 1").first()
+    touched = {v for v in before if first["from_id"] // 10_000 <= v <= first["to_id"] // 10_000}
+    fresh = MaintainedTable(spark, table.name, table.root, table.partition_col, table.partition_of, table.sort_by)
+    after = {v: fresh.location(v) for v in fresh.partition_values()}
+    assert set(after) == set(before)
+    assert {v for v in before if before[v] != after[v]} == touched
+    plan = table.read().where(F.col("key_range").isin(sorted(touched)))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(key_range" in plan or "PartitionFilters: [key_range" in plan
