@@ -73,6 +73,7 @@ class MaintainedTable:
     partition_of: Column
     sort_by: tuple[str, ...]
     numeric_partition: bool = True
+    key_width: int | None = None
     _locations: dict = field(default_factory=dict, repr=False)
 
     # ----------------------------------------------------------------- create and read
@@ -87,13 +88,16 @@ class MaintainedTable:
         partition_of: Column,
         sort_by: Sequence[str],
         ranges: int | None = None,
+        key_width: int | None = None,
     ) -> "MaintainedTable":
         """Write ``df`` partitioned and sorted, and register it under ``name``.
 
         Rows are range-partitioned on ``(partition, *sort_by)`` before writing, so every
         task writes a similar share and a large partition is split over several files.
+        ``key_width`` records the width of key-range partitions, for jobs that map key
+        ranges to partitions.
         """
-        table = cls(spark, name, root, partition_col, partition_of, tuple(sort_by))
+        table = cls(spark, name, root, partition_col, partition_of, tuple(sort_by), key_width=key_width)
         data = df.withColumn(partition_col, partition_of)
         table.numeric_partition = not isinstance(data.schema[partition_col].dataType, T.StringType)
         path = os.path.join(root, "v0")

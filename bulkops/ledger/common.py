@@ -27,7 +27,8 @@ KEY = "id"
 AUDIT_KEY = "audit_record_id"
 AUDIT_TIME = "created_at"
 
-# Width of the key-range partitions of a maintained transaction_log copy.
+# Smallest width (in ids) of the key-range partitions of maintained keyed tables; larger
+# tables get wider ranges so each partition holds about 1 GiB.
 KEY_RANGE_WIDTH = 100_000
 
 

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from bulkops.jobs.table import MaintainedTable
 from bulkops.ledger import tables
-from bulkops.ledger.common import KEY, KEY_RANGE_WIDTH, PAIRS, convert_sql, load
+from bulkops.jobs.fs import bytes_under
+from bulkops.ledger.common import KEY, PAIRS, convert_sql, load
+from bulkops.sources.readers import export_path
 from bulkops.operators.checks import floor_div
 from bulkops.session import new_run_id, table_name, workspace
 from bulkops.sources.schemas import KEY_ARRIVALS, SESSION_SNAPSHOT
@@ -33,7 +35,7 @@ def queue_drain_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     every available file is processed."""
     work = workspace(spark, "key-stream")
     table = tables.transaction_log(spark, data_dir, work)
-    drain_key_stream(_arrivals(spark, data_dir), table, KEY, PAIRS, work, KEY_RANGE_WIDTH, new_run_id("key_stream"))
+    drain_key_stream(_arrivals(spark, data_dir), table, KEY, PAIRS, work, table.key_width, new_run_id("key_stream"))
     return table.data().select(*LOG_COLUMNS)
 
 
@@ -52,7 +54,7 @@ def enqueue_arrivals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = workspace(spark, "enqueue-stream")
     queue = tables.work_queue(spark, data_dir, work)
     keys = load(spark, data_dir, "transaction_log").select("id")
-    enqueue_key_stream(_arrivals(spark, data_dir), queue, keys, work, KEY_RANGE_WIDTH)
+    enqueue_key_stream(_arrivals(spark, data_dir), queue, keys, work, queue.key_width)
     return queue.data().select(*QUEUE_COLUMNS)
 
 
@@ -69,12 +71,14 @@ GROUP BY key_id
 def arrivals_first_seen_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last arrival and number of arrivals of each key, upserted as files arrive."""
     work = workspace(spark, "first-seen")
+    arrivals = load(spark, data_dir, "key_arrivals")
+    width = tables.key_width_for(arrivals, "key_id", bytes_under(spark, export_path(data_dir, "key_arrivals")))
     empty = spark.createDataFrame([], "key_id long, first_arrived_at timestamp, last_arrived_at timestamp, arrivals long")
     target = MaintainedTable.create(
         spark, empty, table_name("key_first_seen"), os.path.join(work, "first_seen"), "key_range",
-        floor_div(F.col("key_id"), KEY_RANGE_WIDTH), ["key_id"],
+        floor_div(F.col("key_id"), width), ["key_id"], key_width=width,
     )
-    first_seen_stream(_arrivals(spark, data_dir), target, work, KEY_RANGE_WIDTH)
+    first_seen_stream(_arrivals(spark, data_dir), target, work, width)
     return target.data().select("key_id", "first_arrived_at", "last_arrived_at", "arrivals")
 
 

@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +27,28 @@ from bulkops.sources.readers import export_path
 TARGET_PARTITION_BYTES = 1 << 30
 
 
-def key_range_table(spark: SparkSession, df: DataFrame, work: str, name: str, key: str = "id") -> MaintainedTable:
+def key_width_for(df: DataFrame, key: str, data_bytes: int) -> int:
+    """Width of key-range partitions that hold about ``TARGET_PARTITION_BYTES`` each.
+
+    The key span is taken between the 1st and 99th percentiles (one approximate
+    aggregation), so a few outlying keys near the ends of the ``bigint`` range do not
+    stretch it; the width never goes below ``KEY_RANGE_WIDTH``. Small tables keep the
+    minimum width without reading any data.
+    """
+    parts = math.ceil(data_bytes / TARGET_PARTITION_BYTES)
+    if parts <= 1:
+        return KEY_RANGE_WIDTH
+    lo, hi = df.agg(F.percentile_approx(F.col(key), [0.01, 0.99], 10_000).alias("q")).first()["q"]
+    span = (int(hi) - int(lo)) / 0.98
+    return max(KEY_RANGE_WIDTH, math.ceil(span / parts))
+
+
+def key_range_table(
+    spark: SparkSession, df: DataFrame, work: str, name: str, key: str = "id", width: int = KEY_RANGE_WIDTH
+) -> MaintainedTable:
     return MaintainedTable.create(
         spark, df, table_name(name), os.path.join(work, name), "key_range",
-        floor_div(F.col(key), KEY_RANGE_WIDTH), [key],
+        floor_div(F.col(key), width), [key], key_width=width,
     )
 
 
@@ -47,11 +66,15 @@ def day_table(spark: SparkSession, df: DataFrame, work: str, name: str) -> Maint
 
 
 def transaction_log(spark: SparkSession, data_dir: str, work: str) -> MaintainedTable:
-    return key_range_table(spark, load(spark, data_dir, "transaction_log"), work, "transaction_log")
+    """transaction_log by key range, the width chosen from the export's size."""
+    df = load(spark, data_dir, "transaction_log")
+    width = key_width_for(df, "id", bytes_under(spark, export_path(data_dir, "transaction_log")))
+    return key_range_table(spark, df, work, "transaction_log", width=width)
 
 
-def work_queue(spark: SparkSession, data_dir: str, work: str) -> MaintainedTable:
-    return key_range_table(spark, load(spark, data_dir, "transaction_update_queue"), work, "transaction_update_queue")
+def work_queue(spark: SparkSession, data_dir: str, work: str, width: int = KEY_RANGE_WIDTH) -> MaintainedTable:
+    """The work queue by key range of the same width as the table it feeds."""
+    return key_range_table(spark, load(spark, data_dir, "transaction_update_queue"), work, "transaction_update_queue", width=width)
 
 
 def audit_record(spark: SparkSession, data_dir: str, work: str) -> MaintainedTable:

@@ -435,3 +435,14 @@ def test_batch_rewrites_only_the_partitions_it_touches(spark, odd_dir):
     assert {v for v in before if before[v] != after[v]} == touched
     plan = table.read().where(F.col("key_range").isin(sorted(touched)))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(key_range" in plan or "PartitionFilters: [key_range" in plan
+
+
+def test_key_width_grows_with_data(spark, medium_dir):
+    from bulkops.ledger.tables import KEY_RANGE_WIDTH, TARGET_PARTITION_BYTES, key_width_for
+
+    df = load(spark, medium_dir, "transaction_log")
+    assert key_width_for(df, "id", 10_000_000) == KEY_RANGE_WIDTH
+    # As if the same keys carried 100 partitions' worth of bytes: about 100 ranges over the
+    # bulk of the keys, whatever the outlying keys near the bigint maximum.
+    wide = key_width_for(df, "id", 100 * TARGET_PARTITION_BYTES)
+    assert KEY_RANGE_WIDTH <= wide < 10 * KEY_RANGE_WIDTH
