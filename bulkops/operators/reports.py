@@ -74,27 +74,41 @@ def batch_progress(log: DataFrame) -> DataFrame:
 
 def flag_batches(plan: DataFrame, log: DataFrame, slow_factor: float = 3.0, trailing: int = 5) -> DataFrame:
     """Stop criteria for finished batches: the count differs from the plan, or the batch
-    took more than ``slow_factor`` times the mean of the ``trailing`` batches before it.
+    took more than ``slow_factor`` times the mean of the ``trailing`` batches before it
+    in the same run (ordered by batch number, then times and count).
 
-    The trailing mean is a window over one run's finished batches, which number one per
-    batch of that run.
+    The trailing mean does not gather a run into one task: finished batches get a global
+    rank in ``(run_id, order)`` (rows of a run are contiguous), each row sends its
+    duration to the ``trailing`` ranks after it, and the means are taken per receiving
+    rank, a join on unique ``(run_id, rank)`` keys.
     """
+    from bulkops.plans.ranking import global_rank
+
     done = (
         log.dropDuplicates()
         .where((F.col("status") == "ok") & F.col("finished_at").isNotNull())
         .join(plan.select("run_id", "batch_no", "expected_rows").dropDuplicates(["run_id", "batch_no"]), ["run_id", "batch_no"])
         .withColumn("duration_us", micros_between("finished_at", "started_at"))
+        .withColumn("_tie", F.xxhash64(*log.columns))
+    )
+    narrow = done.select(
+        "run_id", "batch_no", "started_at", "finished_at", "rows_changed", "_tie", "expected_rows", "duration_us"
+    )
+    ranked = global_rank(narrow, ["run_id", "batch_no", "started_at", "finished_at", "rows_changed", "_tie"], "_rank")
+    sent = ranked.select(
+        "run_id",
+        F.explode(F.sequence(F.col("_rank") + 1, F.col("_rank") + trailing)).alias("_rank"),
+        F.col("duration_us").alias("_d"),
     )
-    w = Window.partitionBy("run_id").orderBy("batch_no", "started_at", "finished_at", "rows_changed").rowsBetween(-trailing, -1)
-    prev = F.avg("duration_us").over(w)
-    return done.select(
+    means = sent.groupBy("run_id", "_rank").agg(F.avg("_d").alias("_trailing_mean"))
+    return ranked.join(means, ["run_id", "_rank"], "left").select(
         "run_id",
         "batch_no",
         "expected_rows",
         "rows_changed",
         "duration_us",
         (F.col("rows_changed") != F.col("expected_rows")).alias("count_mismatch"),
-        F.coalesce(F.col("duration_us") > F.lit(slow_factor) * prev, F.lit(False)).alias("slow"),
+        F.coalesce(F.col("duration_us") > F.lit(slow_factor) * F.col("_trailing_mean"), F.lit(False)).alias("slow"),
     )
 
 
