@@ -162,6 +162,7 @@ class MaintainedTable:
         metrics: Sequence[Column] = (),
         helper_cols: Sequence[str] = (),
         keep: Column | None = None,
+        size_by_input: bool = True,
     ) -> Rewrite:
         """Replace the listed partitions with ``transform`` of their current rows.
 
@@ -171,15 +172,22 @@ class MaintainedTable:
         left it empty, dropped. Partition values the transform created are added.
         ``keep`` filters rows after the metrics are observed (so a delete can count what
         it removes), and ``helper_cols`` are dropped before writing.
+
+        With ``size_by_input`` the output is written as about one file per
+        ``TARGET_FILE_BYTES`` of the partitions read, which suits changes that do not grow
+        the data (fills, deletes); upserts that bring in new rows pass ``False`` and keep
+        the parallelism of their input.
         """
         values = [v for v in values if v is not None]
         if not values:
             return Rewrite(metrics={})
         current = self.read().where(F.col(self.partition_col).isin(values))
-        # Write about one file per TARGET_FILE_BYTES of input instead of one per input
-        # split, so repeated rewrites do not multiply small files.
-        size = sum(bytes_under(self.spark, self.location(v)) for v in values)
-        out = transform(current).coalesce(max(1, math.ceil(size / TARGET_FILE_BYTES)))
+        out = transform(current)
+        if size_by_input:
+            # About one file per TARGET_FILE_BYTES read instead of one per input split, so
+            # repeated rewrites of a partition do not multiply small files.
+            size = sum(bytes_under(self.spark, self.location(v)) for v in values)
+            out = out.coalesce(max(1, math.ceil(size / TARGET_FILE_BYTES)))
         obs = Observation()
         observed = out.observe(obs, *metrics) if metrics else out
         if keep is not None:

@@ -156,7 +156,7 @@ def enqueue_key_stream(
             )
             return old.unionByName(added)
 
-        queue.rewrite(rewrite, upsert, os.path.join(queue.root, "versions", "stream", attempt))
+        queue.rewrite(rewrite, upsert, os.path.join(queue.root, "versions", "stream", attempt), size_by_input=False)
         if new_parts:
             rows = fresh.where(floor_div(F.col("id"), key_width).isin(new_parts)).select(
                 "id", F.lit("pending").alias("status"), F.lit(0).cast("int").alias("attempts"),
@@ -199,6 +199,7 @@ def first_seen_stream(stream: DataFrame, target: MaintainedTable, work_dir: str,
                     here.withColumn(target.partition_col, floor_div(F.col(key_col), key_width))
                 ),
                 os.path.join(target.root, "versions", attempt),
+                size_by_input=False,
             )
         if fresh:
             target.add(updated.where(floor_div(F.col(key_col), key_width).isin(fresh)), os.path.join(target.root, "versions", f"{attempt}-new"))
