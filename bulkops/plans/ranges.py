@@ -22,6 +22,8 @@ from bulkops.operators.backfill import changes_row, update_range
 
 Pairs = Sequence[tuple[str, str]]
 
+MAX_BIGINT = 2**63 - 1
+
 RANGE_SCHEMA = T.StructType(
     [T.StructField("batch_no", T.LongType()), T.StructField("from_id", T.LongType()), T.StructField("to_id", T.LongType())]
 )
@@ -77,6 +79,10 @@ def range_batches(
     spark = df.sparkSession
     if lo is None:
         return spark.createDataFrame([], RANGE_SCHEMA.add("expected_rows", T.LongType()))
+    if (hi - lo) // size + 1 > MAX_BIGINT:
+        raise ValueError(
+            f"keys {lo}..{hi} in batches of {size} need batch numbers beyond the bigint range; use a larger batch size"
+        )
     counts = (
         df.where(where)
         .select(range_batch_no(key, lo, size).alias("batch_no"))

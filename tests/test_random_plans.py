@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ keys = st.one_of(
     st.integers(min_value=MAXL - 10, max_value=MAXL),
     st.integers(min_value=MINL, max_value=MINL + 10),
 )
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
 def brute_ranges(ids, size):
@@ -32,6 +33,11 @@ def brute_ranges(ids, size):
 @given(ids=st.lists(keys, min_size=1, max_size=60), size=st.sampled_from([1, 7, 1000, 5000, 2**62]))
 def test_range_batches_match_brute_force(spark, ids, size):
     df = spark.createDataFrame([(i,) for i in ids], "id long")
+    if (max(ids) - min(ids)) // size + 1 > MAXL:
+        # Batch numbers would not fit a bigint: the plan refuses instead of overflowing.
+        with pytest.raises(ValueError):
+            range_batches(df, "id", F.lit(True), size)
+        return
     got = sorted(
         (r["batch_no"], r["from_id"], r["to_id"], r["expected_rows"])
         for r in range_batches(df, "id", F.lit(True), size).collect()
@@ -45,3 +51,10 @@ def test_global_rank_matches_sorting(spark, ids, ranges):
     df = spark.createDataFrame([(i,) for i in ids], "id long")
     got = {r["id"]: r["rank"] for r in global_rank(df, ["id"], ranges=ranges).collect()}
     assert got == {k: n for n, k in enumerate(sorted(ids), start=1)}
+
+
+def test_range_batches_refuse_batch_numbers_beyond_bigint(spark):
+    df = spark.createDataFrame([(0,), (MAXL,)], "id long")
+    with pytest.raises(ValueError):
+        range_batches(df, "id", F.lit(True), 1)
+    assert len(range_batches(df, "id", F.lit(True), 2).collect()) == 2
