@@ -119,13 +119,15 @@ def blocking_pairs(locks: DataFrame) -> DataFrame:
     return wait_edges(locks).distinct()
 
 
-def blocking_chain_depth(locks: DataFrame, work_path: str | None = None, max_rounds: int = 64) -> DataFrame:
+def blocking_chain_depth(locks: DataFrame, work_path: str | None = None) -> DataFrame:
     """For each waiting pid of each snapshot: how many other pids it reaches along wait-for
     edges, and whether it reaches itself (a cycle).
 
-    Reachability grows by one edge per round with a join on ``(snapshot, pid)``; each
-    round's pairs are written to the shared folder, cutting the lineage, and the loop
-    stops when a round adds nothing. The number of rounds is the longest chain.
+    Reachable pairs are extended by path doubling: each round joins the pairs found so
+    far with themselves on ``(snapshot, pid)``, so the covered path length doubles and a
+    chain of length ``d`` needs about ``log2(d)`` rounds. Each round's pairs are written
+    to the shared folder, cutting the lineage, and the loop stops when a round adds
+    nothing, which it must: there are finitely many pairs.
     """
     spark = locks.sparkSession
     root = work_path or os.path.join(shared_dir(spark), "bulkops", "reach", uuid.uuid4().hex)
@@ -134,26 +136,30 @@ def blocking_chain_depth(locks: DataFrame, work_path: str | None = None, max_rou
         .select(*SNAP, F.col("waiting_pid").alias("src"), F.col("holding_pid").alias("dst"))
         .distinct()
     )
-    edges.write.parquet(os.path.join(root, "edges"))
-    edges = spark.read.parquet(os.path.join(root, "edges"))
-    reach = edges
-    frontier = edges
-    for rnd in range(max_rounds):
-        step = (
-            frontier.alias("r")
-            .join(edges.alias("e"), (F.col("r.instance") == F.col("e.instance"))
-                  & (F.col("r.snapshot_ts") == F.col("e.snapshot_ts"))
-                  & (F.col("r.dst") == F.col("e.src")))
-            .select(F.col("r.instance"), F.col("r.snapshot_ts"), F.col("r.src"), F.col("e.dst"))
-            .distinct()
-            .join(reach, [*SNAP, "src", "dst"], "left_anti")
+    path = os.path.join(root, "round=0")
+    edges.write.parquet(path)
+    reach = spark.read.parquet(path)
+    rnd = 0
+    while True:
+        longer = (
+            reach.alias("a")
+            .join(
+                reach.alias("b"),
+                (F.col("a.instance") == F.col("b.instance"))
+                & (F.col("a.snapshot_ts") == F.col("b.snapshot_ts"))
+                & (F.col("a.dst") == F.col("b.src")),
+            )
+            .select(F.col("a.instance"), F.col("a.snapshot_ts"), F.col("a.src"), F.col("b.dst"))
         )
-        path = os.path.join(root, f"round={rnd}")
-        step.write.parquet(path)
-        frontier = spark.read.parquet(path)
-        if frontier.isEmpty():
+        fresh = longer.distinct().join(reach, [*SNAP, "src", "dst"], "left_anti")
+        rnd += 1
+        new_path = os.path.join(root, f"round={rnd}")
+        fresh.write.parquet(new_path)
+        if spark.read.parquet(new_path).isEmpty():
             break
-        reach = reach.unionByName(frontier)
+        merged_path = os.path.join(root, f"reach={rnd}")
+        reach.unionByName(spark.read.parquet(new_path)).write.parquet(merged_path)
+        reach = spark.read.parquet(merged_path)
     return reach.groupBy(*SNAP, F.col("src").alias("pid")).agg(
         F.count_distinct(F.when(F.col("dst") != F.col("src"), F.col("dst"))).cast("long").alias("blockers_reachable"),
         F.max(F.col("dst") == F.col("src")).alias("in_cycle"),

@@ -446,3 +446,28 @@ def test_key_width_grows_with_data(spark, medium_dir):
     # bulk of the keys, whatever the outlying keys near the bigint maximum.
     wide = key_width_for(df, "id", 100 * TARGET_PARTITION_BYTES)
     assert KEY_RANGE_WIDTH <= wide < 10 * KEY_RANGE_WIDTH
+
+
+def test_wait_for_chains_are_followed_to_the_end(spark):
+    from bulkops.operators.monitoring import blocking_chain_depth
+
+    snap1 = dt.datetime(2026, 5, 1, tzinfo=UTC)
+    snap2 = dt.datetime(2026, 5, 2, tzinfo=UTC)
+    # Made-up lock rows: in one snapshot pid i holds r{i} and waits for r{i+1}, a chain of
+    # 70 sessions; in another, three sessions wait on each other in a cycle.
+    rows = []
+    for i in range(1, 71):
+        rows.append(("db1", snap1, i, "relation", "RowExclusiveLock", f"r{i}", "ledger", True))
+        if i < 70:
+            rows.append(("db1", snap1, i, "relation", "RowExclusiveLock", f"r{i + 1}", "ledger", False))
+    for i in range(3):
+        rows.append(("db1", snap2, 100 + i, "relation", "AccessExclusiveLock", f"c{i}", "ledger", True))
+        rows.append(("db1", snap2, 100 + i, "relation", "AccessExclusiveLock", f"c{(i + 1) % 3}", "ledger", False))
+    locks = spark.createDataFrame(
+        rows,
+        "instance string, snapshot_ts timestamp, pid int, locktype string, mode string, relation string, "
+        "database string, granted boolean",
+    )
+    got = {(r["snapshot_ts"].day, r["pid"]): (r["blockers_reachable"], r["in_cycle"]) for r in blocking_chain_depth(locks).collect()}
+    assert got[(1, 1)] == (69, False) and got[(1, 69)] == (1, False) and (1, 70) not in got
+    assert got[(2, 100)] == (2, True)
