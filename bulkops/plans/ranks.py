@@ -63,12 +63,14 @@ def approx_rank_batches(
     b = math.ceil(p / target)
     if b > max_batches:
         raise ValueError(f"{b} batches exceed max_batches={max_batches}; use rank_batches")
-    if b > 1:
-        qs = [min(1.0, k * target / p) for k in range(1, b)]
-        cuts = rows.agg(F.percentile_approx(F.col(key), qs, accuracy).alias("q")).first()["q"]
-        splits = sorted({float(c) for c in cuts})
-    else:
-        splits = []
+    if b == 1:
+        # One batch holds every matching row: no cut points to assign.
+        return rows.agg(F.min(key).alias("from_id"), F.max(key).alias("to_id"), F.count(F.lit(1)).alias("rows")).select(
+            F.lit(1).cast("long").alias("batch_no"), "from_id", "to_id", "rows"
+        )
+    qs = [min(1.0, k * target / p) for k in range(1, b)]
+    cuts = rows.agg(F.percentile_approx(F.col(key), qs, accuracy).alias("q")).first()["q"]
+    splits = sorted({float(c) for c in cuts})
     bucketizer = Bucketizer(
         splits=[-math.inf, *[math.nextafter(s, math.inf) for s in splits], math.inf],
         inputCol="_k",

@@ -58,3 +58,9 @@ def test_distinct_accounts_within_five_percent(spark, data_dir):
     exact = rows.where(F.col("account_id").isNotNull()).select("account_id").distinct().count()
     assert got["pending_rows"] == rows.count()
     assert abs(got["accounts"] - exact) <= 0.05 * exact
+
+
+def test_approx_rank_batches_single_batch(spark, small_dir):
+    got = backfill.approx_rank_batches(spark, small_dir).collect()
+    ids = _pending_ids(spark, small_dir)
+    assert [(r["batch_no"], r["from_id"], r["to_id"], r["rows"]) for r in got] == [(1, ids[0], ids[-1], len(ids))]
