@@ -471,3 +471,18 @@ def test_wait_for_chains_are_followed_to_the_end(spark):
     got = {(r["snapshot_ts"].day, r["pid"]): (r["blockers_reachable"], r["in_cycle"]) for r in blocking_chain_depth(locks).collect()}
     assert got[(1, 1)] == (69, False) and got[(1, 69)] == (1, False) and (1, 70) not in got
     assert got[(2, 100)] == (2, True)
+
+
+def test_empty_inputs(spark):
+    work = _work(spark)
+    empty_keys = spark.createDataFrame([], "id long")
+    assert global_rank(empty_keys, ["id"]).count() == 0
+    assert range_batches(empty_keys, "id", F.lit(True), 10).count() == 0
+    # Nothing expired: the generated plan holds one no-op batch and deletes nothing.
+    fresh = _audit_rows(spark).where(F.col("created_at") >= F.lit(dt.datetime(2026, 4, 7, tzinfo=UTC)))
+    table = _monthly(spark, fresh, work)
+    run = run_retention(table, "created_at", "audit_record_id", instant("2026-04-07 00:00:00"), 5, 0.0, work,
+                        noop_when_empty=True)
+    report = run.report(spark).collect()
+    assert [(r["batch_no"], r["keys"], r["rows_changed"], r["last_key"]) for r in report] == [(1, 0, 0, None)]
+    assert _same(table.data().select(*fresh.columns), fresh)
