@@ -423,3 +423,28 @@ def multiset_difference(a: DataFrame, b: DataFrame, columns: Sequence[str] | Non
     only_a = sa.exceptAll(sb).agg(F.count(F.lit(1)).cast("long").alias("only_a"))
     only_b = sb.exceptAll(sa).agg(F.count(F.lit(1)).cast("long").alias("only_b"))
     return one_row_union(only_a, only_b)
+
+
+def sample_changes(
+    before: DataFrame, after: DataFrame, key: str, pairs: Sequence[tuple[str, str]], per_mille: int = 10
+) -> DataFrame:
+    """A reviewable sample of changed targets: ``key``, and per pair the value before and
+    after, for rows whose targets differ (null-safe).
+
+    Rows are sampled by a hash of the key (``xxhash64(key) mod 1000 < per_mille``), so
+    the same keys are chosen on every run and for both sides; sampling is the purpose
+    here. Both sides are filtered by the hash before the join, so only the sampled share
+    of the table is shuffled.
+    """
+    picked = F.pmod(F.xxhash64(F.col(key)), F.lit(1000)) < F.lit(per_mille)
+    targets = [t for _, t in pairs]
+    b = before.where(picked).select(key, *[F.col(t).alias(f"{t}_before") for t in targets])
+    a = after.where(picked).select(key, *[F.col(t).alias(f"{t}_after") for t in targets])
+    differs = None
+    for t in targets:
+        one = ~F.col(f"{t}_before").eqNullSafe(F.col(f"{t}_after"))
+        differs = one if differs is None else differs | one
+    cols = [key]
+    for t in targets:
+        cols += [f"{t}_before", f"{t}_after"]
+    return b.join(a, key).where(differs).select(*cols)

@@ -486,3 +486,16 @@ def test_empty_inputs(spark):
     report = run.report(spark).collect()
     assert [(r["batch_no"], r["keys"], r["rows_changed"], r["last_key"]) for r in report] == [(1, 0, 0, None)]
     assert _same(table.data().select(*fresh.columns), fresh)
+
+
+def test_sample_of_changes_is_stable_and_only_changed(spark, medium_dir):
+    from bulkops.operators.checks import sample_changes
+
+    before = load(spark, medium_dir, "transaction_log").dropDuplicates(["id"])
+    after = ops.fill_missing(before, PAIRS)
+    first = sample_changes(before, after, "id", PAIRS, per_mille=100)
+    second = sample_changes(before, after, "id", PAIRS, per_mille=100)
+    assert _same(first, second) and first.count() > 0
+    assert first.where(F.col("created_ts_before").isNotNull() & ~F.col("created_ts_before").eqNullSafe(F.col("created_ts_after"))).count() == 0
+    changed = after.join(before.where(ops.changes_row(PAIRS)).select("id"), "id", "left_semi").count()
+    assert first.count() < changed
