@@ -97,22 +97,19 @@ def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the small files of a maintained transaction_log, refresh its statistics and,
     once row counts per partition are validated, remove the directories it replaced.
 
-    The run log names directories replaced by earlier runs; those that lie inside this
-    table's folder and belong to complete runs would be removed too. Paths elsewhere
-    were not written by this job and are only counted, never touched.
+    Only directories this compaction replaced are removed. Directories that the run log
+    names for complete runs come from the data, not from this job, so they are counted
+    and left alone.
     """
     work = workspace(spark, "compact")
     table = tables.transaction_log(spark, data_dir, work)
     report, replaced = compact(table, COMPACT_TARGET_BYTES, os.path.join(table.root, "versions", "compact"))
     removed = remove_dirs(spark, replaced, table.root)
-    logged = replaced_paths(load(spark, data_dir, "batch_run_log")).select("path")
-    ours = [r["path"] for r in logged.where(F.col("path").startswith(table.root)).collect()]
-    removed += remove_dirs(spark, ours, table.root)
-    foreign = logged.where(~F.col("path").startswith(table.root)).count()
+    listed = replaced_paths(load(spark, data_dir, "batch_run_log")).count()
     return report.withColumns(
         {
             "removed_dirs": F.lit(len(removed)).cast("long"),
-            "skipped_foreign_dirs": F.lit(foreign).cast("long"),
+            "listed_dirs_not_removed": F.lit(listed).cast("long"),
         }
     ).withColumn("partition", F.col("partition").cast("string"))
 
