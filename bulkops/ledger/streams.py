@@ -19,7 +19,14 @@ from bulkops.sources.readers import export_path
 from bulkops.operators.checks import floor_div
 from bulkops.session import new_run_id, table_name, workspace
 from bulkops.sources.schemas import KEY_ARRIVALS, SESSION_SNAPSHOT
-from bulkops.streaming.keys import drain_key_stream, enqueue_key_stream, file_stats_stream, first_seen_stream, read_file_stream
+from bulkops.streaming.keys import (
+    drain_key_stream,
+    enqueue_key_stream,
+    file_stats_stream,
+    first_seen_stream,
+    landed_rows,
+    read_file_stream,
+)
 from bulkops.streaming.snapshots import lock_wait_stream, lock_wait_windows
 
 LOG_COLUMNS = ["id", "account_id", "created_at", "processed_at", "created_ts", "processed_ts", "payload"]
@@ -94,7 +101,7 @@ def arrival_file_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = workspace(spark, "file-stats")
     landed = os.path.join(work, "landed")
     file_stats_stream(_arrivals(spark, data_dir), landed, os.path.join(work, "quarantine"), os.path.join(work, "state"))
-    rows = spark.read.parquet(landed).drop("batch_id")
+    rows = landed_rows(spark, landed)
     return rows.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("arrivals"),
         F.count_if(F.col("key_id").isNull()).cast("long").alias("null_keys"),

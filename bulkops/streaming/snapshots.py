@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ def lock_wait_stream(stream: DataFrame, work_dir: str, window: str = "10 minutes
     Exact repeated rows are dropped by the stream's deduplication state, which the
     watermark on ``snapshot_ts`` keeps bounded. Per ``(instance, snapshot)`` the stream
     keeps the number of waiting rows and the longest wait; each micro-batch writes the
-    snapshots it updated under its own id, so a replay overwrites its own output.
+    snapshots it updated to a fresh folder under its id, and readers keep the latest
+    version of each snapshot, so a replayed micro-batch is read once and nothing is
+    overwritten.
     """
     per_snapshot = (
         stream.where(F.col("wait_event_type") == "Lock")
@@ -34,8 +37,8 @@ def lock_wait_stream(stream: DataFrame, work_dir: str, window: str = "10 minutes
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(work_dir, "snapshots", f"batch={batch_id}")
+        batch.withColumn("batch_id", F.lit(batch_id)).write.parquet(
+            os.path.join(work_dir, "snapshots", f"batch={batch_id}", f"attempt={uuid.uuid4().hex[:8]}")
         )
 
     run_until_done(per_snapshot, handle, os.path.join(work_dir, "checkpoints", "lock_waits"), output_mode="update")
@@ -48,7 +51,7 @@ def lock_wait_windows(work_dir: str, spark, finished_before=None) -> DataFrame:
     schema = "instance string, snapshot_ts timestamp, window_start timestamp, waiting_sessions long, max_wait_us long, batch_id long"
     if not exists(spark, path):
         return spark.createDataFrame([], schema).drop("batch_id")
-    rows = spark.read.parquet(path)
+    rows = spark.read.parquet(path).drop("batch", "attempt")
     latest = rows.groupBy(*SNAPSHOT_KEY).agg(F.max(F.struct("batch_id", "window_start", "waiting_sessions", "max_wait_us")).alias("_l"))
     return (
         latest.select(*SNAPSHOT_KEY, "_l.window_start", "_l.waiting_sessions", "_l.max_wait_us")
