@@ -12,7 +12,6 @@ from bulkops.functions.columns import (
     instant,
     micros_between,
     not_expired,
-    pair_changes,
     timestamp_to_epoch,
     utc_text,
     wall_time,
@@ -30,7 +29,6 @@ __all__ = [
     "instant",
     "micros_between",
     "not_expired",
-    "pair_changes",
     "timestamp_to_epoch",
     "utc_text",
     "wall_time",

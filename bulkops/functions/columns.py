@@ -89,11 +89,6 @@ def any_pending(pairs: Sequence[tuple[str, str]]) -> Column:
     return cond
 
 
-def pair_changes(source: str, target: str) -> Column:
-    """True when filling would turn this target from null to non-null."""
-    return F.col(target).isNull() & convertible(F.col(source))
-
-
 def fill_target(source: str, target: str, convert=epoch_to_timestamp) -> Column:
     """The filled value of one target: kept when set, else converted from its own source."""
     return F.coalesce(F.col(target), convert(F.col(source)))

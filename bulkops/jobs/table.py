@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-import re
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -273,11 +272,6 @@ def analyze_table(table: MaintainedTable, columns: Sequence[str] | None = None)
     return table.catalog_statistics(columns)
 
 
-def valid_name(text: str) -> str:
-    """A catalog-safe table name made from arbitrary text."""
-    return re.sub(r"[^A-Za-z0-9_]", "_", text)
-
-
 def register_external(spark: SparkSession, path: str, schema: T.StructType, name: str) -> str:
     """Register existing Parquet files as an external catalog table without copying them.
 
