@@ -70,7 +70,8 @@ class RunLog:
         row.write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
-        """The logged rows; empty when the run applied no batch."""
+        """The logged rows; empty when the run applied no batch. Pointed at a folder of
+        several runs' logs, it reads them all, ready for the run reports."""
         if not exists(self.spark, self.path):
             return self.spark.createDataFrame([], BATCH_RUN_LOG)
-        return self.spark.read.schema(BATCH_RUN_LOG).parquet(self.path)
+        return self.spark.read.schema(BATCH_RUN_LOG).option("recursiveFileLookup", "true").parquet(self.path)

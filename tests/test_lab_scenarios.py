@@ -140,3 +140,19 @@ def test_generated_delete_script_batches(spark):
     assert [(r["batch_no"], r["offset_no"]) for r in got] == [(1, 0), (2, 4000), (3, 8000)]
     empty = count_batches(df.limit(0), "created_at", instant(LAB_CUTOFF), 4000).collect()
     assert [(r["batch_no"], r["offset_no"]) for r in empty] == [(1, 0)]
+
+
+def test_reports_read_the_jobs_own_logs(spark):
+    from bulkops.jobs.runlog import RunLog
+    from bulkops.operators.reports import batch_progress, run_summary
+
+    work = _work(spark)
+    table = _keyed(spark, make_backfill_table(spark, 12_345), work)
+    run_backfill(table, "id", PAIRS, 4000, 0.0, work, WIDTH, run_id="first", last_batch_no=2)
+    run_backfill(table, "id", PAIRS, 4000, 0.0, work, WIDTH, run_id="second")
+    logs = RunLog(spark, os.path.join(work, "logs")).read()
+    summary = {r["run_id"]: r for r in run_summary(logs).collect()}
+    assert summary["first"]["batches"] == 2 and summary["first"]["last_status"] == "ok"
+    assert summary["first"]["rows_changed"] + summary["second"]["rows_changed"] == 7_874
+    last = batch_progress(logs).where("run_id = 'second'").orderBy(F.col("batch_no").desc()).first()
+    assert last["running_changed"] == summary["second"]["rows_changed"]
