@@ -174,3 +174,27 @@ FROM m GROUP BY month
 """
 
 BACKUP_THEN_RESTORE_SQL = "SELECT * FROM audit_record"
+
+
+def validate_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the oldest-first delete on a copy of audit_record, then classify every row of
+    the table before against after: kept, deleted as expired, deleted though not
+    expired, expired but kept, inserted."""
+    from bulkops.operators.checks import validate_retention as classify
+
+    work = _checked(spark, "retention-validate")
+    before = load(spark, data_dir, "audit_record")
+    table = tables.audit_record_for_batches(spark, data_dir, work)
+    _run(table, work, DELETE_BATCH)
+    return classify(before, table.data().select(*AUDIT_COLUMNS), AUDIT_TIME, cutoff())
+
+
+VALIDATE_RETENTION_SQL = f"""
+WITH c AS (SELECT count(*) FILTER (WHERE NOT coalesce(created_at < {CUTOFF_SQL}, false)) AS kept,
+                  count(*) FILTER (WHERE created_at < {CUTOFF_SQL}) AS gone FROM audit_record)
+SELECT 'kept' AS category, kept::BIGINT AS rows FROM c
+UNION ALL SELECT 'deleted_expired', gone::BIGINT FROM c
+UNION ALL SELECT 'deleted_unexpired', 0::BIGINT
+UNION ALL SELECT 'kept_expired', 0::BIGINT
+UNION ALL SELECT 'inserted', 0::BIGINT
+"""

@@ -448,3 +448,43 @@ def sample_changes(
     for t in targets:
         cols += [f"{t}_before", f"{t}_after"]
     return b.join(a, key).where(differs).select(*cols)
+
+
+RETENTION_CATEGORIES = ("kept", "deleted_expired", "deleted_unexpired", "kept_expired", "inserted")
+
+
+def validate_retention(before: DataFrame, after: DataFrame, time: str, cutoff: Column) -> DataFrame:
+    """After a delete: every row of ``before`` against ``after`` as multisets of whole rows.
+
+    ``kept`` rows are in both and not expired; ``deleted_expired`` left and were expired
+    (intended); ``deleted_unexpired`` left but were not expired (wrongly deleted);
+    ``kept_expired`` stayed although expired (held or not yet reached); ``inserted``
+    appear only after. Always five rows. Rows are reduced to distinct rows with counts
+    before the one null-safe join, so repeated rows cost one group each.
+    """
+    from bulkops.functions import expired
+
+    cols = before.columns
+    b = before.groupBy(*cols).agg(F.count(F.lit(1)).alias("_nb"))
+    a = after.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_na"))
+    both = (
+        b.alias("b")
+        .join(a.alias("a"), _ns_equal("b", "a", cols), "full_outer")
+        .select(
+            F.coalesce(F.col(f"b.{time}"), F.col(f"a.{time}")).alias(time),
+            F.coalesce(F.col("b._nb"), F.lit(0)).alias("_nb"),
+            F.coalesce(F.col("a._na"), F.lit(0)).alias("_na"),
+        )
+        .withColumn("_both", F.least("_nb", "_na"))
+        .withColumn("_gone", expired(time, cutoff))
+    )
+    totals = both.agg(
+        F.coalesce(F.sum(F.when(~F.col("_gone"), F.col("_both"))), F.lit(0)).cast("long").alias("kept"),
+        F.coalesce(F.sum(F.when(F.col("_gone"), F.col("_nb") - F.col("_both"))), F.lit(0)).cast("long").alias("deleted_expired"),
+        F.coalesce(F.sum(F.when(~F.col("_gone"), F.col("_nb") - F.col("_both"))), F.lit(0)).cast("long").alias("deleted_unexpired"),
+        F.coalesce(F.sum(F.when(F.col("_gone"), F.col("_both"))), F.lit(0)).cast("long").alias("kept_expired"),
+        F.coalesce(F.sum(F.col("_na") - F.col("_both")), F.lit(0)).cast("long").alias("inserted"),
+    )
+    return totals.select(
+        F.explode(F.array(*[F.struct(F.lit(n).alias("category"), F.col(n).alias("rows")) for n in RETENTION_CATEGORIES])).alias("_c")
+    ).select("_c.category", "_c.rows")

@@ -499,3 +499,18 @@ def test_sample_of_changes_is_stable_and_only_changed(spark, medium_dir):
     assert first.where(F.col("created_ts_before").isNotNull() & ~F.col("created_ts_before").eqNullSafe(F.col("created_ts_after"))).count() == 0
     changed = after.join(before.where(ops.changes_row(PAIRS)).select("id"), "id", "left_semi").count()
     assert first.count() < changed
+
+
+def test_validate_retention_finds_wrong_deletes(spark):
+    from bulkops.operators.checks import validate_retention
+
+    before = _audit_rows(spark)
+    cutoff = instant("2026-04-07 00:00:00")
+    # Seeded faults: a fresh row deleted, an expired row kept, a row that was never there.
+    after = (
+        before.where(~F.col("audit_record_id").isin(1, 3, 6))
+        .unionByName(before.where(F.col("audit_record_id") == 1))
+        .unionByName(before.where(F.col("audit_record_id") == 6).withColumn("audit_record_id", F.lit(99).cast("long")))
+    )
+    got = {r["category"]: r["rows"] for r in validate_retention(before, after, "created_at", cutoff).collect()}
+    assert got == {"kept": 2, "deleted_expired": 2, "deleted_unexpired": 1, "kept_expired": 3, "inserted": 1}
