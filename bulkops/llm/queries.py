@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bulkops.llm.decontamination import passages_in
 from bulkops.llm.exact_dedup import exact_duplicates
+from bulkops.llm.language import language_of, train_language_model
 from bulkops.llm.near_dedup import near_duplicates
+from bulkops.llm.pieces import encode_documents, read_model
 from bulkops.sources import read_export
 
 
@@ -22,3 +27,38 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document its number of shingles and the smallest id of its near-duplicate group."""
     found = near_duplicates(spark, read_export(spark, data_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
+
+
+def labelled_documents(docs: DataFrame) -> DataFrame:
+    """The labelled documents to learn from: all but the quarter held out by a checksum of the id."""
+    return docs.where(~_held_out(docs) & docs["lang"].isNotNull())
+
+
+def _held_out(docs: DataFrame) -> Column:
+    return F.coalesce(F.crc32(docs["doc_id"].cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def language_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, predicted from its text by models of the labelled ones."""
+    docs = read_export(spark, data_dir, "documents")
+    found = language_of(spark, train_language_model(spark, labelled_documents(docs)))
+    return docs.select("doc_id", _held_out(docs).alias("held_out"), found(docs["text"]).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.bits_per_byte"
+    )
+
+
+def benchmark_passages_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark passage found in a document, with the number of edits it occurs with."""
+    docs = read_export(spark, data_dir, "documents")
+    found = passages_in(spark, read_export(spark, data_dir, "benchmark"))
+    return docs.select("doc_id", F.explode(found(docs["text"])).alias("leak")).select("doc_id", "leak.*")
+
+
+def piece_model(spark: SparkSession) -> bytes:
+    """The SentencePiece model in the folder that the environment names."""
+    return read_model(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, with their number and whether they decode to the text."""
+    return encode_documents(spark, read_export(spark, data_dir, "documents"), piece_model(spark))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -62,20 +64,23 @@ def _slice_sets(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     return out
 
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
-    """For each text its sorted distinct shingle hashes; null and blank texts have none.
-
-    Words are runs of bytes other than ASCII white space, A-Z lower-cased.
-    """
+def byte_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The UTF-8 bytes of some texts at a time and the bounds of each text in them; null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     data = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
-    out: list[np.ndarray] = []
     lo = 0
     while lo < len(texts):
-        hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + SLICE_BYTES)) - 1)
+        hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + slice_bytes)) - 1)
         hi = min(hi, len(texts))
-        out += _slice_sets(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
+        yield data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo]
         lo = hi
-    return out
+
+
+def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+    """For each text its sorted distinct shingle hashes; null and blank texts have none.
+
+    Words are runs of bytes other than ASCII white space, A-Z lower-cased.
+    """
+    return [s for data, bounds in byte_slices(texts) for s in _slice_sets(data, bounds)]
