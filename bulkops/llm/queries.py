@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from bulkops.llm.decontamination import passages_in
 from bulkops.llm.exact_dedup import exact_duplicates
 from bulkops.llm.language import language_of, train_language_model
+from bulkops.llm.licenses import find_licenses
 from bulkops.llm.near_dedup import near_duplicates
 from bulkops.llm.pieces import encode_documents, read_model
+from bulkops.llm.url_filter import judge_urls, train_url_model
 from bulkops.sources import read_export
 
 
@@ -62,3 +64,33 @@ def piece_model(spark: SparkSession) -> bytes:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, with their number and whether they decode to the text."""
     return encode_documents(spark, read_export(spark, data_dir, "documents"), piece_model(spark))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences each document names, and where its licence phrases stand."""
+    starts = F.col("phrase_starts")
+    return find_licenses(read_export(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        F.size(starts).cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"),
+        F.array_max(starts).cast("long").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union("phrase_labels", "notice_labels")), ",").alias("labels"),
+        "score",
+    )
+
+
+#: Verdict, host and path: a top-level domain, one site's English pages, and so on.
+URL_RULES = [
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is blocked or allowed, by rule or else by the trained classifier."""
+    pages = read_export(spark, data_dir, "pages")
+    return judge_urls(spark, pages, URL_RULES, train_url_model(spark)).withColumnRenamed("id", "page_id")
