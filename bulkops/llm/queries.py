@@ -14,6 +14,7 @@ from bulkops.llm.licenses import find_licenses
 from bulkops.llm.near_dedup import near_duplicates
 from bulkops.llm.pieces import encode_documents, read_model
 from bulkops.llm.url_filter import judge_urls, train_url_model
+from bulkops.llm.warc import read_archives, write_archives
 from bulkops.sources import read_export
 
 
@@ -94,3 +95,19 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is blocked or allowed, by rule or else by the trained classifier."""
     pages = read_export(spark, data_dir, "pages")
     return judge_urls(spark, pages, URL_RULES, train_url_model(spark)).withColumnRenamed("id", "page_id")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its record reads after being written to WARC archives."""
+    records = read_archives(spark, write_archives(spark, read_export(spark, data_dir, "pages"))).where("status = 'ok'")
+    header = F.col("headers")
+    page = lambda name: F.try_element_at(header, F.lit(name))
+    number = lambda name: F.regexp_extract(page(name), r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+    revisit = page("warc-type") == "revisit"
+    return records.select(
+        number("warc-record-id").alias("page_id"),
+        F.when(revisit, page("payload-length").cast("long")).otherwise(F.octet_length("payload").cast("long")).alias("payload_bytes"),
+        F.when(revisit, F.substring_index(page("warc-payload-digest"), ":", -1)).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
+        page("warc-type").alias("record_type"),
+        number("warc-refers-to").alias("refers_to"),
+    )
