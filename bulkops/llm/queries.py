@@ -13,6 +13,7 @@ from bulkops.llm.language import language_of, train_language_model
 from bulkops.llm.licenses import find_licenses
 from bulkops.llm.near_dedup import near_duplicates
 from bulkops.llm.pieces import encode_documents, read_model
+from bulkops.llm.secrets import find_secrets
 from bulkops.llm.url_filter import judge_urls, train_url_model
 from bulkops.llm.warc import read_archives, write_archives
 from bulkops.sources import read_export
@@ -111,3 +112,24 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         page("warc-type").alias("record_type"),
         number("warc-refers-to").alias("refers_to"),
     )
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _count(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in each document: counts by pattern, and all spans with those the tagger adds."""
+    fixed = F.filter("spans", lambda s: s["kind"] != "tagged")
+    return find_secrets(spark, read_export(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"),
+        _count("assign"),
+        _count("access"),
+        _count("hex"),
+        F.sha2(_listed(fixed).cast("binary"), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
