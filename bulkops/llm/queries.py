@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bulkops.llm.common import staged
 from bulkops.llm.decontamination import passages_in
 from bulkops.llm.exact_dedup import exact_duplicates
 from bulkops.llm.language import language_of, train_language_model
@@ -14,8 +15,10 @@ from bulkops.llm.licenses import find_licenses
 from bulkops.llm.near_dedup import near_duplicates
 from bulkops.llm.pieces import encode_documents, read_model
 from bulkops.llm.secrets import find_secrets
+from bulkops.llm.token_rollup import TokenRollup, token_counts
 from bulkops.llm.url_filter import judge_urls, train_url_model
 from bulkops.llm.warc import read_archives, write_archives
+from bulkops.session import workspace
 from bulkops.sources import read_export
 
 
@@ -133,3 +136,25 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_listed(fixed).cast("binary"), 256).alias("base_sha256"),
         _listed(F.col("spans")).alias("spans"),
     )
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens by source and language after three batches of changes.
+
+    Documents enter with an estimate of four characters a token, get their exact counts once
+    tokenized, and those labelled toxic are deleted again.
+    """
+    docs = read_export(spark, data_dir, "documents")
+    estimate = F.floor(F.coalesce(F.char_length("text"), F.lit(0)) / 4).cast("long")
+    counted = staged(
+        spark,
+        docs.select("doc_id", "source", "lang", F.lit("piece-bpe-32k").alias("tokenizer"), estimate.alias("estimate"), token_counts(spark, piece_model(spark), F.col("text")).alias("tokens")),
+        "token-counts",
+    )
+    toxic = read_export(spark, data_dir, "labels").where("toxic = 1").select("doc_id")
+    none = F.lit(None).cast("long")
+    rollup = TokenRollup(spark, workspace(spark, "token-totals"))
+    rollup.commit("ingest", counted.withColumns({"change": F.lit("insert"), "tokens": F.col("estimate"), "old_tokens": none}))
+    rollup.commit("exact counts", counted.withColumns({"change": F.lit("revise"), "old_tokens": F.col("estimate")}))
+    rollup.commit("toxic documents", counted.join(toxic, "doc_id", "left_semi").withColumns({"change": F.lit("delete"), "old_tokens": none}))
+    return rollup.totals()
