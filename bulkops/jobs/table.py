@@ -134,6 +134,8 @@ class MaintainedTable:
         return out
 
     def spec(self, value) -> str:
+        if value is None:
+            return f"{self.partition_col}=null"
         if self.numeric_partition:
             return f"{self.partition_col}={int(value)}"
         text = str(value).replace("\\", "\\\\").replace("'", "\\'")
@@ -150,7 +152,7 @@ class MaintainedTable:
         return self._locations[value]
 
     def _dir_name(self, value) -> str:
-        return f"{self.partition_col}={value}"
+        return f"{self.partition_col}={NULL_PARTITION if value is None else value}"
 
     # ----------------------------------------------------------------- rewrite
     def rewrite(
@@ -222,13 +224,16 @@ class MaintainedTable:
         """Add rows as new partitions (values not present yet); returns the values added."""
         existing = set(self.partition_values())
         data = df.withColumn(self.partition_col, self.partition_of)
-        fresh = data.where(~F.col(self.partition_col).isin(list(existing))) if existing else data
+        part = F.col(self.partition_col)
+        # A null value matches no list, so the null partition is judged on its own.
+        known = part.isin([v for v in existing if v is not None]) if existing - {None} else F.lit(False)
+        fresh = data.where(F.when(part.isNull(), F.lit(None not in existing)).otherwise(~known))
         obs = Observation()
         with micros_timestamps(self.spark):
-            fresh.observe(obs, F.collect_set(F.col(self.partition_col)).alias("_written")).write.partitionBy(
-                self.partition_col
-            ).parquet(new_dir)
-        added = sorted(obs.get["_written"] or [], key=str)
+            fresh.observe(
+                obs, F.collect_set(part).alias("_written"), F.count_if(part.isNull()).alias("_nulls")
+            ).write.partitionBy(self.partition_col).parquet(new_dir)
+        added = sorted(obs.get["_written"] or [], key=str) + [None] * (obs.get["_nulls"] > 0)
         for v in added:
             loc = os.path.join(new_dir, self._dir_name(v))
             self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION ({self.spec(v)}) LOCATION '{loc}'")

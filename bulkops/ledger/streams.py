@@ -100,7 +100,7 @@ def arrival_file_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows with a null key are also quarantined to a side table."""
     work = workspace(spark, "file-stats")
     landed = os.path.join(work, "landed")
-    file_stats_stream(_arrivals(spark, data_dir), landed, os.path.join(work, "quarantine"), os.path.join(work, "state"))
+    file_stats_stream(_arrivals(spark, data_dir), landed, os.path.join(work, "quarantine"))
     rows = landed_rows(spark, landed)
     return rows.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("arrivals"),
@@ -129,7 +129,7 @@ def lock_wait_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = read_file_stream(spark, os.path.join(data_dir, "session_snapshot*.parquet"), SESSION_SNAPSHOT)
     lock_wait_stream(stream, work)
     out = os.path.join(work, "windows")
-    lock_wait_windows(work, spark).write.parquet(out)
+    lock_wait_windows(spark, work).write.parquet(out)
     return spark.read.parquet(out).select("instance", "window_start", "waiting_sessions", "snapshots", "max_wait_us")
 
 

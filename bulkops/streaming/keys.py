@@ -207,45 +207,32 @@ def first_seen_stream(stream: DataFrame, target: MaintainedTable, work_dir: str,
     run_until_done(totals, handle, os.path.join(work_dir, "checkpoints", "first_seen"), output_mode="update")
 
 
-def file_stats_stream(
-    stream: DataFrame,
-    landed_path: str,
-    quarantine_path: str,
-    state_path: str,
-    order_col: str = "arrival_id",
-    time_col: str = "arrived_at",
-    key_col: str = "key_id",
-) -> None:
-    """Land each micro-batch of arrivals with a ``late`` flag, and quarantine null keys.
-
-    A row is late when it arrived earlier than some row with a smaller ``order_col``.
-    The largest arrival time seen so far is carried between micro-batches in
-    ``state_path``, so files are expected to land in ``order_col`` order. Every write
-    goes to a fresh ``batch_id=<n>/attempt=<id>`` folder; a micro-batch replayed after a
-    restart lands the same rows again, and readers keep one copy per ``order_col``
-    (see :func:`landed_rows`), so nothing is counted twice and nothing is overwritten.
+def file_stats_stream(stream: DataFrame, landed_path: str, quarantine_path: str, key_col: str = "key_id") -> None:
+    """Land each micro-batch of arrivals, and quarantine null keys.
+
+    Every write goes to a fresh ``batch_id=<n>/attempt=<id>`` folder; a micro-batch replayed
+    after a restart lands the same rows again, and readers keep one copy (see
+    :func:`landed_rows`), so nothing is counted twice and nothing is overwritten.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         attempt = f"batch_id={batch_id}/attempt={uuid.uuid4().hex[:8]}"
-        seed_value = None
-        if exists(spark, state_path):
-            prior = spark.read.parquet(state_path).where(F.col("batch_id") < batch_id)
-            seed_value = prior.agg(F.max("max_micros")).first()[0]
-        seed = F.timestamp_micros(F.lit(seed_value)) if seed_value is not None else None
-        flagged = prefix_max_before(batch, order_col, time_col, "_before", seed=seed)
-        landed = flagged.withColumn("late", F.coalesce(F.col(time_col) < F.col("_before"), F.lit(False))).drop("_before")
         out = os.path.join(landed_path, attempt)
-        landed.write.parquet(out)
-        rows = spark.read.parquet(out)
+        batch.write.parquet(out)
+        rows = batch.sparkSession.read.parquet(out)
         rows.where(F.col(key_col).isNull()).write.parquet(os.path.join(quarantine_path, attempt))
-        rows.agg(F.max(F.unix_micros(time_col)).alias("max_micros")).write.parquet(os.path.join(state_path, attempt))
 
     run_until_done(stream, handle, os.path.join(os.path.dirname(landed_path), "checkpoints", "file_stats"))
 
 
-def landed_rows(spark: SparkSession, landed_path: str, order_col: str = "arrival_id") -> DataFrame:
-    """Rows landed by :func:`file_stats_stream`, one copy per ``order_col`` even where a
-    replayed micro-batch landed them twice."""
-    return spark.read.parquet(landed_path).drop("batch_id", "attempt").dropDuplicates([order_col])
+def landed_rows(
+    spark: SparkSession, landed_path: str, order_col: str = "arrival_id", time_col: str = "arrived_at"
+) -> DataFrame:
+    """Rows landed by :func:`file_stats_stream`, one copy per ``order_col``, with a ``late`` flag.
+
+    A row is late when it arrived earlier than some row with a smaller ``order_col``. The flag
+    is judged over everything landed, so files may land in any order.
+    """
+    rows = spark.read.parquet(landed_path).drop("batch_id", "attempt").dropDuplicates([order_col])
+    flagged = prefix_max_before(rows, order_col, time_col, "_before")
+    return flagged.withColumn("late", F.coalesce(F.col(time_col) < F.col("_before"), F.lit(False))).drop("_before")

@@ -5,60 +5,44 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bulkops.functions import micros_between
 from bulkops.jobs.fs import exists
+from bulkops.sources.schemas import SESSION_SNAPSHOT
 from bulkops.streaming.keys import run_until_done
 
-SNAPSHOT_KEY = ["instance", "snapshot_ts"]
 
 
-def lock_wait_stream(stream: DataFrame, work_dir: str, window: str = "10 minutes", watermark: str = "1 hour") -> None:
-    """Count sessions waiting on a lock per snapshot, as snapshots arrive.
+def lock_wait_stream(stream: DataFrame, work_dir: str) -> None:
+    """Land the sessions that wait on a lock, as snapshots arrive.
 
-    Exact repeated rows are dropped by the stream's deduplication state, which the
-    watermark on ``snapshot_ts`` keeps bounded. Per ``(instance, snapshot)`` the stream
-    keeps the number of waiting rows and the longest wait; each micro-batch writes the
-    snapshots it updated to a fresh folder under its id, and readers keep the latest
-    version of each snapshot, so a replayed micro-batch is read once and nothing is
-    overwritten.
+    Each micro-batch writes its distinct waiting rows to a fresh folder under its id. Repeats
+    across files are removed when reading, so snapshots may land in any order and however
+    late, and a replayed micro-batch counts once.
     """
-    per_snapshot = (
-        stream.where(F.col("wait_event_type") == "Lock")
-        .withWatermark("snapshot_ts", watermark)
-        .dropDuplicates()
-        .groupBy(*SNAPSHOT_KEY, F.window("snapshot_ts", window).start.alias("window_start"))
-        .agg(
-            F.count(F.lit(1)).alias("waiting_sessions"),
-            F.max(micros_between("snapshot_ts", "query_start")).alias("max_wait_us"),
-        )
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.parquet(
-            os.path.join(work_dir, "snapshots", f"batch={batch_id}", f"attempt={uuid.uuid4().hex[:8]}")
-        )
+        waits = batch.where(F.col("wait_event_type") == "Lock").dropDuplicates()
+        waits.write.parquet(os.path.join(work_dir, "waits", f"batch={batch_id}", f"attempt={uuid.uuid4().hex[:8]}"))
 
-    run_until_done(per_snapshot, handle, os.path.join(work_dir, "checkpoints", "lock_waits"), output_mode="update")
+    run_until_done(stream, handle, os.path.join(work_dir, "checkpoints", "lock_waits"))
 
 
-def lock_wait_windows(work_dir: str, spark, finished_before=None) -> DataFrame:
-    """Roll the per-snapshot counts up to windows: the latest count of each snapshot is
-    kept, then summed per ``(instance, window_start)``."""
-    path = os.path.join(work_dir, "snapshots")
-    schema = "instance string, snapshot_ts timestamp, window_start timestamp, waiting_sessions long, max_wait_us long, batch_id long"
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema).drop("batch_id")
-    rows = spark.read.parquet(path).drop("batch", "attempt")
-    latest = rows.groupBy(*SNAPSHOT_KEY).agg(F.max(F.struct("batch_id", "window_start", "waiting_sessions", "max_wait_us")).alias("_l"))
+def lock_wait_windows(spark: SparkSession, work_dir: str, window: str = "10 minutes") -> DataFrame:
+    """Waiting sessions, snapshots with any and the longest wait per ``(instance, window_start)``,
+    over everything landed so far."""
+    path = os.path.join(work_dir, "waits")
+    landed = spark.read.parquet(path).drop("batch", "attempt") if exists(spark, path) else spark.createDataFrame([], SESSION_SNAPSHOT)
     return (
-        latest.select(*SNAPSHOT_KEY, "_l.window_start", "_l.waiting_sessions", "_l.max_wait_us")
+        landed.dropDuplicates()
+        .groupBy("instance", F.window("snapshot_ts", window).start.alias("window_start"), "snapshot_ts")
+        .agg(F.count(F.lit(1)).alias("waiting"), F.max(micros_between("snapshot_ts", "query_start")).alias("wait_us"))
         .groupBy("instance", "window_start")
         .agg(
-            F.sum("waiting_sessions").cast("long").alias("waiting_sessions"),
+            F.sum("waiting").cast("long").alias("waiting_sessions"),
             F.count(F.lit(1)).alias("snapshots"),
-            F.max("max_wait_us").alias("max_wait_us"),
+            F.max("wait_us").alias("max_wait_us"),
         )
     )
