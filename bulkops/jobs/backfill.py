@@ -159,7 +159,8 @@ def rebuild_and_swap(table: MaintainedTable, change, backup_name: str, new_root:
     spark = table.spark
     new_name = f"{table.name}_rebuilt"
     new = MaintainedTable.create(
-        spark, change(table.data()), new_name, new_root, table.partition_col, table.partition_of, table.sort_by
+        spark, change(table.data()), new_name, new_root, table.partition_col, table.partition_of, table.sort_by,
+        key_width=table.key_width,
     )
     old_rows, new_rows = table.read().count(), new.read().count()
     if old_rows != new_rows:

@@ -69,6 +69,11 @@ def run_retention(
     spark = table.spark
     run_id = run_id or new_run_id(operation)
     manifest_path = os.path.join(work_dir, "manifests", run_id)
+    if held is not None:
+        # Read once, so a hold released during the run cannot let a batch delete unplanned rows.
+        held_path = os.path.join(work_dir, "held", run_id)
+        held.select("key_id").distinct().write.parquet(held_path)
+        held = spark.read.parquet(held_path)
     retention_manifest(table.data(), time, key, cutoff, batch_size, held).write.parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)
     if noop_when_empty and manifest.isEmpty():
@@ -77,7 +82,7 @@ def run_retention(
         manifest = spark.read.parquet(manifest_path)
     log = RunLog(spark, os.path.join(work_dir, "logs", run_id))
     existing = {v for v in table.partition_values() if v is not None}
-    held_flags = held.select(F.col("key_id").alias(key)).distinct().withColumn("_held", F.lit(True)) if held is not None else None
+    held_flags = held.withColumnsRenamed({"key_id": key}).withColumn("_held", F.lit(True)) if held is not None else None
 
     def apply(batch) -> BatchOutcome:
         if not batch["keys"]:

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bulkops.functions import expired
 from bulkops.ledger.common import AUDIT_KEY, AUDIT_TIME, CUTOFF, DELETE_BATCH, GENERATED_DELETE_BATCH, cutoff, load
-from bulkops.operators import reports
+from bulkops.operators import checks, reports
 from bulkops.operators.checks import one_row_union
 from bulkops.operators import retention as ops
 from bulkops.plans import ranks
@@ -159,3 +160,38 @@ def retention_partition_plan(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("rows_after").cast("long"),
         )
     )
+
+
+def check_delete_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which candidate conditions of the retention delete spare every fresh audit row."""
+    audit = _audit(spark, data_dir)
+    old = expired(AUDIT_TIME, cutoff())
+    last_key = audit.where(old).agg(F.max(AUDIT_KEY)).first()[0]
+    at = F.col(AUDIT_TIME)
+    report = checks.check_delete_conditions(
+        audit,
+        old,
+        {
+            "before_cutoff": at < cutoff(),
+            "through_cutoff": at <= cutoff(),
+            "undated": at.isNull() | (at < cutoff()),
+            "key_range": F.col(AUDIT_KEY) <= F.lit(last_key).cast("long"),
+        },
+    )
+    checks.refuse_unsafe_delete(report, "before_cutoff")
+    return report
+
+
+CHECK_DELETE_PREDICATES_SQL = f"""
+WITH a AS (SELECT coalesce(created_at < {CUTOFF_SQL}, false) AS old, created_at, audit_record_id FROM audit_record),
+p AS (SELECT old, unnest([
+  {{'condition': 'before_cutoff', 'hit': created_at < {CUTOFF_SQL}}},
+  {{'condition': 'through_cutoff', 'hit': created_at <= {CUTOFF_SQL}}},
+  {{'condition': 'undated', 'hit': created_at IS NULL OR created_at < {CUTOFF_SQL}}},
+  {{'condition': 'key_range', 'hit': audit_record_id <= (SELECT max(audit_record_id) FROM a WHERE old)}}]) AS c FROM a)
+SELECT c.condition AS condition, count(*) FILTER (WHERE c.hit)::BIGINT AS selected_rows,
+  count(*) FILTER (WHERE c.hit AND NOT old)::BIGINT AS fresh_rows,
+  count(*) FILTER (WHERE old AND NOT coalesce(c.hit, false))::BIGINT AS missed_rows,
+  count(*) FILTER (WHERE c.hit AND NOT old) = 0 AS safe
+FROM p GROUP BY 1
+"""

@@ -488,3 +488,30 @@ def validate_retention(before: DataFrame, after: DataFrame, time: str, cutoff: C
     return totals.select(
         F.explode(F.array(*[F.struct(F.lit(n).alias("category"), F.col(n).alias("rows")) for n in RETENTION_CATEGORIES])).alias("_c")
     ).select("_c.category", "_c.rows")
+
+
+def check_delete_conditions(df: DataFrame, expired: Column, conditions: dict[str, Column]) -> DataFrame:
+    """Before a delete: which conditions select only expired rows. One row per condition.
+
+    Columns: condition, selected_rows, fresh_rows (selected though not expired), missed_rows
+    (expired but not selected), safe. A condition that is null for a row does not select it.
+    """
+    old = F.coalesce(expired, F.lit(False))
+    hits = {name: F.coalesce(c, F.lit(False)) for name, c in conditions.items()}
+    counts = [
+        F.struct(
+            F.lit(name).alias("condition"),
+            F.count_if(hit).cast("long").alias("selected_rows"),
+            F.count_if(hit & ~old).cast("long").alias("fresh_rows"),
+            F.count_if(old & ~hit).cast("long").alias("missed_rows"),
+        )
+        for name, hit in hits.items()
+    ]
+    return df.agg(F.array(*counts).alias("_c")).select(F.inline("_c")).withColumn("safe", F.col("fresh_rows") == 0)
+
+
+def refuse_unsafe_delete(report: DataFrame, condition: str) -> None:
+    """Raise unless ``condition`` is safe in a report of :func:`check_delete_conditions`."""
+    row = report.where(F.col("condition") == condition).first()
+    if row is None or not row["safe"]:
+        raise ValueError(f"delete condition {condition!r} is not known to spare fresh rows")

@@ -27,6 +27,7 @@ CASES = {
     "key_violations": (backfill.key_violations, backfill.KEY_VIOLATIONS_SQL),
     "column_statistics": (backfill.column_statistics, backfill.COLUMN_STATISTICS_SQL),
     "split_expired": (retention.split_expired, retention.SPLIT_EXPIRED_SQL),
+    "check_delete_predicates": (retention.check_delete_predicates, retention.CHECK_DELETE_PREDICATES_SQL),
     "oldest_expired": (retention.oldest_expired, retention.OLDEST_EXPIRED_SQL),
     "delete_by_keys": (retention.delete_by_keys, retention.DELETE_BY_KEYS_SQL),
     "retention_batches": (retention.retention_batches, retention.RETENTION_BATCHES_SQL),
