@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import urllib.parse
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,16 +65,22 @@ def restore_rows(df: DataFrame, backup: DataFrame, key: str) -> DataFrame:
     return df.unionByName(missing.select(*df.columns))
 
 
+def plain_path(path: str) -> str:
+    """A path without scheme and host and with ``..`` resolved, to compare locations that the
+    catalog and the caller write differently."""
+    return os.path.normpath("/" + urllib.parse.urlsplit(path).path.lstrip("/"))
+
+
 def remove_dirs(spark: SparkSession, paths: Sequence[str], inside: str) -> list[str]:
     """Delete directories this library wrote, and only those under ``inside``.
 
     Any other path is left alone and not returned.
     """
-    root = inside.rstrip("/") + "/"
+    root = plain_path(inside)
     removed = []
     for p in paths:
-        plain = p[len("file:"):] if p.startswith("file:") else p
-        if plain.startswith(root) and delete_dir(spark, p):
+        plain = plain_path(p)
+        if plain != root and os.path.commonpath([plain, root]) == root and delete_dir(spark, p):
             removed.append(p)
     return removed
 

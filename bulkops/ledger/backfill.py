@@ -174,8 +174,12 @@ FROM transaction_log
 
 
 def backfill_dry_run_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of one batch (ids 1..5000) executed into a no-op sink; nothing is written."""
-    counts, _plan = ranges.dry_run_range(_log(spark, data_dir), KEY, DRY_RUN_LO, DRY_RUN_HI, PAIRS)
+    """Counts of one batch (ids 1..5000) executed into a no-op sink; nothing is written.
+
+    The batch's physical plan is printed.
+    """
+    counts, plan = ranges.dry_run_range(_log(spark, data_dir), KEY, DRY_RUN_LO, DRY_RUN_HI, PAIRS)
+    print(plan)
     return spark.createDataFrame(
         [(counts["rows_scanned"], counts["rows_pending"], counts["rows_changed"], counts["rows_filtered"])],
         "rows_scanned long, rows_pending long, rows_changed long, rows_filtered long",

@@ -15,6 +15,7 @@ from bulkops.operators import checks, reports
 from bulkops.operators.checks import one_row_union
 from bulkops.operators import retention as ops
 from bulkops.plans import ranks
+from bulkops.plans.ranges import explain_text
 
 CUTOFF_SQL = f"TIMESTAMPTZ '{CUTOFF}+00'"
 EXPIRED_SQL = f"(created_at IS NOT NULL AND created_at < {CUTOFF_SQL})"
@@ -113,6 +114,7 @@ def retention_dry_run_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The batch is a top-k over distinct expired keys; the expired total is a second
     aggregate of the same keys. Both are single rows, put side by side.
+    The plan that picks the batch is printed.
     """
     audit = _audit(spark, data_dir)
     keys = ranks.expired_keys(audit, AUDIT_TIME, AUDIT_KEY, cutoff())
@@ -123,6 +125,7 @@ def retention_dry_run_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.struct(F.unix_micros(AUDIT_TIME).alias("t"), F.col(AUDIT_KEY).alias("k"))).alias("_last"),
     ).select("batch_keys", "batch_rows", F.col("_last.t").alias("_t"), F.col("_last.k").alias("last_key"))
     total = keys.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("expired_rows"))
+    print(explain_text(first))
     return one_row_union(total, batch).select(
         "expired_rows", "batch_keys", "batch_rows", F.timestamp_micros("_t").alias("last_created_at"), "last_key"
     )

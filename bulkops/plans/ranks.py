@@ -7,6 +7,8 @@ one task. A key's batch is ``(rank - 1) div size + 1``.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,61 +44,68 @@ def rank_batches(df: DataFrame, key: str, where: Column, size: int) -> DataFrame
     )
 
 
-def approx_rank_batches(
-    df: DataFrame, key: str, where: Column, target: int, accuracy: int = 100_000, max_batches: int = 1_000_000
-) -> DataFrame:
-    """Batches of about ``target`` matching rows cut at approximate quantiles of the key.
+#: Accuracy of the quantile sketches: with this many kept items a rank is off by less than
+#: 0.05% of the rows, and a sketch takes a few hundred KB whatever it has seen.
+SKETCH_ITEMS = 16_000
+#: Sketches of single tasks meet in this many groups first, then in one.
+SKETCH_GROUPS = 64
+RANK_MARKS = 1_000
 
-    One aggregation finds the ``B - 1`` cut points (``B = ceil(rows / target)``, at ranks
-    ``target, 2*target, ...`` so only the last batch is short) with ``percentile_approx``; rows are then assigned to ranges by a binary search over the
-    cut points. The cut points are a driver-side list of ``B`` numbers, so ``B`` is
-    checked against ``max_batches``; for more batches use :func:`rank_batches`.
-    """
-    from pyspark.ml.feature import Bucketizer
 
-    spark = df.sparkSession
-    rows = df.where(where)
-    p = rows.count()
-    schema = "batch_no long, from_id long, to_id long, rows long"
-    if p == 0:
-        return spark.createDataFrame([], schema)
-    b = math.ceil(p / target)
-    if b > max_batches:
-        raise ValueError(f"{b} batches exceed max_batches={max_batches}; use rank_batches")
-    if b == 1:
-        # One batch holds every matching row: no cut points to assign.
-        return rows.agg(F.min(key).alias("from_id"), F.max(key).alias("to_id"), F.count(F.lit(1)).alias("rows")).select(
-            F.lit(1).cast("long").alias("batch_no"), "from_id", "to_id", "rows"
-        )
-    qs = [min(1.0, k * target / p) for k in range(1, b)]
-    cuts = rows.agg(F.percentile_approx(F.col(key), qs, accuracy).alias("q")).first()["q"]
-    splits = sorted({float(c) for c in cuts})
-    bucketizer = Bucketizer(
-        splits=[-math.inf, *[math.nextafter(s, math.inf) for s in splits], math.inf],
-        inputCol="_k",
-        outputCol="_bucket",
-    )
-    assigned = bucketizer.transform(rows.select(F.col(key), F.col(key).cast("double").alias("_k")))
-    per_bucket = assigned.groupBy("_bucket").agg(
-        F.min(key).alias("from_id"), F.max(key).alias("to_id"), F.count(F.lit(1)).alias("rows")
+def _key_sketch(rows: DataFrame, key: str) -> DataFrame:
+    """One row: a mergeable quantile sketch (KLL) of the keys and their number."""
+    part = F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS))
+    groups = rows.select(F.col(key), part.alias("_g")).groupBy("_g").agg(
+        F.kll_sketch_agg_bigint(key, SKETCH_ITEMS).alias("_s"), F.count(F.lit(1)).alias("_n")
     )
-    # At most B rows: number the non-empty ranges in key order.
-    from pyspark.sql import Window
+    return groups.agg(F.kll_merge_agg_bigint("_s", SKETCH_ITEMS).alias("_sketch"), F.sum("_n").alias("_total"))
+
+
+def _sketch_quantiles(sketch: DataFrame, qs: Sequence[float]) -> list[int]:
+    """The sketched keys at the given ranks (0 to 1); no keys give an empty list."""
+    ranks = F.array(*[F.lit(float(q)) for q in qs])
+    row = sketch.where("_total > 0").select(F.kll_sketch_get_quantile_bigint("_sketch", ranks).alias("ids")).first()
+    return list(row["ids"]) if row else []
 
-    return per_bucket.select(
-        F.row_number().over(Window.orderBy("from_id")).cast("long").alias("batch_no"), "from_id", "to_id", "rows"
-    )
 
+def approx_rank_batches(df: DataFrame, key: str, where: Column, target: int) -> DataFrame:
+    """Batches of about ``target`` matching rows, cut at approximate ranks of the key.
+
+    A sketch gives the keys at ``RANK_MARKS`` evenly spaced ranks. Between two of them a key's
+    rank is interpolated, which is off by less than one mark's share of the rows, and the
+    rank gives the batch. The marks stay as few however many batches there are.
+    """
+    from pyspark.ml.feature import Bucketizer
 
-def key_quantiles(df: DataFrame, key: str, where: Column, percentiles, accuracy: int = 100_000) -> DataFrame:
+    rows = df.where(where).select(F.col(key).cast("long").alias(key))
+    marks: dict[float, list[float]] = {}
+    shares = [i / RANK_MARKS for i in range(RANK_MARKS + 1)]
+    for share, mark in zip(shares, _sketch_quantiles(_key_sketch(rows, key), shares)):
+        marks.setdefault(float(mark), []).append(share)
+    if not marks:
+        return df.sparkSession.createDataFrame([], "batch_no long, from_id long, to_id long, rows long")
+    at = sorted(marks)
+    at_next = [*at[1:], math.inf]
+    first, last = [marks[m][0] for m in at_next[:-1]] + [1.0], [marks[m][-1] for m in at]
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.col(key).cast("double"))
+    placed = Bucketizer(splits=[-math.inf, *at[1:], math.inf], inputCol="_k", outputCol="_at").transform(counts) if len(at) > 1 else counts.withColumn("_at", F.lit(0))
+    mark = lambda values: F.get(F.array(*map(F.lit, values)), F.col("_at").cast("int"))
+    part = F.greatest(F.lit(0.0), (F.col("_k") - mark(at)) / (mark(at_next) - mark(at)))
+    share = mark(last) + part * (mark(first) - mark(last))
+    total = rows.count()
+    number = F.least(F.floor(share * total / target), F.lit(math.ceil(total / target) - 1))
+    batches = placed.groupBy(number.alias("_b")).agg(F.min(key).alias("from_id"), F.max(key).alias("to_id"), F.sum("_n").alias("rows"))
+    return global_rank(batches, ["from_id"]).select(F.col("rank").alias("batch_no"), "from_id", "to_id", "rows")
+
+
+def key_quantiles(df: DataFrame, key: str, where: Column, percentiles: Sequence[float]) -> DataFrame:
     """Approximate percentiles of the matching keys (repeated rows counted), one row each."""
-    qs = list(percentiles)
+    sketch = _key_sketch(df.where(where).select(F.col(key).cast("long").alias(key)), key)
+    qs = F.array(*[F.lit(float(q)) for q in percentiles])
     return (
-        df.where(where)
-        .agg(F.percentile_approx(F.col(key), qs, accuracy).alias("_q"))
-        .select(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("percentile"), F.col("_q").alias("id")).alias("_z"))
-        .select(F.explode("_z").alias("_r"))
-        .select(F.col("_r.percentile").alias("percentile"), F.col("_r.id").alias("id"))
+        sketch.where("_total > 0")
+        .select(F.arrays_zip(qs.alias("percentile"), F.kll_sketch_get_quantile_bigint("_sketch", qs).alias("id")).alias("_z"))
+        .select(F.inline("_z"))
     )
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from bulkops.functions import MAX_INSTANT_MICROS, any_pending, instant
 from bulkops.jobs import table as table_mod
 from bulkops.jobs.backfill import run_backfill
-from bulkops.jobs.maintenance import backup_rows, drop_expired_partitions, restore_rows
+from bulkops.jobs.fs import exists
+from bulkops.jobs.maintenance import backup_rows, drop_expired_partitions, remove_dirs, restore_rows
 from bulkops.jobs.retention import run_retention
 from bulkops.jobs.runner import BatchFailed
 from bulkops.jobs.table import MaintainedTable
@@ -514,3 +515,13 @@ def test_validate_retention_finds_wrong_deletes(spark):
     )
     got = {r["category"]: r["rows"] for r in validate_retention(before, after, "created_at", cutoff).collect()}
     assert got == {"kept": 2, "deleted_expired": 2, "deleted_unexpired": 1, "kept_expired": 3, "inserted": 1}
+
+
+def test_only_folders_inside_the_table_are_removed(spark):
+    work = os.path.join(shared_dir(spark), "bulkops-tests", uuid.uuid4().hex)
+    made = [os.path.join(work, d) for d in ("table/old", "table/keep", "table-other/old")]
+    for path in made:
+        spark.range(1).write.parquet(path)
+    asked = ["file:" + made[0], os.path.join(work, "table/../table-other/old"), made[2], os.path.join(work, "table")]
+    assert remove_dirs(spark, asked, os.path.join(work, "table")) == asked[:1]
+    assert [exists(spark, p) for p in made] == [False, True, True]
