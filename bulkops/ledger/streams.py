@@ -30,11 +30,13 @@ from bulkops.streaming.keys import (
 from bulkops.streaming.snapshots import lock_wait_stream, lock_wait_windows
 
 LOG_COLUMNS = ["id", "account_id", "created_at", "processed_at", "created_ts", "processed_ts", "payload"]
+#: Files taken into one micro-batch, so a backlog is worked off in bounded steps.
+FILES_PER_BATCH = 1_000
 QUEUE_COLUMNS = ["id", "status", "attempts", "created_at", "updated_at"]
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_file_stream(spark, os.path.join(data_dir, "key_arrivals*.parquet"), KEY_ARRIVALS)
+    return read_file_stream(spark, os.path.join(data_dir, "key_arrivals*.parquet"), KEY_ARRIVALS, FILES_PER_BATCH)
 
 
 def queue_drain_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +97,13 @@ FROM key_arrivals WHERE key_id IS NOT NULL GROUP BY key_id
 """
 
 
-def arrival_file_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_file_stats_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Per arrived file: arrivals, null keys, distinct keys, late rows and time span.
-    Rows with a null key are also quarantined to a side table."""
-    work = workspace(spark, "file-stats")
+    Rows with a null key are also quarantined to a side table.
+
+    Called again with the same ``work`` folder, also in a new session, it reads only files
+    that arrived since."""
+    work = work or workspace(spark, "file-stats")
     landed = os.path.join(work, "landed")
     file_stats_stream(_arrivals(spark, data_dir), landed, os.path.join(work, "quarantine"))
     rows = landed_rows(spark, landed)
@@ -122,13 +127,16 @@ FROM a GROUP BY file_name
 """
 
 
-def lock_wait_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def lock_wait_windows_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Sessions waiting on a lock per instance and ten-minute window, from a snapshot stream;
-    the windows are written to a table and returned."""
-    work = workspace(spark, "lock-waits")
-    stream = read_file_stream(spark, os.path.join(data_dir, "session_snapshot*.parquet"), SESSION_SNAPSHOT)
+    the windows are written to a table and returned.
+
+    Called again with the same ``work`` folder, also in a new session, it reads only snapshots
+    that arrived since."""
+    work = work or workspace(spark, "lock-waits")
+    stream = read_file_stream(spark, os.path.join(data_dir, "session_snapshot*.parquet"), SESSION_SNAPSHOT, FILES_PER_BATCH)
     lock_wait_stream(stream, work)
-    out = os.path.join(work, "windows")
+    out = os.path.join(work, new_run_id("windows"))
     lock_wait_windows(spark, work).write.parquet(out)
     return spark.read.parquet(out).select("instance", "window_start", "waiting_sessions", "snapshots", "max_wait_us")
 

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from bulkops.jobs.runlog import RunLog
 from bulkops.jobs.runner import BatchFailed, BatchOutcome, run_batches
 from bulkops.jobs.table import MaintainedTable
+from bulkops.ledger import streams
 from bulkops.ledger.common import load
 from bulkops.operators.checks import floor_div
 from bulkops.session import shared_dir, table_name
@@ -150,3 +151,10 @@ def test_rows_are_added_beside_a_null_partition(spark):
     other = MaintainedTable.create(spark, start.where("id = 1"), table_name("nulls"), os.path.join(work, "u"), "part", floor_div(F.col("id"), 10), ["id"])
     assert other.add(spark.createDataFrame([(None, "e")], columns), os.path.join(work, "null")) == [None]
     assert sorted(r.v for r in other.data().collect()) == ["b", "e"]
+
+
+@pytest.mark.parametrize("task, landed", [(streams.arrival_file_stats_stream, "landed"), (streams.lock_wait_windows_stream, "waits")])
+def test_a_stream_task_called_again_rereads_nothing(spark, small_dir, task, landed):
+    work = _work(spark)
+    rows = lambda: (sorted(map(str, task(spark, small_dir, work).collect())), spark.read.parquet(os.path.join(work, landed)).count())
+    assert rows() == rows()
