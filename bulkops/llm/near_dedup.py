@@ -130,6 +130,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest id."""
+    """``docs`` with one document of each group of near duplicates: the one with the smallest id.
+
+    Rows that repeat this id, and groups in which no row has an id, are kept whole; remove exact
+    duplicates first to avoid the former.
+    """
     found = staged(spark, near_duplicates(spark, docs, id_col, text_col).where("kept"), "near-kept")
     return keep_rows(docs, found, id_col, text_col)
