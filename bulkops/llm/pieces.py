@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 SPACE = "▁"
-#: Words and pairs remembered per task; beyond it the memory starts afresh.
-REMEMBERED = 300_000
+#: Words and pairs remembered per worker; beyond it the memory starts afresh.
+REMEMBERED = 600_000
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6
 
 
@@ -41,8 +42,10 @@ class PieceTransducer:
         self.scores = {p.piece: p.score for p in proto.pieces if p.type == _NORMAL}
         self.bytes = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == _BYTE}
         self.output = [self._bytes_of(p) for p in proto.pieces]
+        # Pieces that merging never leaves whole have no arc.
+        self.whole = {p: i for p, i in self.ids.items() if self._merged(p) == [p]}
         self.longest = {}
-        for piece in self.ids:
+        for piece in self.whole:
             self.longest[piece[:2]] = max(len(piece), self.longest.get(piece[:2], 0))
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("pieces must not span words")
@@ -73,35 +76,36 @@ class PieceTransducer:
         if known is None:
             if len(self.pairs) >= REMEMBERED:
                 self.pairs.clear()
-            known = self.pairs[key] = self._merged(before + piece) == [x for x in key if x]
+            known = self.pairs[key] = self._merged(before + piece) == [before, piece]
         return known
 
     def _path(self, part: str) -> list[int]:
+        ids, pairs, reach = self.whole, self.pairs, self._reach
         path: list[str] = []
-        tried = [self._reach(part, 0)]
+        tried = [reach(part, 0)]
         at = 0
         while at < len(part):
-            size = tried[-1]
-            while size > 0:
+            before = path[-1] if path and path[-1] in ids else ""
+            for size in range(tried[-1], 0, -1):
                 piece = part[at : at + size]
-                if piece in self.ids and self._allowed("", piece) and (
-                    not path or path[-1] not in self.ids or self._allowed(path[-1], piece)
-                ):
+                if piece not in ids:
+                    if size == 1 and piece not in self.ids:
+                        break  # byte fallback
+                    continue
+                if not before:
                     break
-                size -= 1
-            if size == 0 and part[at] not in self.ids:
-                size = 1  # byte fallback
-                if tried[-1] < 1:
-                    size = 0
-            if size == 0:  # no finite arc: turn back
+                allowed = pairs.get((before, piece))
+                if allowed or allowed is None and self._allowed(before, piece):
+                    break
+            else:  # no finite arc: turn back
                 tried.pop()
                 at -= len(path.pop())
                 continue
             tried[-1] = size - 1
-            path.append(part[at : at + size])
+            path.append(piece)
             at += size
-            tried.append(self._reach(part, at))
-        return [i for p in path for i in ([self.ids[p]] if p in self.ids else [self.bytes[b] for b in p.encode()])]
+            tried.append(reach(part, at))
+        return [i for p in path for i in ([ids[p]] if p in ids else [self.bytes[b] for b in p.encode()])]
 
     def _reach(self, part: str, at: int) -> int:
         return max(1, min(self.longest.get(part[at : at + 2], 1), len(part) - at))
@@ -127,6 +131,12 @@ class PieceTransducer:
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
+@lru_cache(maxsize=2)
+def _transducer(model: bytes) -> PieceTransducer:
+    """The transducer of a model, kept with its memory by each worker from task to task."""
+    return PieceTransducer(model)
+
+
 def read_model(spark: SparkSession, path: str) -> bytes:
     """The bytes of a model file on any file system that Spark reads."""
     return bytes(spark.read.format("binaryFile").load(path if "://" in path else f"file://{path}").first()["content"])
@@ -142,7 +152,7 @@ def encoder(spark: SparkSession, model: bytes) -> Callable[[Column], Column]:
     shared = spark.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        transducer = PieceTransducer(shared.value)
+        transducer = _transducer(shared.value)
         for texts in batches:
             found, exact = [], []
             for text in texts:
@@ -162,7 +172,7 @@ def decoder(spark: SparkSession, model: bytes) -> Callable[[Column], Column]:
     shared = spark.sparkContext.broadcast(model)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        transducer = PieceTransducer(shared.value)
+        transducer = _transducer(shared.value)
         for lists in batches:
             yield pa.array([None if x is None else transducer.decode(np.array(x, np.int32)) for x in lists.to_pylist()], pa.string())
 
