@@ -17,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bulkops.llm.common import staged
+from bulkops.jobs.fs import bytes_under
 from bulkops.session import workspace
 
 #: Payloads below this many bytes are always stored; a reference would save nothing.
 LEAST_REVISIT_BYTES = 100
 #: Pages per archive file; each file is read whole by one task.
 PAGES_PER_FILE = 5_000
+#: Shared payloads are listed to every task while the list is no larger than this.
+BROADCAST_BYTES = 32 << 20
 RECORD_END = "\r\n\r\n"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _GZIP = b"\x1f\x8b\x08"
@@ -47,10 +49,15 @@ def write_archives(spark: SparkSession, pages: DataFrame, id_col: str = "page_id
     """
     source = pages.select(pages[id_col].cast("long").alias("id"), pages[url_col].alias("url"), F.coalesce(pages[payload_col], F.lit("")).alias("payload"))
     body = source.withColumns({"digest": F.sha2(F.col("payload").cast("binary"), 256), "size": F.octet_length("payload")})
-    digests = staged(spark, body.where(F.col("size") >= LEAST_REVISIT_BYTES).select("id", "digest"), "payload-digests")
-    # Only payloads that several pages share are joined; the rows to join stay narrow on this side.
-    first = digests.groupBy("digest").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("pages")).where("pages > 1 and first_id is not null")
-    keyed = body.join(first.select("digest", "first_id"), "digest", "left")
+    digests = body.where(F.col("size") >= LEAST_REVISIT_BYTES).select("id", F.unhex("digest").alias("shared"))
+    first_path = workspace(spark, "shared-payloads")
+    digests.groupBy("shared").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("pages")).where(
+        "pages > 1 and first_id is not null"
+    ).select("shared", "first_id").write.parquet(first_path)
+    first = spark.read.parquet(first_path)
+    if bytes_under(spark, first_path) <= BROADCAST_BYTES:
+        first = F.broadcast(first)  # spares the pages a shuffle
+    keyed = body.join(first, F.unhex("digest") == F.col("shared"), "left")
     revisit = F.col("first_id").isNotNull() & ~F.col("id").eqNullSafe(F.col("first_id"))
     held = F.when(revisit, F.lit("")).otherwise(F.col("payload"))
     record = F.concat(
