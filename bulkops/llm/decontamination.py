@@ -24,7 +24,6 @@ EDIT_SHARE = 0.05
 BLOCK_BYTES = 16_000_000
 
 _FOLD = np.arange(256, dtype=np.uint64)
-_FOLD[65:91] = _FOLD[97:123]  # A-Z count as a-z
 _FOLD[9:14] = 32  # white space counts as a blank
 
 
@@ -38,7 +37,10 @@ def _grams(folded: np.ndarray) -> np.ndarray:
 
 
 class PassageIndex:
-    """Positions of every q-gram of a set of passages; those shorter than Q bytes are left out."""
+    """Positions of every q-gram of a set of passages; those shorter than Q bytes are left out.
+
+    Passages and searched texts must be lower-cased already.
+    """
 
     def __init__(self, passages: list[tuple[int, str]]):
         self.ids = [i for i, _ in passages]
@@ -112,15 +114,15 @@ def _banded_distance(passage: np.ndarray, text: np.ndarray, low: int, high: int)
 def passages_in(spark: SparkSession, benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text") -> Callable[[Column], Column]:
     """A column function that lists the benchmark passages a text holds, with their edits.
 
-    A-Z and white space are folded before comparing. Null and empty texts hold nothing, and
-    passages that are null or shorter than 12 bytes are found nowhere. Items that repeat are
-    reported once. An empty benchmark gives empty lists.
+    Letters of any alphabet count alike in either case, and so does all ASCII white space.
+    Null and empty texts hold nothing, and passages that are null or shorter than 12 bytes are
+    found nowhere. Items that repeat are reported once. An empty benchmark gives empty lists.
     """
-    items = benchmark.select(benchmark[item_col].cast("long").alias("item"), benchmark[text_col].alias("text")).where(F.octet_length("text") >= Q)
+    items = benchmark.select(benchmark[item_col].cast("long").alias("item"), F.lower(benchmark[text_col]).alias("text")).where(F.octet_length("text") >= Q)
     blocks = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES) + 1
     block = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))
     finders = [_finder(spark, [tuple(r) for r in items.where(block == b).collect()]) for b in range(blocks)]
-    return lambda text: F.concat(*[f(text) for f in finders])
+    return lambda text: F.concat(*[f(F.lower(text)) for f in finders])
 
 
 def _finder(spark: SparkSession, passages: list[tuple[int, str]]) -> Callable[[Column], Column]:

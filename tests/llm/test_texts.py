@@ -82,6 +82,14 @@ def test_passages_with_edits(spark):
     assert drop_contaminated(spark, table, items.limit(0)).count() == len(texts)
 
 
+def test_passages_are_found_in_capitals_with_accents(spark):
+    passage = "Éai éonleeau pour an éonqueê aivi, éenaitreoiaux éoiré anvitre èenreré èéèquepaè."
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    table = docs(spark, ["avant " + passage.upper() + " après", passage.lower(), passage[:30]])
+    found = [[tuple(x) for x in r[0]] for r in table.select(passages_in(spark, items)(table["text"])).collect()]
+    assert found == [[(1, 0)], [(1, 0)], []]
+
+
 def test_license_places_match_brute_force(spark, small_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(small_dir, "documents.parquet")).collect()}
     phrases = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
