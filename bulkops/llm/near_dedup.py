@@ -7,9 +7,14 @@ Texts that share a key become candidates, and each candidate link is confirmed o
 shingle sets.
 
 Texts with equal shingle sets form one class first, so copies never meet in a table. Inside
-a table key every class is compared with the key's lowest and highest class only, never with
-all others: the work stays proportional to the rows however large a group is, and groups
-that similar texts form are joined across the many tables they share.
+a table key every class is first compared with the key's lowest and highest class only, which
+joins groups of similar texts at a cost proportional to the rows, however large a group is.
+
+Classes of a key that are then still in several groups may hide further links: near copies in
+a crowd that shares a long passage, say. They are searched again by their rarest shingles (a
+prefix filter). Two linked texts share at least one of them, and where the first one they share
+stands in each text's order bounds how similar they can be. No link between classes that share
+a table key is lost.
 """
 
 from __future__ import annotations
@@ -30,6 +35,9 @@ from bulkops.llm.shingles import mix, shingle_sets
 BANDS = 10
 BAND_WIDTH = 2
 SIMILARITY_PERCENT = 75
+#: Shingles are ordered by how often they occur, counted in this many slots (a power of two).
+#: Any fixed order finds all links; putting frequent shingles last keeps the candidates few.
+COUNT_BITS = 20
 
 _SIGNATURE = "id long, row_key long, n_shingles long, set_a long, set_b long, left array<long>, right array<long>"
 
@@ -75,6 +83,114 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(same))
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    for batch in batches:
+        for s in shingle_sets(batch.column("text")):
+            np.add.at(counts, _slots(s), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["slot", "n"])
+
+
+def _rare_shingles(spark: SparkSession, texts: DataFrame) -> DataFrame:
+    """The rarest shingles of each text, as many as it takes to share one with every linked text.
+
+    ``rest`` counts the text's shingles from this one on: the most it can share with a text
+    whose first common shingle this is.
+    """
+    found = texts.select("text").mapInArrow(_count_shingles, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    shared = spark.sparkContext.broadcast(counts)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = shingle_sets(batch.column("text"))
+            sizes = np.array([len(s) for s in sets], np.int64)
+            taken = sizes + 1 + (-SIMILARITY_PERCENT * sizes) // 100
+            rare = [s[np.lexsort((s, shared.value[_slots(s)]))[:n]] for s, n in zip(sets, taken)]
+            row = np.repeat(np.arange(len(sets)), taken)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(taken) - taken, taken)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *(batch.column(c).take(pa.array(row)) for c in ("node", "root", "weight")),
+                    pa.array(sizes[row]),
+                    pa.array(sizes[row] - place),
+                    pa.array(np.concatenate([np.empty(0, np.uint64), *rare]).view(np.int64)),
+                ],
+                names=["node", "root", "weight", "size", "rest", "shingle"],
+            )
+
+    return texts.select("node", "root", "weight", "text").mapInArrow(pick, "node long, root long, weight long, size long, rest long, shingle long")
+
+
+def _pairs_across_groups(rare: DataFrame) -> DataFrame:
+    """Pairs of classes in different groups that can be similar enough, by a rare shingle they share."""
+    percent = SIMILARITY_PERCENT
+    # The smaller text of a linked pair has their first common shingle this early.
+    early = F.col("rest") * (100 + percent) >= F.col("size") * (2 * percent)
+    keys = (
+        rare.groupBy("shingle")
+        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max(early).alias("early"), F.max(F.struct("weight", "root")).alias("main"))
+        .where("low < high and early")
+        .select("shingle", F.col("main.root").alias("main"))
+    )
+    met = rare.join(keys, "shingle").withColumn("in_main", F.col("root") == F.col("main"))
+    # Members of a key's largest group never meet each other, only those outside it.
+    x = met.where(early).withColumn("meets_main", F.explode(F.when(F.col("in_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))).alias("x")
+    y = met.alias("y")
+    total = F.col("x.size") + F.col("y.size")
+    return (
+        x.join(
+            y,
+            (F.col("x.shingle") == F.col("y.shingle"))
+            & (F.col("x.meets_main") == F.col("y.in_main"))
+            & (F.col("x.root") != F.col("y.root"))
+            & (F.col("x.size") <= F.col("y.size"))
+            & (F.col("x.size") * 100 >= F.col("y.size") * percent)
+            & (F.least("x.rest", "y.rest") * (100 + percent) >= total * percent),
+        )
+        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+        .distinct()
+    )
+
+
+def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose texts are similar enough."""
+    return (
+        pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+        .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+        .select("a", "b", "text_a", "text_b")
+        .mapInArrow(_confirm, "a long, b long")
+    )
+
+
+def _merged_groups(spark: SparkSession, pairs: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """Groups (root) that a link between classes of one table key joins to another (merged).
+
+    ``pairs`` hold each class of a key with the key's lowest class as ``a``; ``roots`` name the
+    groups found so far.
+    """
+    others = pairs.join(roots.select(F.col("node").alias("b"), "root"), "b", "left").withColumn("root", F.coalesce("root", "b"))
+    spread = others.groupBy("a").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    own = F.coalesce("root", "a")
+    split = spread.join(roots.select(F.col("node").alias("a"), "root"), "a", "left").where((F.col("low") != own) | (F.col("high") != own)).select("a")
+    nodes = pairs.join(split, "a", "left_semi").select(F.col("b").alias("node")).union(split).distinct()
+    groups = staged(spark, nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "split-groups")
+    weights = groups.groupBy("root").agg(F.count(F.lit(1)).alias("weight"))
+    split_texts = staged(spark, texts.join(groups.join(weights, "root"), "node"), "split-texts")
+    found = staged(spark, _pairs_across_groups(_rare_shingles(spark, split_texts)), "rare-candidates")
+    links = _links(found, split_texts)
+    for end in ("a", "b"):
+        links = links.join(groups.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")), end)
+    merged = connected_components(spark, links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    return merged.select(F.col("node").alias("root"), F.col("root").alias("merged"))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document with the smallest id it is linked to, directly or through others.
 
@@ -108,17 +224,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
         .distinct(),
         "candidates",
     )
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(classes.select("node", "row_key"), "node")
+    involved = staged(spark, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(classes.select("node", "row_key"), "node"), "compared-classes")
     # Copies of one row give equal texts; one of them is enough.
     texts = rows.select("row_key", "text").join(involved, "row_key").dropDuplicates(["node"]).select("node", "text")
-    linked = (
-        pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-        .select("a", "b", "text_a", "text_b")
-        .mapInArrow(_confirm, "a long, b long")
-    )
-    roots = connected_components(spark, linked)
+    roots = connected_components(spark, _links(pairs, texts))
+    merged = _merged_groups(spark, pairs, texts, roots)
     grouped = classes.select("node", *set_key, "min_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = grouped.join(merged, "root", "left").withColumn("root", F.coalesce("merged", "root"))
     lowest = grouped.groupBy("root").agg(F.min("min_id").alias("component_id"))
     label = grouped.join(lowest, "root").select(*set_key, "component_id")
     return (

@@ -82,6 +82,23 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id for r in drop_near_duplicates(spark, table(spark, rows)).collect()} == kept
 
 
+@pytest.mark.parametrize("similarity", [0.60, 0.66, 0.70, 0.74])
+def test_near_copies_inside_a_crowd_with_a_common_passage(spark, similarity):
+    """Made-up texts that all share a passage; the last ones are near copies (0.78) of the first ones."""
+    draw = random.Random(11)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(7))
+    common = round(200 * 2 * similarity / (1 + similarity))
+    passage = [word() for _ in range(common + 4)]
+    texts = [passage + [word() for _ in range(200 - common)] for _ in range(1350)]
+    for original in texts[:150]:
+        copy = list(original)
+        for at in range(draw.randrange(5, 30), 200, 39)[:5]:
+            copy[at] = word()
+        texts.append(copy)
+    found = near_duplicates(spark, table(spark, [(i, " ".join(t)) for i, t in enumerate(texts)]))
+    assert {r.id: r.component_id for r in found.collect()} == {i: i if i < 1350 else i - 1350 for i in range(1500)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = dict(map(tuple, connected_components(spark, spark.createDataFrame(links, "a long, b long")).collect()))
