@@ -1,7 +1,7 @@
 """Secrets in texts: fixed patterns, and a linear-chain conditional random field for the rest.
 
 The field labels tokens as the beginning of a secret, its inside, or outside. Plain words and
-short tokens are always outside, so a text falls apart at them into short chains, and
+short tokens are always outside unless a word such as "key" or "bearer" stands before them, so a text falls apart at them into short chains, and
 decoding each chain with Viterbi gives the same labels as decoding the whole text. Tokens are
 judged by their shape, the words around them and what kind of file they stand in.
 """
@@ -23,8 +23,12 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-#: Only tokens this long with something other than letters can be part of a secret.
+#: Tokens this long can be part of a secret when they hold something other than letters, or a
+#: capital after another letter.
 _TOKEN = re.compile(r"[A-Za-z0-9+/_-]{8,}")
+_ODD_CASE = re.compile(r"[A-Za-z][A-Z]")
+#: After a key word any token of four characters or more can be.
+_AFTER_KEY = re.compile(r"(?:key|pass|pwd|secret|token|auth|credential|bearer)[A-Za-z_]*[^A-Za-z0-9+/_-]{1,8}(?=([A-Za-z0-9+/_-]{4,}))", re.I | re.A)
 _WORD_BEFORE = re.compile(r"([A-Za-z_]+)[^A-Za-z]*$")
 _KEYED = re.compile(r"key|pass|pwd|secret|token|auth|credential|bearer", re.I)
 BEGIN, INSIDE, OUTSIDE = range(3)
@@ -41,13 +45,13 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 def chains(text: str) -> Iterator[list[tuple[int, int]]]:
     """Tokens that may be secrets, together while only a dot or the like stands between them."""
     chain: list[tuple[int, int]] = []
-    for m in _TOKEN.finditer(text):
-        if m[0].isalpha():
-            continue
-        if chain and not (m.start() - chain[-1][1] == 1 and text[chain[-1][1]] in ".:~"):
+    spans = {m.span() for m in _TOKEN.finditer(text) if not m[0].isalpha() or _ODD_CASE.search(m[0])}
+    spans.update(m.span(1) for m in _AFTER_KEY.finditer(text))
+    for start, end in sorted(spans):
+        if chain and not (start - chain[-1][1] == 1 and text[chain[-1][1]] in ".:~"):
             yield chain
             chain = []
-        chain.append(m.span())
+        chain.append((start, end))
     if chain:
         yield chain
 
@@ -60,6 +64,8 @@ def features(text: str, chain: list[tuple[int, int]], file: list[str]) -> list[l
         digits, upper, lower = (sum(map(f, token)) for f in (str.isdigit, str.isupper, str.islower))
         changes = sum(a.isdigit() != b.isdigit() or a.isupper() != b.isupper() for a, b in zip(token, token[1:]))
         word = _WORD_BEFORE.search(before)
+        keyed = bool(word and _KEYED.search(word[1]))
+        is_set = before.rstrip(' "\'')[-1:] in ("=", ":")
         kinds = "".join(k for k, n in (("d", digits), ("u", upper), ("l", lower)) if n)
         out.append([
             "bias",
@@ -67,8 +73,9 @@ def features(text: str, chain: list[tuple[int, int]], file: list[str]) -> list[l
             f"length {min(len(token) // 8, 5)}",
             f"changes {min(5, 10 * changes // len(token))} {kinds}",
             f"split {len(re.findall('[-_/+]', token)) > 1}",
-            f"keyed {bool(word and _KEYED.search(word[1]))}",
-            f"set {before.rstrip(' ' + chr(34) + chr(39))[-1:] in ('=', ':')}",
+            f"keyed {keyed}",
+            f"set {is_set}",
+            f"place {keyed} {is_set} {kinds}",
             f"quoted {text[end : end + 1] in ('', chr(34), chr(39), ' ', chr(10))}",
             *file,
         ])
@@ -150,10 +157,12 @@ class SecretTagger:
         return out
 
 
-def made_up_examples(count: int = 400, seed: int = 7) -> list[tuple[list[list[str]], list[int]]]:
-    """Labelled chains from made-up lines: random credentials, and ordinary tokens with digits."""
+def made_up_examples(count: int = 800, seed: int = 7) -> list[tuple[list[list[str]], list[int]]]:
+    """Labelled chains from made-up lines: random credentials, and ordinary words, names and numbers."""
     draw = random.Random(seed)
-    letters = {"hex": "0123456789abcdef", "mixed": string.ascii_letters + string.digits, "upper": string.ascii_uppercase + string.digits}
+    letters = {"hex": "0123456789abcdef", "mixed": string.ascii_letters + string.digits, "upper": string.ascii_uppercase + string.digits, "letters": string.ascii_letters}
+    words = "holder business reset policy number system reading against between because government important different".split()
+    name = lambda: "".join(draw.choice(words).title() for _ in range(draw.randint(2, 3)))
     some = lambda kind, low, high: "".join(draw.choice(letters[kind]) for _ in range(draw.randint(low, high)))
     number = lambda n: "".join(draw.choice(string.digits) for _ in range(n))
     secret = [
@@ -169,15 +178,21 @@ def made_up_examples(count: int = 400, seed: int = 7) -> list[tuple[list[list[st
         lambda: f"http://example.com/articles/{number(5)}/the-long-title",
         lambda: f"the well-known and so-called over-the-top part",
         lambda: f"mail name.{number(2)}@mail{number(1)}server.example",
+        lambda: f"the {draw.choice(['key', 'password', 'token', 'secret', 'author', 'monkey', 'passage', 'bearer'])}{draw.choice([' ', ', ', '. '])}{draw.choice(words)} of it",
+        lambda: f"the {draw.choice(['key', 'secret', 'author', 'passage'])}: {draw.choice(words)} and more",
+        lambda: f"THE {draw.choice(words).upper()} {draw.choice(words).upper()} PART",
+        lambda: f"see {name()} and get{name()} there",
     ]
     out = []
     while len(out) < count:
         hidden = ""
         if draw.random() < 0.5:
-            hidden = some(draw.choice(sorted(letters)), 16, 44)
+            form = draw.choice(secret)
+            # Among plain words only a long token stands out.
+            hidden = some(draw.choice(sorted(letters)), 16 if form is secret[-1] else draw.choice([7, 16]), 44)
             if draw.random() < 0.2:
                 hidden += "." + some("mixed", 12, 40) + "." + some("mixed", 12, 40)
-            line = draw.choice(secret)().format(hidden)
+            line = form().format(hidden)
         else:
             line = draw.choice(plain)()
         if draw.random() < 0.5:

@@ -13,7 +13,7 @@ from bulkops.llm.language import fit_context_trees, keep_languages, language_of
 from bulkops.llm.licenses import WORD, find_licenses
 from bulkops.llm.pieces import PieceTransducer, decoder, encode_documents
 from bulkops.llm.queries import document_licenses, language_of_documents
-from bulkops.llm.secrets import find_secrets
+from bulkops.llm.secrets import SecretTagger, find_secrets, made_up_examples
 
 ENGLISH = "the cat sat on the mat and then it went to the house of the king with the others "
 GERMAN = "der hund und die katze sind nicht in dem haus das ich mit den anderen gesehen habe "
@@ -147,3 +147,12 @@ def test_secrets(spark):
     fixed = {i: [s for s in x if s[0] != "tagged"] for i, x in found.items()}
     assert fixed == {0: [], 1: [], 2: [], 3: [("assign", 18, 33)], 4: [("access", 0, 20)], 5: [("hex", 0, 24)], 6: [], 7: [], 8: [], 9: [("assign", 200_000, 200_013)]}
     assert ("tagged", 12, 32) in found[6] and found[7] == [] and found[2] == []
+
+
+def test_credentials_of_letters_only():
+    """The credentials here are made up for the test."""
+    tagger = SecretTagger(made_up_examples())
+    for before, secret in [("Bearer ", "AbCdEfGhIjKlMnOp"), ("the client key: ", "qWzRtLpXvBnMkJhG"), ("pwd: ", "xK9vQ2m"), ("and then ", "hQzRtLpXvBnMkJhGfDsAqWeR")]:
+        assert tagger.spans(f"{before}{secret} in it") == [(len(before), 3, len(before) + len(secret))]
+    for plain in ["the key business of the day", "A PASSWORD POLICY IS IMPORTANT", "see JavaScript and getElementById", "the monkey, because of this", "the secretary said nothing"]:
+        assert tagger.spans(plain) == []
