@@ -45,9 +45,7 @@ def exact_duplicates(
         ),
         "text-digests",
     )
-    suspects = digests.stat.freqItems(["digest"], frequent_share).select(
-        F.explode("digest_freqItems").alias("digest")
-    )
+    suspects = possibly_frequent(digests, frequent_share)
     # A Misra-Gries pass names at most 1 / frequent_share digests: a bounded table.
     counted = _groups(digests.join(F.broadcast(suspects), "digest", "left_semi"))
     total = digests.count()
@@ -66,6 +64,15 @@ def exact_duplicates(
     return settled.unionByName(rest).withColumn("kept", F.col("id").eqNullSafe(F.col("keep_id")))
 
 
+def possibly_frequent(digests: DataFrame, share: float) -> DataFrame:
+    """Every digest that makes up more than ``share`` of the rows, and some others.
+
+    They are counted as hex strings: ``freqItems`` does not see that two binary values are equal.
+    """
+    named = digests.select(F.hex("digest").alias("digest")).stat.freqItems(["digest"], share)
+    return named.select(F.explode("digest_freqItems").alias("digest")).select(F.unhex("digest").alias("digest"))
+
+
 def _groups(digests: DataFrame) -> DataFrame:
     """Per digest: its size, its largest id and how many rows carry that id."""
     by_id = digests.groupBy("digest", "id").agg(F.count(F.lit(1)).alias("n"))

@@ -4,9 +4,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from bulkops.llm.components import connected_components
-from bulkops.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from bulkops.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, possibly_frequent
 from bulkops.llm.near_dedup import drop_near_duplicates, near_duplicates
 
 DOCS = "doc_id long, text string, kept string, digest string, component_id string"
@@ -38,6 +39,13 @@ def test_frequent_texts_take_the_broadcast_path_with_the_same_result(spark):
     assert {r.keep_id for r in split.where("group_size = 200").collect()} == {597}
 
 
+def test_a_hot_digest_is_among_the_frequent_ones(spark):
+    text = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
+    digests = spark.range(0, 200_400, 1, 4).select(F.unhex(F.sha2(text.cast("binary"), 256)).alias("digest"))
+    hot = digests.first()["digest"]
+    assert hot in {r["digest"] for r in possibly_frequent(digests, 0.002).collect()}
+
+
 @pytest.mark.parametrize("find", [exact_duplicates, near_duplicates, drop_exact_duplicates, drop_near_duplicates])
 def test_empty_table(spark, find):
     assert find(spark, table(spark, [])).collect() == []
