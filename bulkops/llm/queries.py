@@ -13,8 +13,11 @@ from bulkops.llm.exact_dedup import exact_duplicates
 from bulkops.llm.language import language_of, train_language_model
 from bulkops.llm.licenses import find_licenses
 from bulkops.llm.near_dedup import near_duplicates
+from bulkops.llm.phrases import collocations
 from bulkops.llm.pieces import encode_documents, read_model
+from bulkops.llm.prefix_trie import ordered_turns, prefix_trie, with_shared_openings
 from bulkops.llm.secrets import find_secrets
+from bulkops.llm.simhash import simhash_groups
 from bulkops.llm.token_rollup import TokenRollup, token_counts
 from bulkops.llm.url_filter import judge_urls, train_url_model
 from bulkops.llm.warc import read_archives, write_archives
@@ -158,3 +161,28 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     rollup.commit("exact counts", counted.withColumns({"change": F.lit("revise"), "old_tokens": F.col("estimate")}))
     rollup.commit("toxic documents", counted.join(toxic, "doc_id", "left_semi").withColumns({"change": F.lit("delete"), "old_tokens": none}))
     return rollup.totals()
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together more often than chance."""
+    return collocations(spark, read_export(spark, data_dir, "documents"))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trie of all conversations, and the tokens that reusing each prefix would save.
+
+    Every conversation first takes over up to three opening turns of the one that leads its group
+    of twenty, as chats started from a common template do.
+    """
+    turns = ordered_turns(read_export(spark, data_dir, "conversations"))
+    conv = F.col("conv")
+    length = F.crc32(conv.cast("string").cast("binary")) % 4
+    return prefix_trie(spark, with_shared_openings(turns, conv - conv % 20, length))
+
+
+def similar_fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document its SimHash and the smallest id among those with close ones."""
+    found = simhash_groups(spark, read_export(spark, data_dir, "documents"))
+    return found.select(
+        F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+    )
