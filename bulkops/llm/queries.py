@@ -19,7 +19,7 @@ from bulkops.llm.prefix_trie import ordered_turns, prefix_trie, with_shared_open
 from bulkops.llm.secrets import find_secrets
 from bulkops.llm.simhash import simhash_groups
 from bulkops.llm.token_rollup import TokenRollup, token_counts
-from bulkops.llm.url_filter import judge_urls, train_url_model
+from bulkops.llm.url_filter import judge_urls, labelled_urls, train_url_model
 from bulkops.llm.warc import read_archives, write_archives
 from bulkops.session import workspace
 from bulkops.sources import read_export
@@ -101,7 +101,7 @@ URL_RULES = [
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is blocked or allowed, by rule or else by the trained classifier."""
     pages = read_export(spark, data_dir, "pages")
-    return judge_urls(spark, pages, URL_RULES, train_url_model(spark)).withColumnRenamed("id", "page_id")
+    return judge_urls(spark, pages, URL_RULES, train_url_model(spark, labelled_urls(spark))).withColumnRenamed("id", "page_id")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

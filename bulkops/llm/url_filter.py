@@ -16,42 +16,45 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bulkops.llm.common import ascii_lower
+from bulkops.session import workspace
 
 GRAMS = (3, 4, 5)
 BUCKETS = 1 << 14
 
-#: Made-up URLs of the kinds that a crawl should leave out and of ordinary ones.
-LABELLED_URLS = {
-    "block": """
-        http://spam-farm.example/win/1  https://www.spam-links.example/en/77?utm_source=feed
-        http://cheap-spam.example/de/2.html  https://link-farm.example/fr/901/
-        http://free-bets.example/en/15  https://m.free-bets-now.example/es/8?page=2
-        http://bets-online.example/fr/31#top  https://best-bets.example/de/440.html
-        http://free-casino.example/en/62  https://casino-bonus.example/slots/3
-        http://poker-casino.example/de/7/  https://www.online-casino.example/fr/12
-        http://adult-x.example/en/5  https://www.adult-videos.example/es/19
-        http://adult-chat.example/de/73.html  https://m.adult-x-cams.example/fr/66/
-        http://xxx-porn.example/en/1  https://porn-free.example/watch/90
-        http://cheap-pills.example/buy/4  https://viagra-pills.example/en/21
-        http://free-warez.example/download/8  https://cracked-warez.example/en/33
-        http://payday-loans.example/apply/2  https://fast-loans.example/en/48
-    """.split(),
-    "allow": """
-        http://www.news.example/en/1  https://blog.travel.example/en/77?utm_source=feed
-        http://blog.garden.example/de/2.html  https://docs.python.example/fr/901/
-        http://m.weather.example/en/15  https://m.recipes.example/es/8?page=2
-        http://museum.city.example/fr/31#top  https://library.university.example/de/440.html
-        http://www.history.example/en/62  https://science.journal.example/articles/3
-        http://wiki.science.example/de/7/  https://www.school.example/fr/12
-        http://forum.music.example/en/5  https://www.theatre.example/es/19
-        http://shop.books.example/de/73.html  https://m.trains.example/fr/66/
-        http://health.clinic.example/en/1  https://sports.club.example/results/90
-        http://farmers-market.example/produce/4  https://blog.mountains.example/en/21
-        http://other.thing.example/download/8  https://the.nation.example/en/33
-        http://bank.region.example/branches/2  https://tion.there.example/en/48
-        http://that.ing.example/es/5  https://thin.ten.example/fr/6
-    """.split(),
-}
+#: Words of hosts that a crawl should leave out, and words of ordinary ones.
+BLOCKED_WORDS = """
+adult bets betting bonus cams casino cheap cracked dating escort gambling jackpot keygen lottery payday pills
+poker porn replica slots spam viagra warez xxx
+"""
+ORDINARY_WORDS = """
+archive art atlas bakery bank beach bicycle biology blog books bridge cathedral chemistry church cinema city
+climate clinic coffee college community concert cooking county culture dance data design diary docs drawing earth
+economy energy engineering family farm festival film fishing flowers football forest forum garden gazette geology
+guide harbor health heritage hiking history hospital house image island journal kitchen lake language law letters
+library light literature magazine maps market mathematics medicine meteorology mountain museum music nature network
+news northern ocean opera orchestra painting paper park philosophy photo physics planet poetry politics pottery
+radio railway recipes region research river school science sculpture shop society software southern sports station
+story student studio summer teacher theatre thing tourism town trains travel university valley village water weather
+website wiki wildlife winter workshop writing
+"""
+
+
+def labelled_urls(spark: SparkSession, rows: int = 3000) -> DataFrame:
+    """A small table of made-up URLs (url, label): two words make a host, blocked if one is a blocked word.
+
+    One in four is blocked, as unwanted sites are the smaller part of a crawl.
+    """
+    blocked, ordinary = (F.array(*map(F.lit, words.split())) for words in (BLOCKED_WORDS, ORDINARY_WORDS))
+    pick = lambda words, salt: F.get(words, F.pmod(F.xxhash64("id", F.lit(salt)), F.size(words)).cast("int"))
+    label = F.col("id") % 4 == 0
+    first = F.when(label, pick(blocked, 1)).otherwise(pick(ordinary, 2))
+    prefix = pick(F.array(*map(F.lit, ["", "", "www.", "m."])), 3)
+    path = pick(F.array(*map(F.lit, ["/en/", "/de/", "/fr/", "/es/", "/item/", "/"])), 4)
+    joined = pick(F.array(*map(F.lit, ["-", "", "."])), 5)
+    swapped, other = F.col("id") % 3 == 0, pick(ordinary, 6)
+    host = F.when(swapped, F.concat(other, joined, first)).otherwise(F.concat(first, joined, other))
+    url = F.concat(F.lit("http://"), prefix, host, F.lit(".example"), path, (F.col("id") % 997).cast("string"))
+    return spark.range(rows).select(url.alias("url"), label.cast("double").alias("label"))
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -88,13 +91,17 @@ def _with_grams(urls: DataFrame) -> DataFrame:
     )
 
 
-def train_url_model(spark: SparkSession, labelled: dict[str, list[str]] | None = None) -> PipelineModel:
-    """Fit the classifier on URLs labelled ``block`` or ``allow``."""
-    rows = [(u, k) for k, urls in (labelled or LABELLED_URLS).items() for u in urls]
-    array = F.array(*[F.struct(F.lit(u).alias("url"), F.lit(float(k == "block")).alias("label")) for u, k in rows])
-    table = _with_grams(spark.range(1).select(F.inline(array)))
+def train_url_model(spark: SparkSession, labelled: DataFrame) -> PipelineModel:
+    """Fit the classifier on a small table of URLs (url, label: 1 to block, 0 to allow).
+
+    The fitted model is saved to the shared folder and read back. As fitted it also holds its
+    training summary and with it the session, which cannot always be sent to the tasks.
+    """
     hashed = HashingTF(inputCol="grams", outputCol="features", numFeatures=BUCKETS, binary=True)
-    return Pipeline(stages=[hashed, LogisticRegression(regParam=0.01, maxIter=100)]).fit(table)
+    model = Pipeline(stages=[hashed, LogisticRegression(regParam=0.01, maxIter=100)]).fit(_with_grams(labelled))
+    path = workspace(spark, "url-model")
+    model.save(path)
+    return PipelineModel.load(path)
 
 
 def judge_urls(

@@ -3,10 +3,12 @@
 import gzip
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from bulkops.llm.queries import URL_RULES
 from bulkops.llm.token_rollup import TokenRollup
-from bulkops.llm.url_filter import judge_urls, train_url_model
+from bulkops.llm.url_filter import judge_urls, labelled_urls, train_url_model
 from bulkops.llm.warc import read_archives, salvage, write_archives
 from bulkops.session import workspace
 
@@ -54,7 +56,7 @@ def test_verdicts(spark):
         "http://free-bets.some.example/en/1", "http://www.gardening.example/en/1", "x://y://z.net/a",
     ]
     pages = spark.createDataFrame([(i, u, "h", "d") for i, u in enumerate(urls)], PAGES.replace("html", "host"))
-    found = [tuple(r)[:5] for r in judge_urls(spark, pages, URL_RULES, train_url_model(spark)).orderBy("id").collect()]
+    found = [tuple(r)[:5] for r in judge_urls(spark, pages, URL_RULES, train_url_model(spark, labelled_urls(spark))).orderBy("id").collect()]
     assert found == [
         (0, "", "", None, "allow"), (1, "", "", None, "allow"), (2, "a.example.net", "/en/1", "example.net/en/", "allow"), (3, "example.net", "", None, found[3][4]),
         (4, "b.net", "/x", "net/", "block"), (5, "example.com", "/de/1", "example.com/de/", "block"), (6, "x.org", "/fr/", "org/fr/", "allow"),
@@ -62,6 +64,29 @@ def test_verdicts(spark):
     ]
 
 
+def test_held_out_urls_after_an_observation(spark):
+    """A session that has observed a query must still be able to score; one URL in five is held out."""
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    urls = labelled_urls(spark).withColumn("page_id", F.xxhash64("url"))
+    held_out = F.pmod("page_id", F.lit(5)) == 0
+    found = judge_urls(spark, urls.where(held_out), [], train_url_model(spark, urls.where(~held_out)))
+    both = found.join(urls, found["id"] == urls["page_id"])
+    wrong, n = both.agg(F.count_if((F.col("verdict") == "block") != (F.col("label") == 1)), F.count(F.lit(1))).first()
+    assert n > 400 and wrong <= 0.02 * n
+    assert judge_urls(spark, urls.limit(0), URL_RULES, train_url_model(spark, urls)).count() == 0
+
+
+def test_a_batch_stopped_at_its_marker_can_be_sent_again(spark):
+    rows = spark.createDataFrame([("insert", "a", "en", "v1", 10, None)], "change string, source string, lang string, tokenizer string, tokens long, old_tokens long")
+    rollup = TokenRollup(spark, workspace(spark, "totals-test"))
+    rollup.commit("first", rows)
+    rollup._fs.create(rollup._path(f"{rollup._markers('second')}/stopped"), False).close()
+    assert rollup.totals().collect()[0]["tokens"] == 10
+    assert rollup.commit("second", rows) and not rollup.commit("second", rows)
+    assert rollup.totals().collect()[0]["tokens"] == 20
+
+
 def test_token_totals_count_each_batch_once(spark):
     schema = "change string, source string, lang string, tokenizer string, tokens long, old_tokens long, documents long"
     changes = lambda *rows: spark.createDataFrame([(*r, 99) for r in rows], schema)
