@@ -59,23 +59,26 @@ class TokenRollup:
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(self.folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _marker(self, batch_id: str):
-        return self._path(f"{self.folder}/commits/{urllib.parse.quote(batch_id, safe='')}.txt")
+    def _markers(self, batch_id: str) -> str:
+        return f"{self.folder}/commits/{urllib.parse.quote(batch_id, safe='')}"
+
+    def _committed(self, batch_id: str) -> bool:
+        folder = self._path(self._markers(batch_id))
+        return self._fs.exists(folder) and any(f.getLen() > 0 for f in self._fs.listStatus(folder))
 
     def commit(self, batch_id: str, changes: DataFrame) -> bool:
         """Add a batch of changes; False when a batch of this id is already committed.
 
-        The rows are written first and count only once the batch's marker names them. The
-        marker is created only if there is none, so a batch that was stopped half-way, retried
-        or sent twice is counted once.
+        The rows are written first and count only once a marker names them. A marker that was
+        created but not written, as a driver that stops in between leaves it, commits nothing, so
+        the batch can be sent again. If two attempts commit at the same time, one of them counts.
         """
-        marker = self._marker(batch_id)
-        if self._fs.exists(marker):
+        if self._committed(batch_id):
             return False
-        attempt = f"attempt-{uuid.uuid4().hex}"
-        signed_changes(changes).write.parquet(f"{self.folder}/changes/{attempt}")
-        file = self._fs.create(marker, False)
-        file.write(attempt.encode())
+        attempt = uuid.uuid4().hex
+        signed_changes(changes).write.parquet(f"{self.folder}/changes/attempt={attempt}")
+        file = self._fs.create(self._path(f"{self._markers(batch_id)}/{attempt}"), False)
+        file.write(b"committed")
         file.close()
         return True
 
@@ -83,7 +86,9 @@ class TokenRollup:
         """Documents and tokens of every group that still has any."""
         if not self._fs.exists(self._path(f"{self.folder}/commits")):
             return self.spark.createDataFrame([], _DELTA)
-        attempts = [r["value"] for r in self.spark.read.text(f"{self.folder}/commits").collect()]
-        rows = self.spark.read.schema(_DELTA).parquet(*[f"{self.folder}/changes/{a}" for a in attempts])
+        markers = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{self.folder}/commits")
+        step = F.split("path", "/")
+        counted = markers.where("length > 0").groupBy(F.get(step, F.size(step) - 2)).agg(F.min(F.get(step, F.size(step) - 1)).alias("attempt"))
+        rows = self.spark.read.schema(f"{_DELTA}, attempt string").parquet(f"{self.folder}/changes").join(counted, "attempt", "left_semi")
         summed = rows.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         return summed.where("documents <> 0 or tokens <> 0")
