@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -27,3 +30,35 @@ def bytes_under(spark: SparkSession, path: str) -> int:
     if not fs.exists(hp):
         return 0
     return int(fs.getContentSummary(hp).getLength())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file in one step: readers see all of it or none.
+
+    Fails if ``path`` exists, so two writers cannot both succeed with the same name.
+    """
+    hp, fs = _fs(spark, path)
+    if fs.exists(hp):
+        raise FileExistsError(path)
+    part, _ = _fs(spark, f"{os.path.dirname(path)}/_part-{uuid.uuid4().hex}")
+    out = fs.create(part, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(part, hp):
+        raise FileExistsError(path)
+
+
+def read_texts(spark: SparkSession, folder: str) -> list[str]:
+    """The finished small files of a folder, in the order of their names."""
+    hp, fs = _fs(spark, folder)
+    if not fs.exists(hp):
+        return []
+    names = sorted(f.getPath().getName() for f in fs.listStatus(hp))
+    texts = []
+    for name in names:
+        if name.startswith(("_", ".")):
+            continue
+        stream = fs.open(_fs(spark, f"{folder}/{name}")[0])
+        texts.append(bytes(stream.readAllBytes()).decode())
+        stream.close()
+    return texts

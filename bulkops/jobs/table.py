@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bulkops.jobs.fs import bytes_under
+from bulkops.jobs.fs import bytes_under, read_texts, write_text
 from bulkops.plans.ranking import default_ranges
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -61,8 +63,12 @@ class MaintainedTable:
 
     ``partition_of`` derives the partition value from a row (a key range or a month),
     and rows are sorted by ``sort_by`` inside each file so key and time filters prune
-    row groups. All data lives under ``root``: the first load in ``root/v0`` and each
+    row groups. All data lives under ``root``: the first load in ``root/v0-*`` and each
     rewrite in its own directory under ``root/versions``.
+
+    ``root/commits`` records the table's definition and every switch of partitions, one small file
+    each. A session that does not know the table, say after the first one was lost, gets it back
+    with :meth:`reopen`; a change counts once its file is there.
     """
 
     spark: SparkSession
@@ -74,6 +80,7 @@ class MaintainedTable:
     numeric_partition: bool = True
     key_width: int | None = None
     _locations: dict = field(default_factory=dict, repr=False)
+    _commits: int = field(default=0, repr=False)
 
     # ----------------------------------------------------------------- create and read
     @classmethod
@@ -99,7 +106,8 @@ class MaintainedTable:
         table = cls(spark, name, root, partition_col, partition_of, tuple(sort_by), key_width=key_width)
         data = df.withColumn(partition_col, partition_of)
         table.numeric_partition = not isinstance(data.schema[partition_col].dataType, T.StringType)
-        path = os.path.join(root, "v0")
+        # A load that was stopped leaves its folder behind; the next one takes another.
+        path = os.path.join(root, f"v0-{uuid.uuid4().hex[:8]}")
         n = ranges or default_ranges(df)
         order = [partition_col, *sort_by]
         with micros_timestamps(spark):
@@ -111,8 +119,46 @@ class MaintainedTable:
         ddl = _ddl(T.StructType(cols + [part]))
         spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY ({partition_col}) LOCATION '{path}'")
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        table._record(
+            {"path": path, "ddl": ddl, "partition": partition_col, "numeric": table.numeric_partition, "sort_by": list(sort_by), "key_width": key_width}
+        )
+        return table
+
+    @classmethod
+    def reopen(cls, spark: SparkSession, name: str, root: str, partition_of: Column) -> "MaintainedTable | None":
+        """Register a table that an earlier session wrote under ``root``, as its last change left it.
+
+        Returns None if no table was completed there.
+        """
+        commits = [json.loads(text) for text in read_texts(spark, os.path.join(root, "commits"))]
+        if not commits:
+            return None
+        made = commits[0]
+        table = cls(
+            spark, name, root, made["partition"], partition_of, tuple(made["sort_by"]), made["numeric"], made["key_width"], _commits=len(commits)
+        )
+        spark.sql(f"CREATE TABLE {name} ({made['ddl']}) USING parquet PARTITIONED BY ({made['partition']}) LOCATION '{made['path']}'")
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        for change in commits[1:]:
+            table._switch(change)
         return table
 
+    def _record(self, change: dict) -> None:
+        write_text(self.spark, os.path.join(self.root, "commits", f"{self._commits:09d}.json"), json.dumps(change))
+        self._commits += 1
+
+    def _switch(self, change: dict) -> None:
+        """Point the catalog to the new directories of a recorded change."""
+        for v, loc in change["add"]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION ({self.spec(v)}) LOCATION '{loc}'")
+            self._locations[v] = loc
+        for v, loc in change["set"]:
+            self.spark.sql(f"ALTER TABLE {self.name} PARTITION ({self.spec(v)}) SET LOCATION '{loc}'")
+            self._locations[v] = loc
+        for v in change["drop"]:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({self.spec(v)})")
+            self._locations.pop(v, None)
+
     def read(self) -> DataFrame:
         """The table with its partition column."""
         return self.spark.table(self.name)
@@ -201,23 +247,14 @@ class MaintainedTable:
             observed.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(self.partition_col).parquet(new_dir)
         result = dict(obs.get) if metrics else {}
         written = set(written_obs.get["_written"] or [])
-        rw = Rewrite(metrics=result)
-        for v in values:
-            rw.replaced.append(self.location(v))
-            if v in written:
-                loc = os.path.join(new_dir, self._dir_name(v))
-                self.spark.sql(f"ALTER TABLE {self.name} PARTITION ({self.spec(v)}) SET LOCATION '{loc}'")
-                self._locations[v] = loc
-                rw.switched.append(v)
-            else:
-                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({self.spec(v)})")
-                self._locations.pop(v, None)
-                rw.dropped.append(v)
-        for v in sorted(written - set(values), key=str):
-            loc = os.path.join(new_dir, self._dir_name(v))
-            self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION ({self.spec(v)}) LOCATION '{loc}'")
-            self._locations[v] = loc
-            rw.added.append(v)
+        rw = Rewrite(metrics=result, replaced=[self.location(v) for v in values])
+        rw.switched = [v for v in values if v in written]
+        rw.dropped = [v for v in values if v not in written]
+        rw.added = sorted(written - set(values), key=str)
+        at = lambda parts: [(v, os.path.join(new_dir, self._dir_name(v))) for v in parts]
+        change = {"set": at(rw.switched), "add": at(rw.added), "drop": rw.dropped}
+        self._record(change)
+        self._switch(change)
         return rw
 
     def add(self, df: DataFrame, new_dir: str) -> list:
@@ -234,16 +271,17 @@ class MaintainedTable:
                 obs, F.collect_set(part).alias("_written"), F.count_if(part.isNull()).alias("_nulls")
             ).write.partitionBy(self.partition_col).parquet(new_dir)
         added = sorted(obs.get["_written"] or [], key=str) + [None] * (obs.get["_nulls"] > 0)
-        for v in added:
-            loc = os.path.join(new_dir, self._dir_name(v))
-            self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION ({self.spec(v)}) LOCATION '{loc}'")
+        change = {"set": [], "add": [(v, os.path.join(new_dir, self._dir_name(v))) for v in added], "drop": []}
+        self._record(change)
+        self._switch(change)
         return added
 
     def drop_partition(self, value) -> str:
         """Drop one partition by name; its files stay, and their directory is returned."""
         loc = self.location(value)
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({self.spec(value)})")
-        self._locations.pop(value, None)
+        change = {"set": [], "add": [], "drop": [value]}
+        self._record(change)
+        self._switch(change)
         return loc
 
     def rename(self, new_name: str) -> None:

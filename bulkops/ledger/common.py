@@ -27,8 +27,7 @@ KEY = "id"
 AUDIT_KEY = "audit_record_id"
 AUDIT_TIME = "created_at"
 
-# Smallest width (in ids) of the key-range partitions of maintained keyed tables; larger
-# tables get wider ranges so each partition holds about 1 GiB.
+# Width (in ids) of key-range partitions where a task fixes it instead of taking it from the data.
 KEY_RANGE_WIDTH = 100_000
 
 

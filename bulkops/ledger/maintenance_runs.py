@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bulkops.jobs.fs import bytes_under
 from bulkops.jobs.maintenance import compact, remove_dirs
 from bulkops.ledger import tables
 from bulkops.ledger.common import load
 from bulkops.operators.checks import column_statistics as column_stats
 from bulkops.operators.checks import constraint_report
+from bulkops.operators.enforcement import LOADED, with_outcomes
 from bulkops.operators.reports import replaced_paths, table_health as health
 from bulkops.jobs.table import register_external
 from bulkops.session import table_name, workspace
@@ -45,10 +47,11 @@ def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     report_path = os.path.join(work, "violations")
     report.write.parquet(report_path)
+    width = tables.key_width_for(log, "id", bytes_under(spark, export_path(data_dir, "transaction_log")))
     for maintained in (
-        tables.key_range_table(spark, log, work, "transaction_log"),
+        tables.key_range_table(spark, log, work, "transaction_log", width=width),
         tables.month_table(spark, audit, work, "audit_record"),
-        tables.key_range_table(spark, queue, work, "transaction_update_queue"),
+        tables.key_range_table(spark, queue, work, "transaction_update_queue", width=width),
     ):
         maintained.analyze()
     return spark.read.parquet(report_path)
@@ -130,3 +133,57 @@ def column_statistics_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     column_stats(spark.table(name)).write.parquet(stats_path)
     spark.sql(f"CREATE TABLE {name}_column_statistics USING parquet LOCATION '{stats_path}'")
     return spark.table(f"{name}_column_statistics")
+
+
+def load_enforced_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the three exports so that keys, checks and references hold; count rows per outcome.
+
+    Loaded rows become partitioned tables. Rejected rows are written unchanged beside them, under
+    the reason for it. A queue entry needs a transaction_log row that was itself loaded.
+    """
+    work = workspace(spark, "load-enforced")
+
+    def judged(name: str, *rules, **kw) -> DataFrame:
+        path = os.path.join(work, "judged", name)
+        with_outcomes(load(spark, data_dir, name), *rules, **kw).write.partitionBy("outcome").parquet(path)
+        return spark.read.parquet(path)
+
+    log = judged("transaction_log", "id", ["id", "payload"])
+    loaded = F.col("outcome") == LOADED
+    queue_columns = ["id", "status", "attempts", "created_at", "updated_at"]
+    found = {
+        "transaction_log": log,
+        "audit_record": judged("audit_record", "audit_record_id", ["audit_record_id", "created_at", "payload"]),
+        "transaction_update_queue": judged(
+            "transaction_update_queue", "id", queue_columns, bad_status=~F.col("status").isin("pending", "done"), parent=log.where(loaded)
+        ),
+    }
+    width = tables.key_width_for(log, "id", bytes_under(spark, export_path(data_dir, "transaction_log")))
+    for name, rows in found.items():
+        kept = rows.where(loaded).drop("outcome")
+        if name == "audit_record":
+            tables.month_table(spark, kept, work, name).analyze()
+        else:
+            tables.key_range_table(spark, kept, work, name, width=width).analyze()
+        rows.where(~loaded).write.partitionBy("outcome").parquet(os.path.join(work, "quarantine", name))
+    counts = [rows.groupBy(F.lit(name).alias("table_name"), "outcome").agg(F.count(F.lit(1)).alias("rows")) for name, rows in found.items()]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+def _outcomes_sql(table: str, key: str, null: str, bad_status: str = "false", orphan: str = "false") -> str:
+    return f"""
+SELECT '{table}' AS table_name, CASE WHEN copy > 1 THEN 'repeat' WHEN {null} THEN 'null' WHEN {bad_status} THEN 'bad_status'
+  WHEN versions > 1 THEN 'conflict' WHEN {orphan} THEN 'orphan' ELSE 'loaded' END AS outcome, {key} AS key
+FROM (SELECT *, count(*) FILTER (WHERE copy = 1) OVER (PARTITION BY {key}) AS versions
+      FROM (SELECT *, row_number() OVER (PARTITION BY t) AS copy FROM {table} t))"""
+
+
+LOAD_ENFORCED_TABLES_SQL = f"""
+WITH l AS ({_outcomes_sql('transaction_log', 'id', 'id IS NULL OR payload IS NULL')}),
+a AS ({_outcomes_sql('audit_record', 'audit_record_id', 'audit_record_id IS NULL OR created_at IS NULL OR payload IS NULL')}),
+q AS ({_outcomes_sql(
+    'transaction_update_queue', 'id', 'id IS NULL OR status IS NULL OR attempts IS NULL OR created_at IS NULL OR updated_at IS NULL',
+    "status NOT IN ('pending', 'done')", "id NOT IN (SELECT key FROM l WHERE outcome = 'loaded')",
+)})
+SELECT table_name, outcome, count(*)::BIGINT AS rows FROM (FROM l UNION ALL FROM a UNION ALL FROM q) GROUP BY ALL
+"""

@@ -116,3 +116,43 @@ SELECT hold_id, lower(trim(table_name)) AS table_name, key_id, holder,
   epoch_us({NOW_SQL}) - epoch_us(held_since) AS held_for_us
 FROM held_keys WHERE released_at IS NULL AND held_since < {NOW_SQL} - INTERVAL 24 HOUR
 """
+
+
+MAINTENANCE_APPLICATION = "batch-runner"
+
+
+def maintenance_lock_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications that wait behind locks of the maintenance job, by instance and relation."""
+    return ops.lock_impact(load(spark, data_dir, "lock_snapshot"), load(spark, data_dir, "session_snapshot"), MAINTENANCE_APPLICATION)
+
+
+MAINTENANCE_LOCK_IMPACT_SQL = f"""
+WITH m AS (SELECT l.*, s.application_name, s.query_start FROM lock_snapshot l
+  JOIN session_snapshot s USING (instance, snapshot_ts, pid) WHERE relation IS NOT NULL),
+w AS (SELECT * FROM m WHERE application_name <> '{MAINTENANCE_APPLICATION}' AND NOT granted AND EXISTS (
+  SELECT 1 FROM m h WHERE h.application_name = '{MAINTENANCE_APPLICATION}' AND h.granted AND h.instance = m.instance
+    AND h.snapshot_ts = m.snapshot_ts AND h.relation = m.relation AND h.pid <> m.pid))
+SELECT instance, application_name, relation, count(DISTINCT (snapshot_ts, pid))::BIGINT AS waits,
+  count(DISTINCT snapshot_ts)::BIGINT AS snapshots, max(epoch_us(snapshot_ts) - epoch_us(query_start)) AS max_query_us
+FROM w GROUP BY ALL
+"""
+
+
+def lock_wait_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lasting or passing wait for a relation, from its first to its last snapshot."""
+    return ops.lock_wait_episodes(load(spark, data_dir, "lock_snapshot"), load(spark, data_dir, "session_snapshot"))
+
+
+LOCK_WAIT_EPISODES_SQL = """
+WITH t AS (SELECT instance, snapshot_ts, row_number() OVER w AS no, lead(snapshot_ts) OVER w AS next_ts
+  FROM (SELECT instance, snapshot_ts FROM lock_snapshot UNION SELECT instance, snapshot_ts FROM session_snapshot)
+  WINDOW w AS (PARTITION BY instance ORDER BY snapshot_ts)),
+l AS (SELECT DISTINCT instance, database, relation, snapshot_ts, pid, no, next_ts FROM lock_snapshot JOIN t USING (instance, snapshot_ts)
+  WHERE relation IS NOT NULL AND NOT granted),
+g AS (SELECT *, no - dense_rank() OVER (PARTITION BY instance, database, relation ORDER BY no) AS run,
+  count(*) OVER (PARTITION BY instance, database, relation, no) AS waiting FROM l)
+SELECT instance, database, relation, min(snapshot_ts) AS started_at, max(snapshot_ts) AS last_seen_at,
+  nullif(max(coalesce(next_ts, 'infinity')), 'infinity') AS cleared_at, epoch_us(max(snapshot_ts)) - epoch_us(min(snapshot_ts)) AS length_us,
+  count(DISTINCT no)::BIGINT AS snapshots, count(DISTINCT pid)::BIGINT AS waiters, max(waiting)::BIGINT AS peak_waiters
+FROM g GROUP BY instance, database, relation, run
+"""

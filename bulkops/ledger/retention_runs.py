@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from bulkops.functions import expired
 from bulkops.jobs.maintenance import backup_rows, drop_expired_partitions, restore_rows
+from bulkops.jobs.policies import RetentionPolicy, run_policies
 from bulkops.jobs.retention import run_retention
 from bulkops.jobs.table import MaintainedTable
 from bulkops.ledger import tables
 from bulkops.ledger.common import (
     AUDIT_KEY,
     AUDIT_TIME,
+    CUTOFF,
     DELETE_BATCH,
     GENERATED_DELETE_BATCH,
     PAUSE_SECONDS,
@@ -198,3 +200,36 @@ UNION ALL SELECT 'deleted_unexpired', 0::BIGINT
 UNION ALL SELECT 'kept_expired', 0::BIGINT
 UNION ALL SELECT 'inserted', 0::BIGINT
 """
+
+
+#: Held keys, snapshots and logs are kept for a shorter time than the audit trail.
+RECENT_CUTOFF = "2026-05-08 00:00:00"
+POLICIES = (
+    RetentionPolicy("audit_record", "created_at", CUTOFF),
+    RetentionPolicy("transaction_update_queue", "updated_at", RECENT_CUTOFF, only="status = 'done'"),
+    RetentionPolicy("key_arrivals", "arrived_at", RECENT_CUTOFF),
+    RetentionPolicy("held_keys", "released_at", RECENT_CUTOFF),
+    RetentionPolicy("session_snapshot", "snapshot_ts", RECENT_CUTOFF),
+    RetentionPolicy("lock_snapshot", "snapshot_ts", RECENT_CUTOFF),
+    RetentionPolicy("batch_run_log", "started_at", RECENT_CUTOFF),
+)
+BATCH_SECONDS = 600
+
+
+def ledger_retention_run(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Expire the rows of all ledger tables by policy; queue entries go only once done.
+
+    With a work folder the tables stay there, and the next run goes on with them.
+    """
+    return run_policies(
+        spark, POLICIES, lambda name: load(spark, data_dir, name), work or workspace(spark, "retention-policies"), DELETE_BATCH, PAUSE_SECONDS,
+        timeout=BATCH_SECONDS,
+    )
+
+
+LEDGER_RETENTION_RUN_SQL = " UNION ALL ".join(
+    f"""SELECT '{p.table}' AS table_name, count(*)::BIGINT AS rows_before, count(*) FILTER (WHERE gone)::BIGINT AS rows_deleted,
+  count(*) FILTER (WHERE NOT gone)::BIGINT AS rows_after, min({p.time}) FILTER (WHERE NOT gone) AS oldest_kept
+FROM (SELECT *, coalesce({p.time} < TIMESTAMPTZ '{p.cutoff}+00' AND ({p.only}), false) AS gone FROM {p.table})"""
+    for p in POLICIES
+)

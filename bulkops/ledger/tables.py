@@ -1,6 +1,6 @@
 """Maintained copies of the ledger exports, partitioned for batch work.
 
-* transaction_log and the work queue by key range (``floor(id / 100000)``), sorted by id,
+* transaction_log and the work queue by key range (``floor(id / width)``), sorted by id,
   so a range batch rewrites one or two partitions;
 * audit_record by UTC month or day of ``created_at``, sorted by
   ``(created_at, audit_record_id)``: months for expiring whole partitions, days for
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bulkops.jobs.fs import bytes_under
 from bulkops.jobs.table import MaintainedTable
-from bulkops.ledger.common import AUDIT_KEY, AUDIT_TIME, KEY_RANGE_WIDTH, load
+from bulkops.ledger.common import AUDIT_KEY, AUDIT_TIME, BACKFILL_BATCH, KEY_RANGE_WIDTH, load
 from bulkops.operators.checks import floor_div
 from bulkops.plans.ranks import month_of, period_of
 from bulkops.session import table_name
@@ -25,22 +25,23 @@ from bulkops.sources.readers import export_path
 
 # Size above which a time partition is split finer (months into days).
 TARGET_PARTITION_BYTES = 1 << 30
+# A batch rewrites the partitions it touches, so even a small table is cut into a few.
+LEAST_PARTITIONS = 16
 
 
 def key_width_for(df: DataFrame, key: str, data_bytes: int) -> int:
-    """Width of key-range partitions that hold about ``TARGET_PARTITION_BYTES`` each.
+    """Width of key-range partitions: ``LEAST_PARTITIONS`` over the key span, or more so that each
+    holds at most about ``TARGET_PARTITION_BYTES``.
 
-    The key span is taken between the 1st and 99th percentiles (one approximate
-    aggregation), so a few outlying keys near the ends of the ``bigint`` range do not
-    stretch it; the width never goes below ``KEY_RANGE_WIDTH``. Small tables keep the
-    minimum width without reading any data.
+    The span is taken between the 1st and 99th percentiles (one approximate aggregation), so a few
+    outlying keys near the ends of the ``bigint`` range do not stretch it. A partition is at least
+    one backfill batch wide.
     """
-    parts = math.ceil(data_bytes / TARGET_PARTITION_BYTES)
-    if parts <= 1:
-        return KEY_RANGE_WIDTH
-    lo, hi = df.agg(F.percentile_approx(F.col(key), [0.01, 0.99], 10_000).alias("q")).first()["q"]
-    span = (int(hi) - int(lo)) / 0.98
-    return max(KEY_RANGE_WIDTH, math.ceil(span / parts))
+    parts = max(LEAST_PARTITIONS, math.ceil(data_bytes / TARGET_PARTITION_BYTES))
+    found = df.agg(F.percentile_approx(F.col(key), [0.01, 0.99], 10_000).alias("q")).first()["q"]
+    if not found:
+        return BACKFILL_BATCH
+    return max(BACKFILL_BATCH, math.ceil((int(found[1]) - int(found[0])) / 0.98 / parts))
 
 
 def key_range_table(

@@ -11,7 +11,7 @@ import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bulkops.functions import head_text, micros_between
@@ -176,3 +176,61 @@ def stale_holds(holds: DataFrame, now: Column, older_than_hours: int = 24) -> Da
         "holder",
         micros_between(now, F.col("held_since")).alias("held_for_us"),
     )
+
+
+def lock_impact(locks: DataFrame, sessions: DataFrame, maintenance: str) -> DataFrame:
+    """Which applications wait behind locks of the application ``maintenance``, per relation.
+
+    A session is impacted when it waits for a lock on a relation on which, in the same snapshot, a
+    maintenance session with another pid holds one. Whether another pid holds it is read from the
+    smallest and largest holding pid, so waiters and holders are never paired.
+
+    Columns: instance, application_name, relation, waits (distinct sessions and snapshots),
+    snapshots, max_query_us (the longest running query among the impacted sessions).
+    """
+    place = [*SNAP, "relation"]
+    sessions = sessions.groupBy(*SESSION_KEY, "application_name").agg(F.min("query_start").alias("query_start"))
+    met = locks.where(F.col("relation").isNotNull()).select(*SESSION_KEY, "relation", "granted").distinct().join(sessions, SESSION_KEY)
+    own = F.col("application_name") == maintenance
+    holders = met.where(own & F.col("granted")).groupBy(*place).agg(F.min("pid").alias("low"), F.max("pid").alias("high"))
+    waits = met.where(~own & ~F.col("granted")).join(holders, place).where("low <> pid or high <> pid")
+    group = ["instance", "application_name", "relation"]
+    per_snapshot = waits.groupBy(*group, "snapshot_ts").agg(
+        F.count(F.lit(1)).alias("waits"), F.max(micros_between("snapshot_ts", "query_start")).alias("query_us")
+    )
+    return per_snapshot.groupBy(*group).agg(
+        F.sum("waits").alias("waits"), F.count(F.lit(1)).alias("snapshots"), F.max("query_us").alias("max_query_us")
+    )
+
+
+def lock_wait_episodes(locks: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Unbroken series of snapshots in which a relation is waited for, with start, end and length.
+
+    The snapshots of an instance are numbered; an episode is a run of consecutive numbers. Locks
+    without a relation are left out, a null database is a value like others, and repeated rows
+    change nothing.
+    """
+    times = locks.select(*SNAP).union(sessions.select(*SNAP)).distinct()
+    # One row per snapshot of an instance, however many sessions or locks it holds.
+    in_order = Window.partitionBy("instance").orderBy("snapshot_ts")
+    times = times.withColumns({"no": F.row_number().over(in_order), "next_ts": F.lead("snapshot_ts").over(in_order)})
+    relation = ["instance", "database", "relation"]
+    waited = locks.where(F.col("relation").isNotNull() & ~F.col("granted")).groupBy(*relation, "snapshot_ts").agg(F.collect_set("pid").alias("pids"))
+    run = F.col("no") - F.row_number().over(Window.partitionBy(*relation).orderBy("no"))
+    waiters = waited.join(times, SNAP).withColumn("run", run).select("*", F.size("pids").alias("waiting"), F.explode("pids").alias("pid"))
+    per_pid = waiters.groupBy(*relation, "run", "pid").agg(
+        F.min(F.struct("snapshot_ts", "no")).alias("first"), F.max(F.struct("snapshot_ts", "no", "next_ts")).alias("last"), F.max("waiting").alias("peak")
+    )
+    episodes = per_pid.groupBy(*relation, "run").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.count(F.lit(1)).alias("waiters"), F.max("peak").alias("peak")
+    )
+    return episodes.select(
+        *relation,
+        F.col("first.snapshot_ts").alias("started_at"),
+        F.col("last.snapshot_ts").alias("last_seen_at"),
+        F.col("last.next_ts").alias("cleared_at"),
+        micros_between("last.snapshot_ts", "first.snapshot_ts").alias("length_us"),
+        (F.col("last.no") - F.col("first.no") + 1).cast("long").alias("snapshots"),
+        "waiters",
+        F.col("peak").cast("long").alias("peak_waiters"),
+    )

@@ -48,6 +48,8 @@ CASES = {
     "monitor_snapshot_summary": (monitoring.monitor_snapshot_summary, monitoring.MONITOR_SNAPSHOT_SUMMARY_SQL),
     "blocking_pairs": (monitoring.blocking_pairs, monitoring.BLOCKING_PAIRS_SQL),
     "blocking_chain_depth": (monitoring.blocking_chain_depth, monitoring.BLOCKING_CHAIN_DEPTH_SQL),
+    "maintenance_lock_impact": (monitoring.maintenance_lock_impact, monitoring.MAINTENANCE_LOCK_IMPACT_SQL),
+    "lock_wait_episodes": (monitoring.lock_wait_episodes, monitoring.LOCK_WAIT_EPISODES_SQL),
     "stale_holds": (monitoring.stale_holds, monitoring.STALE_HOLDS_SQL),
     "batch_progress": (runs.batch_progress, runs.BATCH_PROGRESS_SQL),
     "run_summary": (runs.run_summary, runs.RUN_SUMMARY_SQL),
