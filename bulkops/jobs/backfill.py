@@ -9,13 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bulkops.functions import fill_target
+from bulkops.functions import any_pending, fill_target
 from bulkops.jobs.runlog import RunLog
 from bulkops.jobs.runner import BatchOutcome, run_batches
 from bulkops.jobs.table import MaintainedTable
 from bulkops.operators.backfill import changes_row
 from bulkops.operators.reports import backfill_stats
-from bulkops.plans.ranges import batch_manifest, validate_size
+from bulkops.plans.ranges import batch_manifest, range_batches, validate_size
 from bulkops.session import new_run_id
 
 Pairs = Sequence[tuple[str, str]]
@@ -60,6 +60,7 @@ def apply_range_manifest(
     operation: str,
     last_batch_no: int | None = None,
     timeout: float | None = None,
+    stop_if: Callable | None = None,
 ) -> RunLog:
     """Apply a reviewed manifest of key ranges (``batch_no, from_id, to_id``) to a key-range
     partitioned table, in ``batch_no`` order, one committed batch at a time.
@@ -91,7 +92,7 @@ def apply_range_manifest(
 
     run_batches(
         spark, manifest.orderBy("batch_no").toLocalIterator(prefetchPartitions=True), apply, log, run_id, operation, pause,
-        last_batch_no=last_batch_no, timeout=timeout,
+        last_batch_no=last_batch_no, timeout=timeout, stop_if=stop_if,
     )
     return log
 
@@ -148,6 +149,51 @@ def run_backfill(
     return Run(run_id, manifest_path, log, stats_path, applied)
 
 
+def unlike_plan(batch, outcome: BatchOutcome) -> str | None:
+    """The stop criterion of a watched backfill: a batch changed other than the planned number of rows."""
+    if outcome.rows_changed != batch["expected_rows"]:
+        return f"rows_changed {outcome.rows_changed}, expected {batch['expected_rows']}"
+    return None
+
+
+def run_watched_backfill(
+    table: MaintainedTable, key: str, pairs: Pairs, batch_sizes: tuple[int, int], pause: float, work_dir: str, timeout: float | None = None
+) -> DataFrame:
+    """Backfill under a stop criterion, then go on around what caused the stop, in smaller batches.
+
+    The first run ends after the first batch that changes fewer rows than planned. The pending
+    rows that no fill can change are then written to ``<work_dir>/exceptions``, and a second run
+    fills all others. It takes the table from storage as a new session would. Each run writes its
+    plan before its first change and keeps its own log.
+
+    Columns: run_no, batch_no, from_id, to_id, expected_rows, rows_changed, stopped.
+    """
+    for size in batch_sizes:
+        validate_size(size, pause)
+    spark, reports = table.spark, []
+    for run_no, (size, where) in enumerate(zip(batch_sizes, (any_pending(pairs), changes_row(pairs))), 1):
+        run_id = new_run_id(f"backfill-{run_no}")
+        plan_path = os.path.join(work_dir, "manifests", run_id)
+        range_batches(table.data(), key, where, size).write.parquet(plan_path)
+        plan = spark.read.parquet(plan_path)
+        log = apply_range_manifest(
+            table, plan, key, fill_change(pairs), pause, work_dir, table.key_width, run_id, "backfill", timeout=timeout, stop_if=unlike_plan
+        )
+        stop = log.stopped()
+        done = log.read().where("status = 'ok'").select("batch_no", "rows_changed")
+        reports.append(
+            plan.join(done, "batch_no").select(
+                F.lit(run_no).cast("long").alias("run_no"), "batch_no", "from_id", "to_id", "expected_rows", "rows_changed",
+                (F.col("batch_no") == F.lit(stop["batch_no"] if stop else -1)).alias("stopped"),
+            )
+        )
+        if not stop or run_no == 2:
+            break
+        table.data().where(any_pending(pairs) & ~changes_row(pairs)).write.parquet(os.path.join(work_dir, "exceptions"))
+        table = MaintainedTable.reopen(spark, f"{table.name}_resumed", table.root, table.partition_of)
+    return reports[0] if len(reports) == 1 else reports[0].unionByName(reports[1])
+
+
 def rebuild_and_swap(table: MaintainedTable, change, backup_name: str, new_root: str) -> MaintainedTable:
     """Write ``change`` of the whole table as a new table and swap it in under the old name.
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bulkops.jobs.fs import exists
+from bulkops.jobs.fs import exists, write_text
 from bulkops.sources.schemas import BATCH_RUN_LOG
 
 
@@ -69,6 +70,16 @@ class RunLog:
         )
         row.write.mode("append").parquet(self.path)
 
+    def stop(self, run_id: str, batch_no: int, reason: str) -> None:
+        """Record why a run ended before its plan did, in a small file beside the log."""
+        write_text(self.spark, f"{self.path}-stopped", json.dumps({"run_id": run_id, "batch_no": batch_no, "reason": reason}))
+
+    def stopped(self) -> dict | None:
+        """The run, batch and reason of such a stop."""
+        if not exists(self.spark, f"{self.path}-stopped"):
+            return None
+        return json.loads(self.spark.read.text(f"{self.path}-stopped").first()["value"])
+
     def read(self) -> DataFrame:
         """The logged rows; empty when the run applied no batch. Pointed at a folder of
         several runs' logs, it reads them all, ready for the run reports."""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bulkops.jobs.fs import bytes_under
+from bulkops.jobs.keyed_layout import matches, store_by_key
 from bulkops.jobs.maintenance import compact, remove_dirs
 from bulkops.ledger import tables
 from bulkops.ledger.common import load
@@ -187,3 +189,28 @@ q AS ({_outcomes_sql(
 )})
 SELECT table_name, outcome, count(*)::BIGINT AS rows FROM (FROM l UNION ALL FROM a UNION ALL FROM q) GROUP BY ALL
 """
+
+
+#: Bytes of transaction_log per bucket of the keyed layout, and the least number of buckets.
+BUCKET_BYTES = 256 * 1024 * 1024
+LEAST_BUCKETS = 8
+
+
+def keyed_layout_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store transaction_log, its queue and the arriving keys in buckets by key, and match them in place."""
+    keys = {"transaction_log": "id", "transaction_update_queue": "id", "key_arrivals": "key_id"}
+    buckets = max(LEAST_BUCKETS, math.ceil(bytes_under(spark, export_path(data_dir, "transaction_log")) / BUCKET_BYTES))
+    names = store_by_key(spark, {name: (load(spark, data_dir, name), key) for name, key in keys.items()}, buckets, workspace(spark, "keyed-layout"))
+    log = spark.table(names["transaction_log"])
+    found = [
+        matches(spark.table(names[name]), key, log, "id").select(F.lit(name).alias("table_name"), "rows", "keys", "matched_rows")
+        for name, key in keys.items()
+    ]
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
+KEYED_LAYOUT_LOAD_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, count(*)::BIGINT AS rows, count(DISTINCT {key})::BIGINT AS keys,
+  count(*) FILTER (WHERE {key} IN (SELECT id FROM transaction_log))::BIGINT AS matched_rows FROM {name}"""
+    for name, key in (("transaction_log", "id"), ("transaction_update_queue", "id"), ("key_arrivals", "key_id"))
+)
