@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from bulkops.llm.common import keep_rows, row_key, staged
 from bulkops.llm.components import connected_components
-from bulkops.llm.shingles import mix, shingle_sets
+from bulkops.llm.shingles import mix, shingle_sets, small_batches
 
 #: A link at the threshold similarity goes unseen with a probability of about
 #: ``2 * (1 - 0.75 ** BAND_WIDTH) ** BANDS``, 0.0005; at a similarity of 0.85, 0.000005.
@@ -47,7 +47,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rng = np.random.default_rng(75)
     factor, shift = rng.integers(1, 1 << 63, (2, n), dtype=np.uint64)
     factor |= np.uint64(1)
-    for batch in batches:
+    for batch in small_batches(batches):
         sets = shingle_sets(batch.column("text"))
         sizes = np.array([len(s) for s in sets], dtype=np.int64)
         low = np.zeros((len(sets), n), np.uint64)
@@ -71,7 +71,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         texts = [batch.column(c).dictionary_encode() for c in ("text_a", "text_b")]
         sets = [shingle_sets(t.dictionary) for t in texts]
         same = np.zeros(len(batch), dtype=bool)
@@ -89,7 +89,7 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
 
 def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << COUNT_BITS, np.int64)
-    for batch in batches:
+    for batch in small_batches(batches):
         for s in shingle_sets(batch.column("text")):
             np.add.at(counts, _slots(s), 1)
     used = np.flatnonzero(counts)
@@ -108,7 +108,7 @@ def _rare_shingles(spark: SparkSession, texts: DataFrame) -> DataFrame:
     shared = spark.sparkContext.broadcast(counts)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = shingle_sets(batch.column("text"))
             sizes = np.array([len(s) for s in sets], np.int64)
             taken = sizes + 1 + (-SIMILARITY_PERCENT * sizes) // 100
@@ -191,6 +191,23 @@ def _merged_groups(spark: SparkSession, pairs: DataFrame, texts: DataFrame, root
     return merged.select(F.col("node").alias("root"), F.col("root").alias("merged"))
 
 
+def _table_keys(spark: SparkSession, classes: DataFrame) -> DataFrame:
+    """The table keys (node, key) of every class that may share one with another class.
+
+    Two classes only meet in a table if they have both of its bands in common. So the bands are
+    compared first, and only those that several classes have are combined into keys.
+    """
+    sides = [F.struct(F.lit(side * BANDS + i).alias("place"), F.col(name)[i].alias("band")) for side, name in enumerate(("left", "right")) for i in range(BANDS)]
+    bands = classes.select("node", F.explode(F.array(*sides)).alias("b")).select("node", F.xxhash64("b.place", "b.band").alias("band"), F.col("b.place").alias("place"))
+    several = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("band")
+    # A merge join at every size: the shared bands grow with the corpus.
+    common = staged(spark, bands.join(several.hint("merge"), "band", "left_semi"), "shared-bands")
+    own = common.groupBy("node").agg(F.collect_list(F.struct("place", "band")).alias("bands"))
+    left, right = F.filter("bands", lambda b: b["place"] < BANDS), F.filter("bands", lambda b: b["place"] >= BANDS)
+    keys = F.flatten(F.transform(left, lambda x: F.transform(right, lambda y: F.xxhash64(x["band"], y["band"]))))
+    return staged(spark, own.select("node", F.explode(keys).alias("key")), "table-keys")
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document with the smallest id it is linked to, directly or through others.
 
@@ -212,10 +229,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
         .select(F.monotonically_increasing_id().alias("node"), *set_key, "min_id", "own.*"),
         "shingle-classes",
     )
-    keys = [F.xxhash64(F.lit(i * BANDS + j), F.col("left")[i], F.col("right")[j]) for i in range(BANDS) for j in range(BANDS)]
-    placed = classes.select("node", F.explode(F.array(*keys)).alias("key"))
+    placed = _table_keys(spark, classes)
     shared = placed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    met = placed.join(shared, "key")
+    met = placed.join(shared.hint("merge"), "key")
     pairs = staged(
         spark,
         met.select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("node").alias("b")), F.struct(F.col("node").alias("a"), F.col("high").alias("b")))).alias("p"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 
 SHINGLE_WORDS = 5
 #: Texts are hashed in slices of about this many bytes, so memory follows the longest text.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _U = np.uint64
 _rng = np.random.default_rng(20240229)
@@ -78,6 +78,13 @@ def byte_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tup
         lo = hi
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that only the shingles of a few texts are held at once."""
+    for batch in batches:
+        for lo in range(0, len(batch), rows):
+            yield batch.slice(lo, rows)
+
+
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """For each text its sorted distinct shingle hashes; null and blank texts have none.
 
