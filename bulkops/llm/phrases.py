@@ -6,7 +6,8 @@ its false positives cost time, not correctness.
 
 Inside a task, counts lie in a HAT-trie: hash tables of phrases that burst into one table per slot
 of the next word's id once they are full. When the trie outgrows its bound, its largest subtrees
-leave as sorted runs. Runs that open with the same two words meet in one partition and are merged.
+leave as sorted runs, one per phrase head (all words but the last). Runs of the same head meet in
+one partition and are merged; a common head has at most one entry per task and following word.
 """
 
 from __future__ import annotations
@@ -37,12 +38,13 @@ SLICE_BYTES = 1 << 21
 FILTER_BITS = 1 << 27
 
 _SLOTS = 256
+_SPREAD = 1 << 12
 _ID = 4
 _PLACE = np.random.default_rng(11).integers(1, 1 << 63, MAX_WORDS, dtype=np.uint64) | np.uint64(1)
 _LOWER = bytes(
     ord(".") if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c for c in range(256)
 )
-_COUNTS = "lang string, opening string, phrase string, code long, n long"
+_RUNS = "lang string, head string, words array<string>, counts array<int>"
 
 
 class HatTrie:
@@ -137,7 +139,7 @@ class _Counter:
             whole &= ids[k : k + n] > 0
         if self.frequent is not None:
             hashes = np.array(self.vocabulary.hashes, np.uint64)[ids]
-            at = _codes(hashes, self.length - 1, lang) % np.uint64(FILTER_BITS)
+            at = _codes(hashes, self.length - 1, lang) & np.uint64(FILTER_BITS - 1)
             known = (self.frequent[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
             whole &= known[:n] & known[1 : n + 1]
         return np.flatnonzero(whole)
@@ -151,7 +153,7 @@ class _Counter:
             total += len(starts)
             self._add(lang, ids, starts)
             # The next slice goes on with the words that may open a phrase reaching into it.
-            before = tokens[len(tokens) - self.length + 1 :]
+            before = tokens[max(0, len(tokens) - self.length + 1) :]
             if len(self.vocabulary) > VOCABULARY:
                 yield from self.flush()
             elif sum(map(len, self.tries.values())) > TRIE_ENTRIES:
@@ -159,7 +161,8 @@ class _Counter:
                     for run in trie.spill(len(trie) // 2):
                         yield self._run(name, run)
         if self.length == 1 and total:
-            yield _rows([lang], [""], [""], [0], [total])
+            for n in _int_parts(total):
+                yield _rows([lang], pa.array([""]), pa.array([0, 1], pa.int32()), pa.array([""]), pa.array([n], pa.int32()))
 
     def _add(self, lang: str, ids: np.ndarray, starts: np.ndarray) -> None:
         if not len(starts):
@@ -176,17 +179,25 @@ class _Counter:
             add(packed[i * size : (i + 1) * size], n)
 
     def _run(self, lang: str, run: dict[bytes, int]) -> pa.RecordBatch:
-        """A subtree as rows sorted by phrase."""
-        ids = np.frombuffer(b"".join(run), ">u4").reshape(-1, self.length).astype(np.int64)
-        hashes = np.array(self.vocabulary.hashes, np.uint64)
-        total = np.full(len(ids), xxh64_intdigest(lang.encode()), np.uint64)
-        for k in range(self.length):
-            total += hashes[ids[:, k]] * _PLACE[k]
+        """A subtree as one row per head, with the words that follow it and their counts."""
+        phrases = sorted(run)
+        ids = np.frombuffer(b"".join(phrases), ">u4").reshape(-1, self.length).astype(np.int64)
+        counts = np.fromiter(map(run.__getitem__, phrases), np.int32, len(phrases))
         words = self.vocabulary.words
-        phrases = [[words[i] for i in p] for p in ids.tolist()]
-        rows = sorted(zip((b" ".join(p) for p in phrases), (b" ".join(p[:2]) for p in phrases), mix(total).view(np.int64).tolist(), run.values()))
-        phrase, opening, codes, counts = zip(*rows) if rows else ((), (), (), ())
-        return _rows([lang] * len(rows), opening, phrase, codes, counts)
+        if self.length == 1:
+            # Single words have no head; a checksum spreads them over the partitions.
+            spread = np.array(self.vocabulary.hashes, np.uint64)[ids[:, 0]] % np.uint64(_SPREAD)
+            order = np.argsort(spread, kind="stable")
+            ids, counts, spread = ids[order], counts[order], spread[order]
+            starts = np.flatnonzero(np.diff(spread, prepend=np.uint64(_SPREAD)))
+            heads = [b"%d" % n for n in spread[starts].tolist()]
+        else:
+            changes = (ids[1:, :-1] != ids[:-1, :-1]).any(axis=1)
+            starts = np.concatenate(([0], np.flatnonzero(changes) + 1)) if len(ids) else np.empty(0, np.int64)
+            heads = [b" ".join([words[i] for i in p]) for p in ids[starts, :-1].tolist()]
+        lasts = pa.array([words[i] for i in ids[:, -1].tolist()], pa.binary()).cast(pa.string())
+        offsets = pa.array(np.append(starts, len(ids)), pa.int32())
+        return _rows([lang] * len(heads), pa.array(heads, pa.binary()).cast(pa.string()), offsets, lasts, pa.array(counts))
 
     def flush(self) -> Iterator[pa.RecordBatch]:
         for lang, trie in self.tries.items():
@@ -195,11 +206,16 @@ class _Counter:
         self.vocabulary, self.tries = _Vocabulary(), {}
 
 
-def _rows(lang, opening, phrase, code, n) -> pa.RecordBatch:
-    text = lambda values: pa.array(values, pa.binary() if values and isinstance(values[0], bytes) else pa.string()).cast(pa.string())
+def _int_parts(total: int) -> Iterator[int]:
+    while total > 0:
+        yield min(total, 2**31 - 1)
+        total -= 2**31 - 1
+
+
+def _rows(lang: list[str], heads: pa.Array, offsets: pa.Array, words: pa.Array, counts: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [text(lang), text(opening), text(phrase), pa.array(code, pa.int64()), pa.array(n, pa.int64())],
-        names=["lang", "opening", "phrase", "code", "n"],
+        [pa.array(lang, pa.string()), heads, pa.ListArray.from_arrays(offsets, words), pa.ListArray.from_arrays(offsets, counts)],
+        names=["lang", "head", "words", "counts"],
     )
 
 
@@ -217,17 +233,27 @@ def _counted(spark: SparkSession, texts: DataFrame, length: int, frequent: np.nd
                 yield from counter.count(lang, group)
         yield from counter.flush()
 
-    runs = texts.mapInArrow(count, _COUNTS).repartition("lang", "opening")
-    merged = runs.groupBy("lang", "opening", "phrase").agg(F.sum("n").alias("n"), F.first("code").alias("code"))
-    return staged(spark, merged.where(F.col("n") >= MIN_COUNT).drop("opening"), f"phrases-{length}")
+    runs = texts.mapInArrow(count, _RUNS).repartition("lang", "head")
+    each = runs.select("lang", "head", F.explode(F.arrays_zip("words", "counts")).alias("entry")).select("lang", "head", "entry.*")
+    merged = each.groupBy("lang", "head", F.col("words").alias("word")).agg(F.sum("counts").alias("n")).where(F.col("n") >= MIN_COUNT)
+    phrase = F.concat_ws(" ", "head", "word") if length > 1 else F.col("word")
+    return staged(spark, merged.select("lang", phrase.alias("phrase"), "n"), f"phrases-{length}")
+
+
+def _phrase_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        codes = []
+        for lang, phrase in zip(batch.column("lang").to_pylist(), batch.column("phrase").to_pylist()):
+            hashes = np.array([xxh64_intdigest(w) for w in phrase.split(" ")], np.uint64)
+            codes.append(int(_codes(hashes, len(hashes), xxh64_intdigest(lang))[0]) % FILTER_BITS)
+        yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int64())], names=["code"])
 
 
 def _filter(frequent: DataFrame) -> np.ndarray:
     """A bit for the code of every frequent phrase, from bitmaps of 4 KB each."""
-    at = F.pmod(F.col("code"), F.lit(FILTER_BITS))
-    maps = frequent.where("phrase <> ''").groupBy(F.bitmap_bucket_number(at + 1).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(at + 1)).alias("bits")
-    )
+    codes = frequent.where("phrase <> ''").mapInArrow(_phrase_codes, "code long")
+    at = F.col("code") + 1
+    maps = codes.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
     out = np.zeros(FILTER_BITS // 8, np.uint8)
     for row in maps.toArrow().to_pylist():
         bits = np.frombuffer(row["bits"], np.uint8)

@@ -62,7 +62,8 @@ def test_small_bounds_change_no_count(monkeypatch, length):
         counter, out = phrases._Counter(length, None), Counter()
         for batch in [*counter.count("en", texts[:100]), *counter.count("en", texts[100:]), *counter.flush()]:
             for row in batch.to_pylist():
-                out[row["phrase"], row["code"]] += row["n"]
+                for word, n in zip(row["words"], row["counts"], strict=True):
+                    out[row["head"], word] += n
         return out
 
     large = counts()
