@@ -9,6 +9,7 @@ language with the shortest code wins.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -133,10 +134,18 @@ def train_language_model(
         return fit_context_trees({})
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_bytes / len(sizes) / n))])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)
-    samples: dict[str, list[bytes]] = {lang: [] for lang in sizes}
-    for row in rows.where(drawn).collect():
-        samples[row["lang"]].append(row["text"].encode())
-    return fit_context_trees({k: sorted(v) for k, v in samples.items() if v})
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        samples: dict[str, list[bytes]] = {}
+        for batch in batches:
+            for lang, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "text"))):
+                samples.setdefault(lang, []).append(text.encode())
+        trees = fit_context_trees({k: sorted(v) for k, v in samples.items()})
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(trees)], pa.binary())], names=["trees"])
+
+    # Copies of a text count once. One task fits the trees, as the sample is bounded.
+    sample = rows.where(drawn).dropDuplicates(["lang", "text"]).repartition(1)
+    return pickle.loads(sample.mapInArrow(fit, "trees binary").collect()[0]["trees"])
 
 
 def language_of(spark: SparkSession, trees: ContextTrees) -> Callable[[Column], Column]:
