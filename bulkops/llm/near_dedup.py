@@ -100,7 +100,7 @@ def _rare_shingles(spark: SparkSession, texts: DataFrame) -> DataFrame:
     """The rarest shingles of each text, as many as it takes to share one with every linked text.
 
     ``rest`` counts the text's shingles from this one on: the most it can share with a text
-    whose first common shingle this is.
+    whose first common shingle this is. ``before`` is the shingle in front of it, in the same order.
     """
     found = texts.select("text").mapInArrow(_count_shingles, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << COUNT_BITS, np.int64)
@@ -115,17 +115,19 @@ def _rare_shingles(spark: SparkSession, texts: DataFrame) -> DataFrame:
             rare = [s[np.lexsort((s, shared.value[_slots(s)]))[:n]] for s, n in zip(sets, taken)]
             row = np.repeat(np.arange(len(sets)), taken)
             place = np.arange(len(row)) - np.repeat(np.cumsum(taken) - taken, taken)
+            shingles = np.concatenate([np.empty(0, np.uint64), *rare]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     *(batch.column(c).take(pa.array(row)) for c in ("node", "root", "weight")),
                     pa.array(sizes[row]),
                     pa.array(sizes[row] - place),
-                    pa.array(np.concatenate([np.empty(0, np.uint64), *rare]).view(np.int64)),
+                    pa.array(shingles),
+                    pa.array(np.roll(shingles, 1), mask=place == 0),
                 ],
-                names=["node", "root", "weight", "size", "rest", "shingle"],
+                names=["node", "root", "weight", "size", "rest", "shingle", "before"],
             )
 
-    return texts.select("node", "root", "weight", "text").mapInArrow(pick, "node long, root long, weight long, size long, rest long, shingle long")
+    return texts.select("node", "root", "weight", "text").mapInArrow(pick, "node long, root long, weight long, size long, rest long, shingle long, before long")
 
 
 def _pairs_across_groups(rare: DataFrame) -> DataFrame:
@@ -150,6 +152,8 @@ def _pairs_across_groups(rare: DataFrame) -> DataFrame:
             (F.col("x.shingle") == F.col("y.shingle"))
             & (F.col("x.meets_main") == F.col("y.in_main"))
             & (F.col("x.root") != F.col("y.root"))
+            # After a shared shingle this one is not their first, so the pair is already listed.
+            & ~F.coalesce(F.col("x.before") == F.col("y.before"), F.lit(False))
             & (F.col("x.size") <= F.col("y.size"))
             & (F.col("x.size") * 100 >= F.col("y.size") * percent)
             & (F.least("x.rest", "y.rest") * (100 + percent) >= total * percent),
@@ -160,10 +164,13 @@ def _pairs_across_groups(rare: DataFrame) -> DataFrame:
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose texts are similar enough."""
+    """The pairs (a, b) whose texts are similar enough.
+
+    Merge joins at every size, because texts grow with the corpus.
+    """
     return (
-        pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+        pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")).hint("merge"), "b")
+        .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")).hint("merge"), "a")
         .select("a", "b", "text_a", "text_b")
         .mapInArrow(_confirm, "a long, b long")
     )
