@@ -27,10 +27,11 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 #: capital after another letter.
 _TOKEN = re.compile(r"[A-Za-z0-9+/_-]{8,}")
 _ODD_CASE = re.compile(r"[A-Za-z][A-Z]")
-#: After a key word any token of four characters or more can be.
-_AFTER_KEY = re.compile(r"(?:key|pass|pwd|secret|token|auth|credential|bearer)[A-Za-z_]*[^A-Za-z0-9+/_-]{1,8}(?=([A-Za-z0-9+/_-]{4,}))", re.I | re.A)
+#: After a word that names a key any token of four characters or more can be. Each word is read
+#: once, from its start, however long it is.
+_NEXT_TOKEN = re.compile(r"(?<![A-Za-z_])([A-Za-z_]++)[^A-Za-z0-9+/_-]{1,8}(?=([A-Za-z0-9+/_-]{4,}))")
 _WORD_BEFORE = re.compile(r"([A-Za-z_]+)[^A-Za-z]*$")
-_KEYED = re.compile(r"key|pass|pwd|secret|token|auth|credential|bearer", re.I)
+_KEYED = re.compile(r"key|pass|pwd|secret|token|auth|credential|bearer", re.I | re.A)
 BEGIN, INSIDE, OUTSIDE = range(3)
 
 
@@ -46,7 +47,7 @@ def chains(text: str) -> Iterator[list[tuple[int, int]]]:
     """Tokens that may be secrets, together while only a dot or the like stands between them."""
     chain: list[tuple[int, int]] = []
     spans = {m.span() for m in _TOKEN.finditer(text) if not m[0].isalpha() or _ODD_CASE.search(m[0])}
-    spans.update(m.span(1) for m in _AFTER_KEY.finditer(text))
+    spans.update(m.span(2) for m in _NEXT_TOKEN.finditer(text) if _KEYED.search(m[1]))
     for start, end in sorted(spans):
         if chain and not (start - chain[-1][1] == 1 and text[chain[-1][1]] in ".:~"):
             yield chain
@@ -140,8 +141,8 @@ class SecretTagger:
                 best = paths.max(0) + local
         out = [int(best.argmax())]
         for step in reversed(back):
-            out.insert(0, int(step[out[0]]))
-        return out
+            out.append(int(step[out[-1]]))
+        return out[::-1]
 
     def spans(self, text: str) -> list[tuple[int, int, int]]:
         """Tagged secrets as (start, kind, end)."""

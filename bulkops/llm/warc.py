@@ -26,6 +26,8 @@ LEAST_REVISIT_BYTES = 100
 PAGES_PER_FILE = 5_000
 #: Shared payloads are listed to every task while the list is no larger than this.
 BROADCAST_BYTES = 32 << 20
+#: Gzip members are read in parts of this many bytes.
+READ_BYTES = 1 << 17
 RECORD_END = "\r\n\r\n"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _GZIP = b"\x1f\x8b\x08"
@@ -77,38 +79,45 @@ def write_archives(spark: SparkSession, pages: DataFrame, id_col: str = "page_id
     return folder
 
 
-def _parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
-    """The record that starts at ``at`` and where it ends, or None when a check fails."""
-    if not _VERSION.match(data, at):
-        return None
-    body = data.find(b"\r\n\r\n", at)
-    if body < 0:
-        return None
-    lines = data[at:body].split(b"\r\n")[1:]
-    if not all(b":" in x for x in lines):
-        return None
-    headers = {k.decode("latin-1").strip().lower(): v.decode("utf-8", "replace").strip() for k, v in (x.split(b":", 1) for x in lines)}
+def _parse(data: bytes, at: int) -> tuple[dict[str, str] | None, bytes, int]:
+    """The record that starts at ``at`` and where it ends.
+
+    When a check fails there are no headers, and no record starts before the returned place:
+    what lies there are header lines of the failed one.
+    """
+    headers, line = {}, at + 10
+    while (end := data.find(b"\r\n", line)) != line:
+        name, colon, value = data[line : max(end, line)].partition(b":")
+        if not colon:
+            return None, b"", line
+        headers[name.decode("latin-1").strip().lower()] = value.decode("utf-8", "replace").strip()
+        line = end + 2
+    body = line + 2
     size = headers.get("content-length", "")
     if not (size.isascii() and size.isdigit()):
-        return None
-    end = body + 4 + int(size)
-    payload = data[body + 4 : end]
+        return None, b"", body
+    end = body + int(size)
     if data[end : end + 4] != b"\r\n\r\n":
-        return None
+        return None, b"", body
+    payload = data[body:end]
     digest = headers.get("warc-payload-digest", "")
     if digest.startswith("sha256:") and headers.get("warc-type") != "revisit" and hashlib.sha256(payload).hexdigest() != digest[7:]:
-        return None
+        return None, b"", body
     return headers, payload, end + 4
 
 
 def _inflate(data: bytes, at: int) -> tuple[bytes, int] | None:
     """The gzip member that starts at ``at`` and where it ends, or None when it is damaged."""
-    member = zlib.decompressobj(wbits=31)
+    member, content = zlib.decompressobj(wbits=31), []
     try:
-        content = member.decompress(memoryview(data)[at:])
+        while not member.eof and at < len(data):
+            content.append(member.decompress(data[at : at + READ_BYTES]))
+            at += READ_BYTES
+            if not content[0] and not member.eof:
+                return None  # only a false start has so long a header
     except zlib.error:
         return None
-    return (content, len(data) - len(member.unused_data)) if member.eof else None
+    return (b"".join(content), min(at, len(data)) - len(member.unused_data)) if member.eof else None
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, str, dict[str, str] | None, bytes | None]]:
@@ -118,6 +127,8 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str, dict[str, str] | None,
     the member's offset; a damaged part inside a member quarantines the member's place too.
     """
     at, bad = 0, None
+    version = member_at = -1  # where the next ones start, once searched for
+    closed = 0  # no record starts before this place
     while at < len(data):
         found, end = [], at
         if data.startswith(_GZIP, at):
@@ -125,10 +136,10 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str, dict[str, str] | None,
             if member:
                 inner = list(salvage(member[0]))
                 found, end = [(at, member[1] - at, *r[2:]) for r in inner], member[1]
-        else:
-            record = _parse(data, at)
-            if record:
-                found, end = [(at, record[2] - at, "ok", *record[:2])], record[2]
+        elif at >= closed and _VERSION.match(data, at):
+            headers, payload, closed = _parse(data, at)
+            if headers is not None:
+                found, end = [(at, closed - at, "ok", headers, payload)], closed
         if end > at:
             if bad is not None:
                 yield bad, at - bad, "quarantined", None, None
@@ -137,8 +148,12 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str, dict[str, str] | None,
             at = end
             continue
         bad = at if bad is None else bad
-        version, member_at = _VERSION.search(data, at + 1), data.find(_GZIP, at + 1)
-        at = min(x for x in (version.start() if version else len(data), member_at if member_at >= 0 else len(data)))
+        if version < max(at + 1, closed):
+            match = _VERSION.search(data, max(at + 1, closed))
+            version = match.start() if match else len(data)
+        if member_at <= at:
+            member_at = data.find(_GZIP, at + 1) % (len(data) + 1)  # none: the end
+        at = min(version, member_at)
     if bad is not None:
         yield bad, len(data) - bad, "quarantined", None, None
 
