@@ -13,6 +13,7 @@ from bulkops.jobs.backfill import Run
 from bulkops.jobs.runlog import RunLog
 from bulkops.jobs.runner import BatchOutcome, run_batches
 from bulkops.jobs.table import MaintainedTable
+from bulkops.operators.checks import check_delete_conditions, refuse_unsafe_delete
 from bulkops.operators.reports import retention_stats
 from bulkops.plans.ranges import validate_size
 from bulkops.plans.ranks import EMPTY_RETENTION, retention_batches
@@ -56,6 +57,7 @@ def run_retention(
     operation: str = "retention",
     timeout: float | None = None,
     period: str = "month",
+    condition: Column | None = None,
 ) -> Run:
     """Delete expired rows oldest first in batches of ``batch_size`` distinct keys.
 
@@ -64,9 +66,15 @@ def run_retention(
     bound from the month partitions between the batch's first and last time; a
     partition left empty is dropped. Replaying a batch deletes nothing more, and
     calling the job again plans only what is still expired.
+
+    With a ``condition`` only the expired rows that it selects are deleted. A condition that
+    also selects fresh rows is refused before anything is planned or written.
     """
     validate_size(batch_size, pause)
     spark = table.spark
+    chosen = F.lit(True) if condition is None else F.coalesce(condition, F.lit(False))
+    if condition is not None:
+        refuse_unsafe_delete(check_delete_conditions(table.data(), expired(time, cutoff), {"condition": condition}), "condition")
     run_id = run_id or new_run_id(operation)
     manifest_path = os.path.join(work_dir, "manifests", run_id)
     if held is not None:
@@ -74,7 +82,7 @@ def run_retention(
         held_path = os.path.join(work_dir, "held", run_id)
         held.select("key_id").distinct().write.parquet(held_path)
         held = spark.read.parquet(held_path)
-    retention_manifest(table.data(), time, key, cutoff, batch_size, held).write.parquet(manifest_path)
+    retention_manifest(table.data().where(chosen), time, key, cutoff, batch_size, held).write.parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)
     if noop_when_empty and manifest.isEmpty():
         manifest_path = os.path.join(work_dir, "manifests", f"{run_id}-noop")
@@ -90,7 +98,7 @@ def run_retention(
         first = period_label(batch["first_micros"], period)
         last = period_label(batch["last_micros"], period)
         touched = sorted(p for p in existing if first <= p <= last)
-        gone = expired(time, cutoff) & up_to_bound(time, key, batch["last_micros"], batch["last_key"])
+        gone = expired(time, cutoff) & up_to_bound(time, key, batch["last_micros"], batch["last_key"]) & chosen
 
         def transform(part: DataFrame) -> DataFrame:
             if held_flags is None:

@@ -229,6 +229,18 @@ def test_retention_keeps_null_and_cutoff_rows_and_drops_empty_months(spark):
     assert [(r["keys"], r["rows_changed"], r["last_key"]) for r in report] == [(2, 2, 2), (2, 3, 3)]
 
 
+def test_retention_refuses_a_condition_that_selects_fresh_rows(spark):
+    work = _work(spark)
+    df = _audit_rows(spark)
+    table = _monthly(spark, df, work)
+    cutoff = instant("2026-04-07 00:00:00")
+    with pytest.raises(ValueError, match="fresh rows"):
+        run_retention(table, "created_at", "audit_record_id", cutoff, 2, 0.0, work, condition=F.col("created_at") <= cutoff)
+    assert table.data().count() == df.count()
+    run_retention(table, "created_at", "audit_record_id", cutoff, 2, 0.0, work, condition=(F.col("created_at") < cutoff) & (F.col("actor") == "f"))
+    assert _same(table.data().select("audit_record_id"), df.where("audit_record_id <> 7").select("audit_record_id"))
+
+
 def test_retention_skips_held_keys(spark):
     work = _work(spark)
     table = _monthly(spark, _audit_rows(spark), work)
