@@ -248,8 +248,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
         "candidates",
     )
     involved = staged(spark, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(classes.select("node", "row_key"), "node"), "compared-classes")
-    # Copies of one row give equal texts; one of them is enough.
-    texts = rows.select("row_key", "text").join(involved, "row_key").dropDuplicates(["node"]).select("node", "text")
+    # Copies of one row give equal texts; one of them is enough. All texts are shuffled here, once.
+    texts = rows.select("row_key", "text").join(involved.hint("merge"), "row_key").dropDuplicates(["node"]).select("node", "text")
+    texts = staged(spark, texts, "compared-texts")
     roots = connected_components(spark, _links(pairs, texts))
     merged = _merged_groups(spark, pairs, texts, roots)
     grouped = classes.select("node", *set_key, "min_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
