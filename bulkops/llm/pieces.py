@@ -1,15 +1,16 @@
 """SentencePiece encoding and decoding as a shortest path through a finite-state transducer.
 
-The transducer composes the model's normaliser, its pieces and the byte fallback. Its states
-are pieces: an arc from one piece to the next weighs nothing when byte-pair merging would
-leave just these two side by side, and infinitely much otherwise. Exactly one path through
-the composition with an input then has a finite tropical weight, and it is the sequence that
-the merges produce. Arcs are tried longest piece first, so the path is found almost without
-turning back. Characters outside the vocabulary leave as their UTF-8 bytes.
+The transducer composes the model's normaliser, its pieces and the byte fallback. Composed with
+an input it is a lattice over the places between characters. An arc spans a piece, or a single
+character outside the vocabulary, which leaves as its UTF-8 bytes. In the tropical semiring
+(minimum of sums) an arc weighs nothing when byte-pair merging would leave its piece beside the
+one before it, and infinitely much otherwise. One forward pass finds the least sum to every
+place; the path to the last place is the sequence that the merges produce.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -53,7 +54,7 @@ class PieceTransducer:
         line = "" if any("\n" in p for p in self.ids) else "\n"
         self.parts = re.compile(f"{SPACE}+[^{SPACE}{line}]*|[^{SPACE}{line}]+" + ("|\n+" if line else ""))
         self.words: dict[str, bytes] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.weights: dict[tuple[str, str], float] = {}
 
     def _bytes_of(self, piece) -> bytes:
         if piece.type == _BYTE:
@@ -62,53 +63,56 @@ class PieceTransducer:
 
     def _merged(self, text: str) -> list[str]:
         """Byte-pair merging of a short string: best score first, leftmost among equals."""
+        score, never = self.scores.get, -math.inf
         out = list(text)
-        while len(out) > 1:
-            best = max(range(len(out) - 1), key=lambda i: (self.scores.get(out[i] + out[i + 1], float("-inf")), -i))
-            if out[best] + out[best + 1] not in self.scores:
-                break
-            out[best : best + 2] = [out[best] + out[best + 1]]
+        joined = [score(a + b, never) for a, b in zip(out, out[1:])]
+        while joined and (best := max(joined)) > never:
+            i = joined.index(best)
+            out[i : i + 2] = [out[i] + out[i + 1]]
+            del joined[i]
+            if i:
+                joined[i - 1] = score(out[i - 1] + out[i], never)
+            if i < len(joined):
+                joined[i] = score(out[i] + out[i + 1], never)
         return out
 
-    def _allowed(self, before: str, piece: str) -> bool:
-        key = (before, piece)
-        known = self.pairs.get(key)
-        if known is None:
-            if len(self.pairs) >= REMEMBERED:
-                self.pairs.clear()
-            known = self.pairs[key] = self._merged(before + piece) == [before, piece]
-        return known
+    def _weight(self, before: str, piece: str) -> float:
+        """Weight of the arc of ``piece`` after ``before``: 0, or infinite where merging would join or cut them."""
+        if len(self.weights) >= REMEMBERED:
+            self.weights.clear()
+        weight = self.weights[before, piece] = 0.0 if self._merged(before + piece) == [before, piece] else math.inf
+        return weight
 
     def _path(self, part: str) -> list[int]:
-        ids, pairs, reach = self.whole, self.pairs, self._reach
-        path: list[str] = []
-        tried = [reach(part, 0)]
-        at = 0
-        while at < len(part):
-            before = path[-1] if path and path[-1] in ids else ""
-            for size in range(tried[-1], 0, -1):
-                piece = part[at : at + size]
-                if piece not in ids:
-                    if size == 1 and piece not in self.ids:
-                        break  # byte fallback
-                    continue
-                if not before:
-                    break
-                allowed = pairs.get((before, piece))
-                if allowed or allowed is None and self._allowed(before, piece):
-                    break
-            else:  # no finite arc: turn back
-                tried.pop()
-                at -= len(path.pop())
+        """Ids on the shortest path through the lattice of one part.
+
+        A path with a finite sum to some place is the merged form of the text before it, which is
+        unique. So each place needs only its last arc, a sum of 0 cannot be improved, and the pass
+        is over once the last place has one.
+        """
+        ids, weights, longest, last = self.whole, self.weights, self.longest, len(part)
+        sums = [0.0] + [math.inf] * last
+        arcs = [""] * (last + 1)
+        for at, char in enumerate(part):
+            if not sums[last]:
+                break
+            if char not in ids:  # byte fallback, beside which nothing merges
+                sums[at + 1], arcs[at + 1] = sums[at], char
                 continue
-            tried[-1] = size - 1
-            path.append(piece)
-            at += size
-            tried.append(reach(part, at))
-        return [i for p in path for i in ([ids[p]] if p in ids else [self.bytes[b] for b in p.encode()])]
-
-    def _reach(self, part: str, at: int) -> int:
-        return max(1, min(self.longest.get(part[at : at + 2], 1), len(part) - at))
+            before = arcs[at] if arcs[at] in ids else ""
+            for end in range(min(at + longest.get(part[at : at + 2], 1), last), at, -1):
+                if sums[end] and (piece := part[at:end]) in ids:
+                    weight = weights.get((before, piece)) if before else 0.0
+                    total = sums[at] + (self._weight(before, piece) if weight is None else weight)
+                    if total < sums[end]:
+                        sums[end], arcs[end] = total, piece
+                        if end == last:
+                            break
+        path, at = [], last
+        while at:
+            path.append(arcs[at])
+            at -= len(arcs[at])
+        return [i for p in reversed(path) for i in ([ids[p]] if p in ids else [self.bytes[b] for b in p.encode()])]
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
