@@ -10,6 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 from bulkops.llm.decontamination import drop_contaminated, passages_in
 from bulkops.llm.language import fit_context_trees, keep_languages, language_of
+from bulkops.llm.license_texts import TEXTS
 from bulkops.llm.licenses import WORD, find_licenses
 from bulkops.llm.pieces import PieceTransducer, decoder, encode_documents
 from bulkops.llm.queries import document_licenses, language_of_documents
@@ -111,6 +112,23 @@ def test_licenses_of_odd_texts(spark):
     assert find_licenses(docs(spark, ["x"]).limit(0)).collect() == []
 
 
+def test_whole_license_texts_with_changed_words(spark):
+    """Every template is found with words put in and left out, and not when its words are shuffled."""
+    draw = random.Random(2)
+    texts = []
+    for _, text, key in TEXTS:
+        words, phrase = re.findall(WORD, text.lower()), key.split()
+        at = next(i for i in range(len(words)) if words[i : i + len(phrase)] == phrase)
+        put_in = words[:at] + ["indeed", "so"] + words[at : at + len(phrase)] + ["however"] + words[at + len(phrase) + 2 :]
+        mixed = draw.sample(words, len(words))
+        texts += ["some code " * 40 + text, " ".join(put_in), " ".join(mixed[:60] + phrase + ["x"] * 300 + mixed[60:])]
+    found = {r.id: r for r in find_licenses(docs(spark, texts)).collect()}
+    for i, (label, *_) in enumerate(TEXTS):
+        assert label in found[3 * i].notice_labels and label in found[3 * i + 1].notice_labels, label
+        assert found[3 * i].score == 1
+    assert sum(len(found[3 * i + 2].notice_labels) for i in range(len(TEXTS))) <= 2
+
+
 @pytest.fixture(scope="module")
 def model():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
