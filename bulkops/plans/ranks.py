@@ -60,10 +60,14 @@ def _key_sketch(rows: DataFrame, key: str) -> DataFrame:
     return groups.agg(F.kll_merge_agg_bigint("_s", SKETCH_ITEMS).alias("_sketch"), F.sum("_n").alias("_total"))
 
 
+def _doubles(values: Sequence[float]) -> Column:
+    """An array of many numbers as one constant, which costs one call to the JVM instead of one a number."""
+    return F.split(F.lit(",".join(map(repr, map(float, values)))), ",").cast("array<double>")
+
+
 def _sketch_quantiles(sketch: DataFrame, qs: Sequence[float]) -> list[int]:
     """The sketched keys at the given ranks (0 to 1); no keys give an empty list."""
-    ranks = F.array(*[F.lit(float(q)) for q in qs])
-    row = sketch.where("_total > 0").select(F.kll_sketch_get_quantile_bigint("_sketch", ranks).alias("ids")).first()
+    row = sketch.where("_total > 0").select(F.kll_sketch_get_quantile_bigint("_sketch", _doubles(qs)).alias("ids")).first()
     return list(row["ids"]) if row else []
 
 
@@ -88,7 +92,7 @@ def approx_rank_batches(df: DataFrame, key: str, where: Column, target: int) ->
     first, last = [marks[m][0] for m in at_next[:-1]] + [1.0], [marks[m][-1] for m in at]
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.col(key).cast("double"))
     placed = Bucketizer(splits=[-math.inf, *at[1:], math.inf], inputCol="_k", outputCol="_at").transform(counts) if len(at) > 1 else counts.withColumn("_at", F.lit(0))
-    mark = lambda values: F.get(F.array(*map(F.lit, values)), F.col("_at").cast("int"))
+    mark = lambda values: F.get(_doubles(values), F.col("_at").cast("int"))
     part = F.greatest(F.lit(0.0), (F.col("_k") - mark(at)) / (mark(at_next) - mark(at)))
     share = mark(last) + part * (mark(first) - mark(last))
     total = rows.count()
