@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -45,9 +46,10 @@ class PieceTransducer:
         self.output = [self._bytes_of(p) for p in proto.pieces]
         # Pieces that merging never leaves whole have no arc.
         self.whole = {p: i for p, i in self.ids.items() if self._merged(p) == [p]}
+        # Longest piece by its first four characters; shorter pieces are always tried.
         self.longest = {}
         for piece in self.whole:
-            self.longest[piece[:2]] = max(len(piece), self.longest.get(piece[:2], 0))
+            self.longest[piece[:4]] = max(len(piece), self.longest.get(piece[:4], 0))
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("pieces must not span words")
         # No piece crosses these places, so the parts between them are encoded alone.
@@ -100,7 +102,7 @@ class PieceTransducer:
                 sums[at + 1], arcs[at + 1] = sums[at], char
                 continue
             before = arcs[at] if arcs[at] in ids else ""
-            for end in range(min(at + longest.get(part[at : at + 2], 1), last), at, -1):
+            for end in range(min(at + longest.get(part[at : at + 4], 3), last), at, -1):
                 if sums[end] and (piece := part[at:end]) in ids:
                     weight = weights.get((before, piece)) if before else 0.0
                     total = sums[at] + (self._weight(before, piece) if weight is None else weight)
@@ -110,9 +112,13 @@ class PieceTransducer:
                             break
         path, at = [], last
         while at:
-            path.append(arcs[at])
-            at -= len(arcs[at])
-        return [i for p in reversed(path) for i in ([ids[p]] if p in ids else [self.bytes[b] for b in p.encode()])]
+            piece = arcs[at]
+            if piece in ids:
+                path.append(ids[piece])
+            else:
+                path += [self.bytes[b] for b in reversed(piece.encode())]
+            at -= len(piece)
+        return path[::-1]
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
@@ -121,7 +127,7 @@ class PieceTransducer:
         for part in self.parts.findall(self.prefix + text.replace(" ", SPACE)):
             ids = self.words.get(part)
             if ids is None:
-                ids = np.array(self._path(part), np.int32).tobytes()
+                ids = array("i", self._path(part)).tobytes()
                 if len(self.words) >= REMEMBERED:
                     self.words.clear()
                 if len(part) <= 64:
