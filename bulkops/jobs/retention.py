@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +12,16 @@ from pyspark.sql import functions as F
 from bulkops.functions import expired
 from bulkops.jobs.backfill import Run
 from bulkops.jobs.runlog import RunLog
-from bulkops.jobs.runner import BatchOutcome, run_batches
+from bulkops.jobs.runner import Ahead, BatchOutcome, run_batches
 from bulkops.jobs.table import MaintainedTable
 from bulkops.operators.checks import check_delete_conditions, refuse_unsafe_delete
 from bulkops.operators.reports import retention_stats
 from bulkops.plans.ranges import validate_size
-from bulkops.plans.ranks import EMPTY_RETENTION, retention_batches
+from bulkops.plans.ranks import EMPTY_RETENTION, PERIOD_LENGTH, retention_batches
 from bulkops.session import new_run_id
 
 
-def up_to_bound(time: str, key: str, last_micros: int, last_key: int) -> Column:
+def up_to_bound(time: str, key: str, last_micros: int | Column, last_key: int | Column) -> Column:
     """``(time, key) <= (last_time, last_key)``: the pinned upper bound of a batch."""
     t = F.unix_micros(F.col(time))
     return (t < F.lit(last_micros)) | ((t == F.lit(last_micros)) & (F.col(key) <= F.lit(last_key)))
@@ -31,15 +32,48 @@ def retention_manifest(df: DataFrame, time: str, key: str, cutoff: Column, size:
     return retention_batches(df, time, key, cutoff, size, held)
 
 
+def deletes_ahead(
+    table: MaintainedTable, run_id: str, partitions: set, period: str, gone: Callable[[DataFrame], DataFrame], up_to: Callable[[Column], Column]
+) -> Callable[[list], dict]:
+    """Write what is left of the partitions after each of several consecutive deletes, in one job.
+
+    ``gone`` adds ``_gone`` to the rows, true for those that leave in some batch of the plan;
+    ``up_to(batch)`` tells whether a row lies below the upper bound of a batch (a struct with
+    ``micros`` and ``key``). A row leaves with the first batch whose bound it does not pass.
+    """
+
+    def deleted(rows: DataFrame) -> DataFrame:
+        own = F.when(F.col("_gone"), F.get(F.filter("_batches", up_to), F.lit(0))["no"])
+        rows = gone(rows).withColumn("_own", own)
+        return rows.withColumn("_changed", F.coalesce(F.col("_own") == F.col("_batch"), F.lit(False))).drop("_gone")
+
+    def write(group: list) -> dict:
+        batches = [
+            (b["batch_no"], touched(partitions, b, period), b["last_micros"], b["last_key"] if "last_key" in b else None)
+            for b in group if b["last_micros"] is not None
+        ]
+        new_dir = os.path.join(table.root, "versions", run_id, f"ahead={group[0]['batch_no']}")
+        kept = F.coalesce(F.col("_own") > F.col("_batch"), F.lit(True))
+        return table.write_ahead(batches, "micros: bigint, key: bigint", deleted, new_dir, "rows_deleted", kept, ("_own",))
+
+    return write
+
+
+def touched(partitions: set, batch, period: str) -> list:
+    """The partitions from the first to the last time of a batch."""
+    first, last = (period_label(batch[c], period) for c in ("first_micros", "last_micros"))
+    return sorted(p for p in partitions if first <= p <= last)
+
+
 def noop_manifest(spark) -> DataFrame:
     """The single no-op batch a generated delete script holds when nothing expired."""
     return spark.createDataFrame([(1, 0, 0, None, None, None, None, None)], EMPTY_RETENTION)
 
 
 def period_label(micros: int, period: str) -> str:
-    """The UTC ``yyyy-MM`` or ``yyyy-MM-dd`` label of an epoch-microsecond instant."""
+    """The UTC label of an epoch-microsecond instant, as ``plans.ranks.period_of`` writes it."""
     t = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=micros)
-    return t.strftime("%Y-%m") if period == "month" else t.strftime("%Y-%m-%d")
+    return t.strftime("%Y-%m-%dT%H")[: PERIOD_LENGTH[period]]
 
 
 def run_retention(
@@ -92,35 +126,34 @@ def run_retention(
     existing = {v for v in table.partition_values() if v is not None}
     held_flags = held.withColumnsRenamed({"key_id": key}).withColumn("_held", F.lit(True)) if held is not None else None
 
+    def held_out(rows: DataFrame, gone: Column, name: str) -> DataFrame:
+        if held_flags is None:
+            return rows.withColumn(name, gone)
+        return rows.join(held_flags, key, "left").withColumn(name, gone & ~F.coalesce(F.col("_held"), F.lit(False))).drop("_held")
+
     def apply(batch) -> BatchOutcome:
         if not batch["keys"]:
             return BatchOutcome(rows_changed=0)
-        first = period_label(batch["first_micros"], period)
-        last = period_label(batch["last_micros"], period)
-        touched = sorted(p for p in existing if first <= p <= last)
-        gone = expired(time, cutoff) & up_to_bound(time, key, batch["last_micros"], batch["last_key"]) & chosen
-
-        def transform(part: DataFrame) -> DataFrame:
-            if held_flags is None:
-                return part.withColumn("_deleted", gone)
-            flagged = part.join(held_flags, key, "left")
-            return flagged.withColumn("_deleted", gone & ~F.coalesce(F.col("_held"), F.lit(False))).drop("_held")
-
+        gone = lambda: expired(time, cutoff) & up_to_bound(time, key, batch["last_micros"], batch["last_key"]) & chosen
         rw = table.rewrite(
-            touched,
-            transform,
+            touched(existing, batch, period),
+            lambda part: held_out(part, gone(), "_deleted"),
             os.path.join(table.root, "versions", run_id, f"batch={batch['batch_no']}"),
             metrics=[F.count_if(F.col("_deleted")).alias("rows_deleted")],
             helper_cols=["_deleted"],
             keep=~F.col("_deleted"),
+            ahead=ahead.take(batch),
         )
         existing.difference_update(rw.dropped)
         return BatchOutcome(rows_changed=int(rw.metrics.get("rows_deleted", 0)), replaced=rw.replaced)
 
-    applied = run_batches(
-        spark, manifest.orderBy("batch_no").toLocalIterator(prefetchPartitions=True), apply, log, run_id, operation, pause,
-        last_batch_no=last_batch_no, timeout=timeout,
+    write = deletes_ahead(
+        table, run_id, existing, period,
+        lambda rows: held_out(rows, expired(time, cutoff) & chosen, "_gone"),
+        lambda b: up_to_bound(time, key, b["micros"], b["key"]),
     )
+    ahead = Ahead(spark, manifest.orderBy("batch_no").toLocalIterator(prefetchPartitions=True), write, last_batch_no, timeout)
+    applied = run_batches(spark, ahead, apply, log, run_id, operation, pause, last_batch_no=last_batch_no, timeout=timeout)
     stats_path = os.path.join(work_dir, "stats", run_id)
     retention_stats(table.data(), time, cutoff).write.parquet(stats_path)
     return Run(run_id, manifest_path, log, stats_path, applied)

@@ -67,7 +67,7 @@ def retention_procedure_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_generated_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a manifest of 5000-key batches with pinned bounds, then apply it batch by batch."""
     work = _checked(spark, "retention-generated", GENERATED_DELETE_BATCH)
-    table = tables.audit_record_for_batches(spark, data_dir, work)
+    table = tables.audit_record_for_batches(spark, data_dir, work, GENERATED_DELETE_BATCH)
     run = _run(table, work, GENERATED_DELETE_BATCH, noop_when_empty=True)
     return run.report(spark).select(
         "batch_no", F.col("keys").alias("expected_keys"), "last_created_at", "last_key",
