@@ -43,6 +43,17 @@ def same(a, b):
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
+def test_backfill(spark, writes):
+    work = workspace(spark, "ahead-test")
+    df = log_rows(spark)
+    table = stored(spark, df, work, "log")
+    del writes[:]
+    run = run_backfill(table, "id", PAIRS, 8, 0.0, work, 10)
+    assert run.applied == 38 and len(writes) < 10
+    assert run.report(spark).where("rows_changed <> expected_rows").isEmpty()
+    assert same(table.data(), filled(df))
+
+
 def test_retention(spark, writes):
     work = workspace(spark, "ahead-test")
     # One row an hour from 2026-01-01 on, some without a time, some twice.
