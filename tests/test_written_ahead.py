@@ -9,6 +9,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from bulkops.functions import instant
 from bulkops.jobs.backfill import run_backfill
+from bulkops.jobs.queue import drain_queue
 from bulkops.jobs.retention import run_retention
 from bulkops.jobs.table import MaintainedTable
 from bulkops.operators.checks import floor_div
@@ -65,3 +66,18 @@ def test_retention(spark, writes):
     assert run.applied == 35 and len(writes) < 12
     assert run.report(spark).where("rows_changed <> rows").isEmpty()
     assert same(table.data(), df.where("at is null or at >= timestamp_micros(1769749200000000) or id = 33"))
+
+
+def test_queue(spark, writes):
+    work = workspace(spark, "ahead-test")
+    df = log_rows(spark)
+    entries = spark.range(0, 320, 2).selectExpr(
+        "id", "if(id % 10 = 0, 'done', 'pending') as status", "1 as attempts", "timestamp_micros(1) as created_at", "timestamp_micros(1) as updated_at"
+    )
+    table, queue = stored(spark, df, work, "log"), stored(spark, entries, work, "queue")
+    del writes[:]
+    run = drain_queue(table, queue, "id", PAIRS, 4, 0.0, instant("2026-07-01 00:00:00"), work, 10)
+    assert run.applied == 32 and len(writes) < 20
+    taken = F.expr("id % 2 = 0 and id % 10 <> 0")
+    assert same(table.data(), filled(df.where(taken)).union(df.where(~taken)))
+    assert queue.data().where("status = 'done' and attempts = if(id % 10 = 0, 1, 2)").count() == 160
