@@ -12,13 +12,13 @@ from pyspark.sql import types as T
 
 from bulkops.functions import expired, instant
 from bulkops.jobs.fs import read_texts, write_text
-from bulkops.jobs.retention import period_label
+from bulkops.jobs.retention import deletes_ahead, touched
 from bulkops.jobs.runlog import RunLog
-from bulkops.jobs.runner import BatchOutcome, run_batches
+from bulkops.jobs.runner import Ahead, BatchOutcome, run_batches
 from bulkops.jobs.table import MaintainedTable
 from bulkops.plans.ranges import validate_size
 from bulkops.plans.ranking import global_rank
-from bulkops.plans.ranks import period_of
+from bulkops.plans.ranks import period_for, period_of
 from bulkops.session import new_run_id, table_name
 
 
@@ -57,9 +57,14 @@ def time_batches(df: DataFrame, time: str, where: Column, size: int) -> DataFram
     return numbered.groupBy("batch_no").agg(F.count(F.lit(1)).alias("rows"), F.min("micros").alias("first_micros"), F.max("micros").alias("last_micros"))
 
 
-def _stored(spark: SparkSession, policy: RetentionPolicy, read: Callable[[str], DataFrame], folder: str, period: str) -> tuple[MaintainedTable, int]:
-    """The stored table of a policy and its rows before the first delete, from this or an earlier session."""
+def _stored(spark: SparkSession, policy: RetentionPolicy, read: Callable[[str], DataFrame], folder: str, period: str | None, size: int) -> tuple[MaintainedTable, int, str]:
+    """The stored table of a policy, its rows before the first delete and the period of its partitions,
+    from this or an earlier session."""
     root = os.path.join(folder, "tables", policy.table)
+    chosen = os.path.join(root, "period")
+    if not read_texts(spark, chosen):
+        write_text(spark, os.path.join(chosen, "period"), period or period_for(read(policy.table), policy.time, size))
+    period = read_texts(spark, chosen)[0]
     label = period_of(policy.time, period)
     table = MaintainedTable.reopen(spark, table_name(policy.table), root, label)
     if table is None:
@@ -67,7 +72,7 @@ def _stored(spark: SparkSession, policy: RetentionPolicy, read: Callable[[str],
     counted = os.path.join(root, "rows_before")
     if not read_texts(spark, counted):
         write_text(spark, os.path.join(counted, "rows"), str(table.read().count()))
-    return table, int(read_texts(spark, counted)[0])
+    return table, int(read_texts(spark, counted)[0]), period
 
 
 def run_policies(
@@ -78,7 +83,7 @@ def run_policies(
     batch_size: int,
     pause: float,
     timeout: float | None = None,
-    period: str = "month",
+    period: str | None = None,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Delete what the policies name, oldest first, in committed batches; one row per table.
@@ -88,7 +93,8 @@ def run_policies(
     it was, and one more run deletes nothing. Batches are planned from the table's present rows
     and written before the first delete. Partitions that lie wholly before a batch's end are
     dropped, so a batch writes at most the rest of one partition. ``stop_after`` ends the run after
-    so many batches of a table and leaves the later tables for the next run.
+    so many batches of a table and leaves the later tables for the next run. The partitions hold a
+    ``period`` each (month, day or hour), by default one that suits the batch size.
 
     Columns: table_name, rows_before, rows_deleted, rows_after, oldest_kept.
     """
@@ -96,7 +102,7 @@ def run_policies(
     check_policies(policies, read)
     reports = []
     for policy in policies:
-        table, before = _stored(spark, policy, read, folder, period)
+        table, before, stored_by = _stored(spark, policy, read, folder, period, batch_size)
         run_id = new_run_id(f"retention-{policy.table}")
         plan_path = os.path.join(folder, "manifests", run_id)
         time_batches(table.data(), policy.time, policy.gone(), batch_size).write.parquet(plan_path)
@@ -104,23 +110,27 @@ def run_policies(
         partitions = {v for v in table.partition_values() if v is not None}
 
         def apply(batch) -> BatchOutcome:
-            first, last = (period_label(batch[c], period) for c in ("first_micros", "last_micros"))
-            touched = sorted(v for v in partitions if first <= v <= last)
-            gone = policy.gone() & (F.unix_micros(policy.time) <= F.lit(batch["last_micros"]))
+            gone = lambda: policy.gone() & (F.unix_micros(policy.time) <= F.lit(batch["last_micros"]))
             done = table.rewrite(
-                touched,
-                lambda rows: rows.withColumn("_deleted", gone),
+                touched(partitions, batch, stored_by),
+                lambda rows: rows.withColumn("_deleted", gone()),
                 os.path.join(table.root, "versions", run_id, f"batch={batch['batch_no']}"),
                 metrics=[F.count_if("_deleted").alias("rows_deleted")],
                 helper_cols=["_deleted"],
                 keep=~F.col("_deleted"),
+                ahead=ahead.take(batch),
             )
             partitions.difference_update(done.dropped)
-            return BatchOutcome(rows_changed=int(done.metrics["rows_deleted"]), replaced=done.replaced)
+            return BatchOutcome(rows_changed=int(done.metrics.get("rows_deleted", 0)), replaced=done.replaced)
 
         log = RunLog(spark, os.path.join(folder, "logs", run_id))
-        batches = plan.orderBy("batch_no").toLocalIterator()
-        applied = run_batches(spark, batches, apply, log, run_id, "retention", pause, last_batch_no=stop_after, timeout=timeout)
+        write = deletes_ahead(
+            table, run_id, partitions, stored_by,
+            lambda rows: rows.withColumn("_gone", policy.gone()),
+            lambda b: F.unix_micros(policy.time) <= b["micros"],
+        )
+        ahead = Ahead(spark, plan.orderBy("batch_no").toLocalIterator(), write, stop_after, timeout)
+        applied = run_batches(spark, ahead, apply, log, run_id, "retention", pause, last_batch_no=stop_after, timeout=timeout)
         left = table.data().agg(F.count(F.lit(1)).alias("rows_after"), F.min(policy.time).alias("oldest_kept"))
         reports.append(
             left.select(
