@@ -1,6 +1,7 @@
 """Batches commit one at a time, but one job writes the results of many."""
 
 import os
+import threading
 import uuid
 
 import pytest
@@ -81,3 +82,22 @@ def test_queue(spark, writes):
     taken = F.expr("id % 2 = 0 and id % 10 <> 0")
     assert same(table.data(), filled(df.where(taken)).union(df.where(~taken)))
     assert queue.data().where("status = 'done' and attempts = if(id % 10 = 0, 1, 2)").count() == 160
+
+
+def test_catalog_statements_of_a_change_run_side_by_side(spark, monkeypatch):
+    df = log_rows(spark)
+    work = workspace(spark, "ahead-test")
+    table = stored(spark, df, work, "log", width=100)
+    together, real = threading.Barrier(3, timeout=30), spark.sql
+
+    def waits_for_the_others(query, *args, **kwargs):
+        if query.startswith("ALTER TABLE"):
+            together.wait()
+        return real(query, *args, **kwargs)
+
+    monkeypatch.setattr(spark, "sql", waits_for_the_others)
+    # Two partitions get a new place and one is left empty.
+    table.rewrite([0, 1, 2], lambda rows: rows.where("id < 200"), os.path.join(work, "new"))
+    monkeypatch.setattr(spark, "sql", real)
+    assert sorted(table.partition_values()) == [0, 1]
+    assert same(table.data(), df.where("id < 200"))
