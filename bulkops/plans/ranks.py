@@ -128,10 +128,22 @@ def expired_keys(
 PERIOD_LENGTH = {"month": 7, "day": 10, "hour": 13}
 
 
+#: The first and last instant of the years 1 to 9999.
+FOUR_DIGIT_YEARS = (-62_135_596_800_000_000, 253_402_300_799_999_999)
+
+
 def period_of(ts: Column | str, period: str = "month") -> Column:
     """UTC month (``yyyy-MM``), day (``yyyy-MM-dd``) or hour (``yyyy-MM-ddTHH``) of an instant,
     whatever the session time zone; labels of one kind sort in time order."""
-    return F.translate(F.substring(utc_text(ts), 1, PERIOD_LENGTH[period]), " ", "T")
+    length, day, hour = PERIOD_LENGTH[period], F.lit(86_400_000_000), F.lit(3_600_000_000)
+    micros = F.unix_micros(ts)
+    in_day = F.pmod(micros, day)
+    label = F.date_from_unix_date(F.call_function("div", micros - in_day, day).cast("int")).cast("string")
+    if period == "hour":
+        label = F.concat(label, F.lit("T"), F.lpad(F.call_function("div", in_day, hour).cast("string"), 2, "0"))
+    # Writing out the whole instant takes several times longer.
+    whole = F.translate(F.substring(utc_text(ts), 1, length), " ", "T")
+    return F.when(micros.between(*FOUR_DIGIT_YEARS), F.substring(label, 1, length)).otherwise(whole)
 
 
 def period_for(df: DataFrame, time: str, size: int) -> str:

@@ -101,3 +101,19 @@ def test_catalog_statements_of_a_change_run_side_by_side(spark, monkeypatch):
     monkeypatch.setattr(spark, "sql", real)
     assert sorted(table.partition_values()) == [0, 1]
     assert same(table.data(), df.where("id < 200"))
+
+
+def test_period_labels_in_a_clock_change(spark):
+    """02:30 UTC on 8 March 2026 reads like a time that New York skips."""
+    times = spark.sql("SELECT timestamp_micros(m) AS at FROM VALUES (1772937000000000L), (-1L), (253402300800000000L), (null) AS t(m)")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = {p: [r[0] for r in times.select(period_of("at", p)).collect()] for p in ("month", "day", "hour")}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == {
+        "month": ["2026-03", "1969-12", "+10000-", None],
+        "day": ["2026-03-08", "1969-12-31", "+10000-01-", None],
+        "hour": ["2026-03-08T02", "1969-12-31T23", "+10000-01-01T", None],
+    }
