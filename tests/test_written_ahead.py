@@ -117,3 +117,17 @@ def test_period_labels_in_a_clock_change(spark):
         "day": ["2026-03-08", "1969-12-31", "+10000-01-", None],
         "hour": ["2026-03-08T02", "1969-12-31T23", "+10000-01-01T", None],
     }
+
+
+def test_a_drain_reads_only_the_claims_of_its_next_turns(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameReader
+
+    work = workspace(spark, "ahead-test")
+    entries = spark.range(100).selectExpr("id", "'pending' as status", "0 as attempts", "timestamp_micros(1) as created_at", "timestamp_micros(1) as updated_at")
+    table, queue = stored(spark, log_rows(spark), work, "log"), stored(spark, entries, work, "queue")
+    read, real = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths, **k: (read.extend(paths), real(self, *paths, **k))[1])
+    run = drain_queue(table, queue, "id", PAIRS, 10, 0.0, instant("2026-07-01 00:00:00"), work, 10)
+    assert run.applied == 10 and queue.data().where("status <> 'done' or attempts <> 1").isEmpty()
+    claims = [os.path.basename(p) for p in read if os.sep + "claims" + os.sep in p]
+    assert sorted(set(claims)) == sorted(f"batch={n}" for n in range(1, 11))
