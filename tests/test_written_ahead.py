@@ -131,3 +131,22 @@ def test_a_drain_reads_only_the_claims_of_its_next_turns(spark, monkeypatch):
     assert run.applied == 10 and queue.data().where("status <> 'done' or attempts <> 1").isEmpty()
     claims = [os.path.basename(p) for p in read if os.sep + "claims" + os.sep in p]
     assert sorted(set(claims)) == sorted(f"batch={n}" for n in range(1, 11))
+
+
+def test_a_drain_looks_for_claims_only_near_its_next_turns(spark, monkeypatch):
+    work = workspace(spark, "ahead-test")
+    entries = spark.range(300).selectExpr("id", "'pending' as status", "0 as attempts", "timestamp_micros(1) as created_at", "timestamp_micros(1) as updated_at")
+    table, queue = stored(spark, log_rows(spark), work, "log"), stored(spark, entries.union(entries.where("id % 4 = 0")), work, "queue")
+    read, real = [], DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        if os.sep + "claims" + os.sep in path:
+            read.append({int(f.split("part=")[1].split("/")[0]) for f in self._df.inputFiles() if "part=" in f})
+        return real(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    run = drain_queue(table, queue, "id", PAIRS, 12, 0.0, instant("2026-07-01 00:00:00"), work, 10)
+    # Turns 1, 2 to 5, 6 to 21 and 22 to 25 of 12 ids each, in partitions of 10.
+    assert read == [{0, 1}, set(range(1, 6)), set(range(6, 26)), set(range(25, 30))]
+    assert run.report(spark).where("rows_claimed <> 12").isEmpty() and run.applied == 25
+    assert queue.data().where("status <> 'done' or attempts <> 1").isEmpty() and same(table.data(), filled(log_rows(spark)))
